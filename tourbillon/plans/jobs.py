@@ -8,14 +8,18 @@ shop's defaults.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourbillon.operators import scoring, warehouse
+from tourbillon.operators import approx, carts, catalog, reports, rules, scoring, warehouse
 from tourbillon.session import prepare
 from tourbillon.sources import tables
 
+# Creation time filled into order headers that lack one.
+DEFAULT_NOW = dt.datetime(2025, 1, 1)
+
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     prepare(spark)
@@ -29,6 +33,37 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return tables.table_row_counts(tables.read_raw(spark, root))
 
 
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    return rules.check_constraints(tables.read_raw(spark, root))
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return rules.apply_defaults(_read(spark, root, "shop_orders"), now=DEFAULT_NOW)
+
+
+# Catalog and carts -----------------------------------------------------------
+
+def list_products(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.list_products(_read(spark, root, "products"))
+
+
+def lookup_products(spark: SparkSession, root: str) -> DataFrame:
+    return catalog.lookup_products(_read(spark, root, "web_events"), _read(spark, root, "products"))
+
+
+def filter_collection(spark: SparkSession, root: str, collection: str = "sport") -> DataFrame:
+    return catalog.filter_collection(_read(spark, root, "products"), collection)
+
+
+def cart_lines(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_lines(_read(spark, root, "cart_actions"))
+
+
+def cart_totals(spark: SparkSession, root: str) -> DataFrame:
+    return carts.cart_totals(carts.cart_lines(_read(spark, root, "cart_actions")))
+
+
 # Warehouse -----------------------------------------------------------------
 
 def coerce_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -90,3 +125,99 @@ def mart_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_product_perf(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.mart_product_perf(fact_order_items(spark, root))
+
+
+# Reports -------------------------------------------------------------------
+
+def _facts(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.fact_orders(_read(spark, root, "shop_orders"))
+
+
+def _perf(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse.mart_product_perf(fact_order_items(spark, root))
+
+
+def order_years(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_years(_facts(spark, root))
+
+
+def orders_in_years(spark: SparkSession, root: str,
+                    years: Sequence[int] | None = (2023, 2024)) -> DataFrame:
+    return reports.orders_in_years(_facts(spark, root), years)
+
+
+def sales_kpis(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    return reports.sales_kpis(_facts(spark, root), years)
+
+
+def revenue_trend(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    return reports.revenue_trend(warehouse.mart_monthly_revenue(_facts(spark, root)), years)
+
+
+def revenue_by_collection(spark: SparkSession, root: str,
+                          years: Sequence[int] | None = None) -> DataFrame:
+    return reports.revenue_by_collection(fact_order_items(spark, root), years)
+
+
+def orders_by_status(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    return reports.orders_by_status(_facts(spark, root), years)
+
+
+def top_countries(spark: SparkSession, root: str, years: Sequence[int] | None = None,
+                  n: int = 10) -> DataFrame:
+    return reports.top_countries(
+        _facts(spark, root), warehouse.dim_customers(_read(spark, root, "customers")), years, n)
+
+
+def product_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_kpis(_perf(spark, root))
+
+
+def product_ranking(spark: SparkSession, root: str, by: str = "units_sold") -> DataFrame:
+    return reports.product_ranking(_perf(spark, root), by)
+
+
+def product_table(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_table(_perf(spark, root))
+
+
+def customer_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.customer_kpis(mart_rfm(spark, root))
+
+
+def rfm_points(spark: SparkSession, root: str) -> DataFrame:
+    return reports.rfm_points(mart_rfm(spark, root))
+
+
+def new_customers_per_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.new_customers_per_month(dim_customers(spark, root))
+
+
+def funnel_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return reports.funnel_conversion(mart_funnel(spark, root))
+
+
+def events_per_month(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    return reports.events_per_month(fact_events(spark, root), years)
+
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return reports.session_funnel(_read(spark, root, "web_events"))
+
+
+def peak_month(spark: SparkSession, root: str) -> DataFrame:
+    return reports.peak_month(warehouse.mart_monthly_revenue(_facts(spark, root)))
+
+
+# Approximate variants --------------------------------------------------------
+
+def approx_recency_edges(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_recency_edges(rfm_base(spark, root))
+
+
+def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_buyers(_facts(spark, root))
+
+
+def approx_session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_session_funnel(_read(spark, root, "web_events"))

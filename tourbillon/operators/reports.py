@@ -392,3 +392,9 @@ GROUP BY event_type
 PEAK_MONTH_SQL = f"""
 SELECT year, month, period, revenue FROM ({_MMR}) ORDER BY revenue DESC, year, month LIMIT 1
 """
+
+RECOMMENDATION_MAP_SQL_TEMPLATE = """
+SELECT t.product_id, t.rank, a.name AS from_product, b.name AS to_product,
+       round_even(t.similarity_score, 3) AS similarity_score
+FROM ({recs}) t JOIN products a ON a.id = t.product_id JOIN products b ON b.id = t.recommended_product_id
+"""

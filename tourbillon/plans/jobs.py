@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tourbillon.operators import approx, carts, catalog, reports, rules, scoring, warehouse
+from tourbillon.operators import approx, carts, catalog, recommend, reports, rules, scoring, warehouse
 from tourbillon.session import prepare
 from tourbillon.sources import tables
 
@@ -221,3 +221,35 @@ def approx_distinct_buyers(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_session_funnel(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_session_funnel(_read(spark, root, "web_events"))
+
+
+# Recommendations -------------------------------------------------------------
+
+def purchase_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.purchase_matrix(fact_order_items(spark, root))
+
+
+def product_similarity(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.product_similarity(purchase_matrix(spark, root))
+
+
+def top_similar_products(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    matrix = purchase_matrix(spark, root)
+    return recommend.top_similar_products(recommend.product_similarity(matrix), matrix, k)
+
+
+def recommendation_map(spark: SparkSession, root: str) -> DataFrame:
+    return reports.recommendation_map(top_similar_products(spark, root), dim_products(spark, root))
+
+
+def customer_recommendations(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    matrix = purchase_matrix(spark, root)
+    recs = recommend.top_similar_products(recommend.product_similarity(matrix), matrix)
+    return recommend.customer_recommendations(matrix, recs, n)
+
+
+def cross_sell_summary(spark: SparkSession, root: str) -> DataFrame:
+    matrix = purchase_matrix(spark, root)
+    recs = recommend.top_similar_products(recommend.product_similarity(matrix), matrix)
+    return recommend.cross_sell_summary(
+        mart_rfm(spark, root), recommend.customer_recommendations(matrix, recs), recs)

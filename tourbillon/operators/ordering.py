@@ -33,24 +33,36 @@ def _num_partitions(df: DataFrame, requested: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def running_totals(
+def stage_ranges(
     df: DataFrame,
     order_by: Sequence[str | Column],
-    values: Sequence[str],
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
-    suffix: str = "_before",
 ) -> DataFrame:
-    """Add ``<value><suffix>``: the sum of ``value`` over strictly earlier rows.
+    """Range-partition rows on (partition key, order key) and pin the partition ids.
 
-    Rows are ordered by ``order_by`` within each ``partition_by`` group; nulls
-    in ``values`` count as 0.
+    The result can feed ``prefix_sums`` any number of times, e.g. once per
+    round of an iterative job whose values change but whose order does not.
     """
     keys = [*partition_by, *order_by]
-    staged = pin(
+    return pin(
         df.repartitionByRange(_num_partitions(df, num_partitions), *keys)
         .withColumn(_PART, F.spark_partition_id())
     )
+
+
+def prefix_sums(
+    staged: DataFrame,
+    order_by: Sequence[str | Column],
+    values: Sequence[str],
+    partition_by: Sequence[str] = (),
+    suffix: str = "_before",
+) -> DataFrame:
+    """Running sums over rows staged by ``stage_ranges`` (same keys).
+
+    Adds ``<value><suffix>``, the sum over strictly earlier rows of the same
+    ``partition_by`` group; keeps the staging column for reuse.
+    """
     earlier = (Window.partitionBy(_PART, *partition_by).orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = staged.select(
@@ -68,11 +80,29 @@ def running_totals(
     )
     joined = local.join(offsets, on=[_PART, *partition_by], how="inner")
     return joined.select(
-        *df.columns,
+        *staged.columns,
         *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{v}{suffix}") for v in values],
     )
 
 
+def running_totals(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    values: Sequence[str],
+    partition_by: Sequence[str] = (),
+    num_partitions: int | None = None,
+    suffix: str = "_before",
+) -> DataFrame:
+    """Add ``<value><suffix>``: the sum of ``value`` over strictly earlier rows.
+
+    Rows are ordered by ``order_by`` within each ``partition_by`` group; nulls
+    in ``values`` count as 0.
+    """
+    staged = stage_ranges(df, order_by, partition_by, num_partitions)
+    summed = prefix_sums(staged, order_by, values, partition_by, suffix)
+    return summed.drop(_PART)
+
+
 def ordinal_rank(
     df: DataFrame,
     order_by: Sequence[str | Column],

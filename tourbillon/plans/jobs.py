@@ -11,10 +11,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tourbillon.operators import approx, carts, catalog, recommend, reports, rules, scoring, warehouse
-from tourbillon.session import prepare
+from tourbillon.operators import (
+    approx, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
+from tourbillon.session import pin, prepare
 from tourbillon.sources import tables
 
 # Creation time filled into order headers that lack one.
@@ -253,3 +255,136 @@ def cross_sell_summary(spark: SparkSession, root: str) -> DataFrame:
     recs = recommend.top_similar_products(recommend.product_similarity(matrix), matrix)
     return recommend.cross_sell_summary(
         mart_rfm(spark, root), recommend.customer_recommendations(matrix, recs), recs)
+
+
+# Intake ------------------------------------------------------------------------
+
+def _next_id(df: DataFrame) -> Column:
+    """One above the largest existing id, as a scalar subquery (1 when empty)."""
+    return F.coalesce(df.agg(F.max("id")).scalar(), F.lit(0)) + 1
+
+
+def parse_event_requests(spark: SparkSession, root: str) -> DataFrame:
+    return intake.parse_event_requests(_read(spark, root, "event_requests"))
+
+
+def parse_order_requests(spark: SparkSession, root: str) -> DataFrame:
+    return intake.parse_order_requests(_read(spark, root, "order_requests"))
+
+
+def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return intake.validate_order_lines(parse_order_requests(spark, root), _read(spark, root, "products"))
+
+
+def _admission(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(parsed requests, admitted requests with their fields, admission verdicts)."""
+    products = _read(spark, root, "products")
+    parsed = pin(parse_order_requests(spark, root))
+    candidates = pin(intake.admissible_requests(parsed, products))
+    verdicts = intake.admit_orders(candidates, products)
+    admitted = candidates.join(verdicts.where("admitted").select("request_id"), "request_id", "left_semi")
+    return parsed, admitted, verdicts
+
+
+def admit_orders(spark: SparkSession, root: str) -> DataFrame:
+    return _admission(spark, root)[2]
+
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    customers = _read(spark, root, "customers")
+    _, admitted, _ = _admission(spark, root)
+    return intake.resolve_customers(admitted, customers, _next_id(customers)).drop("first_request_id")
+
+
+def create_orders(spark: SparkSession, root: str) -> DataFrame:
+    customers = _read(spark, root, "customers")
+    _, admitted, _ = _admission(spark, root)
+    resolved = intake.resolve_customers(admitted, customers, _next_id(customers))
+    return intake.create_orders(admitted, resolved, _next_id(_read(spark, root, "shop_orders")))
+
+
+def create_order_items(spark: SparkSession, root: str) -> DataFrame:
+    customers = _read(spark, root, "customers")
+    _, admitted, _ = _admission(spark, root)
+    resolved = intake.resolve_customers(admitted, customers, _next_id(customers))
+    orders = intake.create_orders(admitted, resolved, _next_id(_read(spark, root, "shop_orders")))
+    return intake.create_order_items(admitted, orders)
+
+
+def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
+    _, admitted, _ = _admission(spark, root)
+    return intake.decrement_stock(_read(spark, root, "products"), admitted)
+
+
+def purchase_events(spark: SparkSession, root: str, grain: str = "order") -> DataFrame:
+    customers = _read(spark, root, "customers")
+    _, admitted, _ = _admission(spark, root)
+    resolved = intake.resolve_customers(admitted, customers, _next_id(customers))
+    return intake.purchase_events(admitted, resolved, grain)
+
+
+# Models --------------------------------------------------------------------------
+
+def standardize_rfm(spark: SparkSession, root: str) -> DataFrame:
+    rfm = pin(mart_rfm(spark, root))
+    return models.standardize(rfm, models.scaler_stats(rfm))
+
+
+def cluster_customers(spark: SparkSession, root: str) -> DataFrame:
+    z = pin(standardize_rfm(spark, root))
+    return models.assign_clusters(models.fit_clusters(z).model, z)
+
+
+def customer_segments(spark: SparkSession, root: str) -> DataFrame:
+    rfm = pin(mart_rfm(spark, root))
+    z = pin(models.standardize(rfm, models.scaler_stats(rfm)))
+    clusters = models.assign_clusters(models.fit_clusters(z).model, z)
+    return models.customer_segments(rfm, clusters)
+
+
+def churn_labels(spark: SparkSession, root: str) -> DataFrame:
+    return models.churn_labels(mart_rfm(spark, root))
+
+
+def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    return models.train_test_split(churn_labels(spark, root)).select("customer_id", "is_test")
+
+
+def _churn_fit(spark: SparkSession, root: str):
+    labelled = pin(models.train_test_split(churn_labels(spark, root)))
+    model = models.fit_churn(labelled.where(~F.col("is_test")))
+    return labelled, model
+
+
+def churn_model_report(spark: SparkSession, root: str) -> DataFrame:
+    labelled, model = _churn_fit(spark, root)
+    return models.classification_report(models.score_churn(model, labelled.where("is_test")))
+
+
+def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    _, model = _churn_fit(spark, root)
+    return models.feature_importances(model)
+
+
+def churn_scores(spark: SparkSession, root: str) -> DataFrame:
+    labelled, model = _churn_fit(spark, root)
+    return models.score_churn(model, labelled).select("customer_id", "churn_probability", "churn_prediction")
+
+
+def ltv_features(spark: SparkSession, root: str) -> DataFrame:
+    return models.ltv_features(_read(spark, root, "shop_orders"), mart_rfm(spark, root))
+
+
+def _ltv_fit(spark: SparkSession, root: str):
+    features = pin(models.train_test_split(ltv_features(spark, root)))
+    return features, models.fit_ltv(features.where(~F.col("is_test")))
+
+
+def ltv_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _ltv_fit(spark, root)
+    return models.regression_metrics(models.score_ltv(model, features.where("is_test")))
+
+
+def ltv_scores(spark: SparkSession, root: str) -> DataFrame:
+    features, model = _ltv_fit(spark, root)
+    return models.score_ltv(model, features).select("customer_id", "ltv", "predicted_ltv")

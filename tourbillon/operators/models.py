@@ -233,12 +233,15 @@ def feature_importances(model: PipelineModel, features: Sequence[str] = CHURN_FE
 def ltv_features(orders: DataFrame, rfm: DataFrame) -> DataFrame:
     """First order value, past spend and order count per customer, with RFM features.
 
+    ``orders`` is ``shop_orders`` (key ``id``) or ``fact_orders`` (``order_id``).
+
     One grouped aggregate computes all three: ``min_by`` picks the earliest
     order (lower id on ties) without a window.
     """
+    key = "order_id" if "order_id" in orders.columns else "id"
     timed = orders.where(F.col("created_at").isNotNull())
     per = timed.groupBy("customer_id").agg(
-        F.min_by("total_chf", F.struct("created_at", "id")).alias("first_order_value"),
+        F.min_by("total_chf", F.struct("created_at", key)).alias("first_order_value"),
         F.sum("total_chf").alias("ltv"),
         F.count(F.lit(1)).alias("total_orders"))
     return per.join(rfm.select("customer_id", "recency", "frequency", "r_score", "f_score", "m_score"),

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from tourbillon.operators import (
     approx, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
-from tourbillon.session import pin, prepare
+from tourbillon.plans import intake_jobs, refresh, training_job, warehouse_job
+from tourbillon.session import pin, prepare, scratch_path
 from tourbillon.sources import tables
+from tourbillon.sources.runs import RunFolder
+from tourbillon.streaming import jobs as streams
 
 # Creation time filled into order headers that lack one.
 DEFAULT_NOW = dt.datetime(2025, 1, 1)
@@ -388,3 +391,86 @@ def ltv_model_metrics(spark: SparkSession, root: str) -> DataFrame:
 def ltv_scores(spark: SparkSession, root: str) -> DataFrame:
     features, model = _ltv_fit(spark, root)
     return models.score_ltv(model, features).select("customer_id", "ltv", "predicted_ltv")
+
+
+# Jobs that write tables ------------------------------------------------------------
+# Each writes to a fresh folder under the session's shared folder and returns
+# what it wrote, read back from storage.
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return warehouse_job.build_warehouse(spark, root, scratch_path(spark, "warehouse"))
+
+
+def train_models(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    wh = scratch_path(spark, "warehouse")
+    warehouse_job.build_warehouse(spark, root, wh)
+    return training_job.train_models(spark, wh, scratch_path(spark, "models"))
+
+
+def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return refresh.nightly_refresh(spark, root, scratch_path(spark, "nightly"))
+
+
+def dashboard_refresh(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Dashboard over a freshly built warehouse; model tables not yet trained read as empty."""
+    prepare(spark)
+    wh = scratch_path(spark, "warehouse")
+    warehouse_job.build_warehouse(spark, root, wh)
+    return refresh.dashboard_refresh(spark, wh, scratch_path(spark, "models"),
+                                     scratch_path(spark, "dashboard"), years)
+
+
+def _event_id_base(spark: SparkSession, root: str) -> Column:
+    return intake_jobs.next_id(_read(spark, root, "web_events"))
+
+
+def ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "event-intake")
+    run = intake_jobs.ingest_events(spark, _read(spark, root, "event_requests"), out,
+                                    _event_id_base(spark, root))
+    return RunFolder(spark, out).read("event_results", only=run).select(*intake_jobs.EVENT_RESULT_COLUMNS)
+
+
+def _order_bases(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
+        "base_products": _read(spark, root, "products"),
+        "base_customers": _read(spark, root, "customers"),
+        "base_orders": _read(spark, root, "shop_orders"),
+        "base_items": _read(spark, root, "order_items"),
+        "base_events": _read(spark, root, "web_events"),
+    }
+
+
+def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
+    out = scratch_path(spark, "order-intake")
+    run = intake_jobs.ingest_orders(spark, _read(spark, root, "order_requests"), out,
+                                    **_order_bases(spark, root))
+    return RunFolder(spark, out).read("order_results", only=run).select(*intake_jobs.ORDER_RESULT_COLUMNS)
+
+
+def stream_events(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    work = scratch_path(spark, "event-stream")
+    query = streams.stream_events(spark, root, f"{work}/out", f"{work}/checkpoint",
+                                  _event_id_base(spark, root), glob="event_requests.parquet")
+    query.awaitTermination()
+    return RunFolder(spark, f"{work}/out").read("event_results").select(*intake_jobs.EVENT_RESULT_COLUMNS)
+
+
+def stream_orders(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    work = scratch_path(spark, "order-stream")
+    query = streams.stream_orders(spark, root, f"{work}/out", f"{work}/checkpoint",
+                                  glob="order_requests.parquet", **_order_bases(spark, root))
+    query.awaitTermination()
+    return RunFolder(spark, f"{work}/out").read("order_results").select(*intake_jobs.ORDER_RESULT_COLUMNS)
+
+
+def stream_funnel(spark: SparkSession, root: str) -> DataFrame:
+    prepare(spark)
+    work = scratch_path(spark, "funnel-stream")
+    query = streams.stream_funnel(spark, root, f"{work}/out", f"{work}/checkpoint",
+                                  glob="web_events.parquet")
+    query.awaitTermination()
+    return streams.current_funnel_counts(spark, f"{work}/out")

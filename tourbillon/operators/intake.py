@@ -27,60 +27,59 @@ _BROADCAST_REQUESTS = 2_000_000
 
 
 # Typed field readers ---------------------------------------------------------
+# A field is read in two steps: ``json_parts`` extracts its JSON type and the
+# raw typed candidates once; the ``*_of`` helpers then only reference those
+# parts.  Staging keeps the expression tree small when a field feeds several
+# checks.
 
 def _field(v: Column, name: str) -> Column:
     """The JSON value under ``name``; SQL null when the key is absent."""
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def _present(x: Column) -> Column:
-    """Key present with a non-null JSON value."""
-    return x.isNotNull() & ~F.is_variant_null(x)
+def is_object(v: Column) -> Column:
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def _json_type(x: Column) -> Column:
-    return F.schema_of_variant(x)
+def json_parts(x: Column) -> Column:
+    """JSON type, presence and raw readings of one JSON value."""
+    return F.struct(
+        F.schema_of_variant(x).alias("t"),
+        (x.isNotNull() & ~F.is_variant_null(x)).alias("present"),
+        F.try_variant_get(x, "$", "string").alias("s"),
+        F.try_variant_get(x, "$", "decimal(38,18)").alias("d"),
+        F.try_variant_get(x, "$", "double").alias("dbl"),
+    )
 
 
-def is_object(v: Column) -> Column:
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+def _is_number(t: Column) -> Column:
+    return t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL")
 
 
-def json_string(x: Column) -> Column:
-    """The string value of ``x`` when it is a JSON string, else null."""
-    return F.when(_json_type(x) == "STRING", F.try_variant_get(x, "$", "string"))
+def string_of(p: Column) -> Column:
+    """The value when it is a JSON string, else null."""
+    return F.when(p["t"] == "STRING", p["s"])
 
 
-def json_integer(x: Column, bounds: tuple[int, int], cast_to: str) -> Column:
+def integer_of(p: Column, bounds: tuple[int, int], cast_to: str) -> Column:
     """An integral JSON number (3, 3.0, 1e2) or integer text ('+7'), within bounds.
 
     Anything else (1.5, '1.5', ' 3', true, objects, out of range) is null.
+    Both readings share one decimal type: mixing scales in one CASE would
+    widen to scale 0 and round 1.5 to an integer.
     """
-    t = _json_type(x)
-    text = F.try_variant_get(x, "$", "string")
-    number = F.when(
-        t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL"),
-        F.try_variant_get(x, "$", "decimal(38,10)"),
-    ).when(
-        (t == "STRING") & text.rlike(_INTEGER_TEXT),
-        text.try_cast("decimal(38,0)"),
-    )
-    as_double = F.try_variant_get(x, "$", "double")
-    integral = (
-        number.isNotNull()
-        & (number == F.floor(number))
-        & (number >= F.lit(bounds[0])) & (number <= F.lit(bounds[1]))
-        & ((t != "DOUBLE") | (as_double == F.floor(as_double)))
-    )
+    t = p["t"]
+    number = (F.when(_is_number(t), p["d"])
+              .when((t == "STRING") & p["s"].rlike(_INTEGER_TEXT), p["s"].try_cast("decimal(38,18)")))
+    integral = (number.isNotNull() & (number == F.floor(number))
+                & (number >= F.lit(bounds[0])) & (number <= F.lit(bounds[1]))
+                & ((t != "DOUBLE") | (p["dbl"] == F.floor(p["dbl"]))))
     return F.when(integral, number.cast(cast_to))
 
 
-def json_money(x: Column) -> Column:
+def money_of(p: Column) -> Column:
     """A JSON number or numeric text as decimal(18,2), rounded half away from zero."""
-    t = _json_type(x)
-    raw = F.when(t.isin(*_NUMERIC_TYPES) | t.startswith("DECIMAL"),
-                 F.try_variant_get(x, "$", "decimal(38,18)")) \
-        .when(t == "STRING", F.try_variant_get(x, "$", "string").try_cast("decimal(38,18)"))
+    raw = F.when(_is_number(p["t"]), p["d"]).when(p["t"] == "STRING", p["s"].try_cast("decimal(38,18)"))
     return F.round(raw, 2).try_cast("decimal(18,2)")
 
 
@@ -98,76 +97,88 @@ def take_once(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
+EVENT_FIELDS = ("event_type", "product_id", "customer_id", "session_id")
+
+
 def parse_event_requests(requests: DataFrame) -> DataFrame:
     """Typed event requests with the first failed check as ``reject_reason``."""
-    v = F.try_parse_json(F.col("body"))
-    staged = take_once(requests).select("request_id", "received_at", v.alias("v"))
     v = F.col("v")
-    etype, pid, cid, sid = (_field(v, k) for k in ("event_type", "product_id", "customer_id", "session_id"))
-    etype_text = json_string(etype)
-    pid_val = json_integer(pid, INT64, "bigint")
-    cid_val = json_integer(cid, INT64, "bigint")
-    sid_val = json_string(sid)
+    staged = (take_once(requests)
+              .select("request_id", "received_at", F.try_parse_json("body").alias("v"))
+              .select("request_id", "received_at", is_object(v).alias("is_obj"),
+                      *[json_parts(_field(v, k)).alias(k) for k in EVENT_FIELDS]))
+    typed = staged.select(
+        "request_id", "received_at", "is_obj",
+        F.col("event_type.present").alias("has_type"),
+        string_of(F.col("event_type")).alias("event_type"),
+        F.col("product_id.present").alias("has_product"),
+        integer_of(F.col("product_id"), INT64, "bigint").alias("product_id"),
+        F.col("customer_id.present").alias("has_customer"),
+        integer_of(F.col("customer_id"), INT64, "bigint").alias("customer_id"),
+        F.col("session_id.present").alias("has_session"),
+        string_of(F.col("session_id")).alias("session_id"))
+    c = F.col
     reason = _first_failure([
-        (~is_object(v) | v.isNull(), "bad_json"),
-        (~_present(etype), "missing_event_type"),
-        (etype_text.isNull() | ~etype_text.isin(*FUNNEL_STAGES), "unknown_event_type"),
-        (_present(pid) & pid_val.isNull(), "bad_product_id"),
-        (_present(cid) & cid_val.isNull(), "bad_customer_id"),
-        (_present(sid) & sid_val.isNull(), "bad_session_id"),
+        (~c("is_obj"), "bad_json"),
+        (~c("has_type"), "missing_event_type"),
+        (c("event_type").isNull() | ~c("event_type").isin(*FUNNEL_STAGES), "unknown_event_type"),
+        (c("has_product") & c("product_id").isNull(), "bad_product_id"),
+        (c("has_customer") & c("customer_id").isNull(), "bad_customer_id"),
+        (c("has_session") & c("session_id").isNull(), "bad_session_id"),
     ])
-    typed = staged.select(
+    judged = typed.select("*", reason.alias("reject_reason"))
+    ok = c("reject_reason").isNull()
+    return judged.select(
         "request_id", "received_at",
-        reason.alias("reject_reason"),
-        etype_text.alias("event_type"), pid_val.alias("product_id"),
-        cid_val.alias("customer_id"), sid_val.alias("session_id"))
-    ok = F.col("reject_reason").isNull()
-    return typed.select(
-        "request_id", "received_at",
-        *[F.when(ok, F.col(c)).alias(c) for c in ("event_type", "product_id", "customer_id", "session_id")],
+        *[F.when(ok, c(k)).alias(k) for k in EVENT_FIELDS],
         "reject_reason")
 
 
-def _parse_item(e: Column) -> Column:
-    pid, qty, price = _field(e, "product_id"), _field(e, "quantity"), _field(e, "unit_price")
-    pid_val = json_integer(pid, INT64, "bigint")
-    qty_val = json_integer(qty, INT32, "int")
-    price_val = json_money(price)
-    good = (_json_type(e).startswith("OBJECT") & pid_val.isNotNull() & qty_val.isNotNull()
-            & price_val.isNotNull())
-    return F.struct(good.alias("ok"), pid_val.alias("product_id"), qty_val.alias("quantity"),
-                    price_val.alias("unit_price"))
+ORDER_FIELDS = ("customer_name", "customer_email", "customer_country", "customer_city", "session_id")
 
 
 def parse_order_requests(requests: DataFrame) -> DataFrame:
     """Typed order requests: customer fields and an item list, or a reject reason."""
-    v = F.try_parse_json(F.col("body"))
-    staged = take_once(requests).select("request_id", "received_at", v.alias("v"))
     v = F.col("v")
-    name, email, country, city, session = (
-        _field(v, k) for k in ("customer_name", "customer_email", "customer_country",
-                               "customer_city", "session_id"))
-    raw_items = F.try_variant_get(v, "$.items", "array<variant>")
-    parsed = F.transform(raw_items, _parse_item)
+    staged = (take_once(requests)
+              .select("request_id", "received_at", F.try_parse_json("body").alias("v"))
+              .select("request_id", "received_at", is_object(v).alias("is_obj"),
+                      *[json_parts(_field(v, k)).alias(k) for k in ORDER_FIELDS],
+                      F.try_variant_get(v, "$.items", "array<variant>").alias("raw_items")))
+    # items: element type and field readings first, typed values second
+    read_items = staged.withColumn("raw_items", F.transform("raw_items", lambda e: F.struct(
+        F.schema_of_variant(e).alias("t"),
+        json_parts(_field(e, "product_id")).alias("pid"),
+        json_parts(_field(e, "quantity")).alias("qty"),
+        json_parts(_field(e, "unit_price")).alias("price"))))
+    typed_items = read_items.withColumn("raw_items", F.transform("raw_items", lambda e: F.struct(
+        e["t"].startswith("OBJECT").alias("is_obj"),
+        integer_of(e["pid"], INT64, "bigint").alias("product_id"),
+        integer_of(e["qty"], INT32, "int").alias("quantity"),
+        money_of(e["price"]).alias("unit_price"))))
+    c = F.col
+    fields = typed_items.select(
+        "request_id", "received_at", "is_obj", "raw_items",
+        *[string_of(c(k)).alias(k) for k in ORDER_FIELDS],
+        *[c(f"{k}.present").alias(f"has_{k}") for k in ORDER_FIELDS])
     optional_bad = F.lit(False)
-    for field in (country, city, session):
-        optional_bad = optional_bad | (_present(field) & json_string(field).isNull())
-    field_bad = (json_string(name).isNull() | json_string(email).isNull() | optional_bad
-                 | raw_items.isNull() | F.exists(parsed, lambda it: ~it["ok"]))
-    reason = _first_failure([(~is_object(v) | v.isNull(), "bad_json"), (field_bad, "bad_field")])
-    ok = reason.isNull()
-    items = F.transform(parsed, lambda it: F.struct(
+    for k in ("customer_country", "customer_city", "session_id"):
+        optional_bad = optional_bad | (c(f"has_{k}") & c(k).isNull())
+    bad_item = F.exists("raw_items", lambda it: ~it["is_obj"] | it["product_id"].isNull()
+                        | it["quantity"].isNull() | it["unit_price"].isNull())
+    field_bad = (c("customer_name").isNull() | c("customer_email").isNull() | optional_bad
+                 | c("raw_items").isNull() | bad_item)
+    reason = _first_failure([(~c("is_obj"), "bad_json"), (field_bad, "bad_field")])
+    judged = fields.select("*", reason.alias("reject_reason"))
+    ok = c("reject_reason").isNull()
+    items = F.transform("raw_items", lambda it: F.struct(
         it["product_id"].alias("product_id"), it["quantity"].alias("quantity"),
         it["unit_price"].alias("unit_price")))
-    return staged.select(
+    return judged.select(
         "request_id", "received_at",
-        F.when(ok, json_string(name)).alias("customer_name"),
-        F.when(ok, json_string(email)).alias("customer_email"),
-        F.when(ok, json_string(country)).alias("customer_country"),
-        F.when(ok, json_string(city)).alias("customer_city"),
-        F.when(ok, json_string(session)).alias("session_id"),
+        *[F.when(ok, c(k)).alias(k) for k in ORDER_FIELDS],
         F.when(ok, items).alias("items"),
-        reason.alias("reject_reason"),
+        "reject_reason",
     )
 
 
@@ -251,7 +262,7 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
     arrival = ["received_at", "request_id"]
     # the arrival order never changes, so lines are range-partitioned once
     lines = stage_ranges(lines, arrival, partition_by=["product_id"])
-    requests = candidates.select("request_id")
+    requests = pin(candidates.select("request_id"))
     decided = pin(requests.join(lines.select("request_id"), "request_id", "left_anti")
                   .select("request_id", F.lit(True).alias("admitted")))
     total = requests.count()
@@ -373,3 +384,122 @@ def ingest_event_rows(parsed: DataFrame) -> DataFrame:
     return parsed.select(
         "request_id", ok.alias("accepted"), "reject_reason", "event_type", "product_id",
         "customer_id", "session_id", F.when(ok, F.col("received_at")).alias("created_at"))
+
+
+# Reference SQL (DuckDB) for event request parsing and batch event intake.
+
+_JSON_INTEGER = """CASE
+  WHEN json_type({x}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string({x}, '$') AS BIGINT)
+  WHEN json_type({x}) = 'DOUBLE' AND {x}::DOUBLE = floor({x}::DOUBLE)
+       AND {x}::DOUBLE >= -9223372036854775808.0 AND {x}::DOUBLE < 9223372036854775807.0
+    THEN {x}::DOUBLE::BIGINT
+  WHEN json_type({x}) = 'VARCHAR' AND regexp_full_match(json_extract_string({x}, '$'), '[+-]?[0-9]+')
+    THEN TRY_CAST(json_extract_string({x}, '$') AS BIGINT)
+END"""
+
+PARSE_EVENT_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, received_at, body FROM event_requests),
+j AS (SELECT request_id, received_at, TRY_CAST(body AS JSON) AS js FROM r),
+f AS (SELECT request_id, received_at, coalesce(json_type(js) = 'OBJECT', false) AS is_obj,
+             json_extract(js, '$.event_type') AS et, json_extract(js, '$.product_id') AS pid,
+             json_extract(js, '$.customer_id') AS cid, json_extract(js, '$.session_id') AS sid
+      FROM j),
+t AS (SELECT *,
+        CASE WHEN json_type(et) = 'VARCHAR' THEN json_extract_string(et, '$') END AS et_v,
+        {_JSON_INTEGER.format(x="pid")} AS pid_v,
+        {_JSON_INTEGER.format(x="cid")} AS cid_v,
+        CASE WHEN json_type(sid) = 'VARCHAR' THEN json_extract_string(sid, '$') END AS sid_v
+      FROM f),
+c AS (SELECT *, CASE
+        WHEN NOT is_obj THEN 'bad_json'
+        WHEN et IS NULL OR json_type(et) = 'NULL' THEN 'missing_event_type'
+        WHEN et_v IS NULL OR et_v NOT IN ('page_view', 'product_view', 'add_to_cart', 'checkout_start', 'purchase')
+          THEN 'unknown_event_type'
+        WHEN pid IS NOT NULL AND json_type(pid) <> 'NULL' AND pid_v IS NULL THEN 'bad_product_id'
+        WHEN cid IS NOT NULL AND json_type(cid) <> 'NULL' AND cid_v IS NULL THEN 'bad_customer_id'
+        WHEN sid IS NOT NULL AND json_type(sid) <> 'NULL' AND sid_v IS NULL THEN 'bad_session_id'
+      END AS reject_reason FROM t)
+SELECT request_id, received_at AT TIME ZONE 'UTC' AS received_at,
+       CASE WHEN reject_reason IS NULL THEN et_v END AS event_type,
+       CASE WHEN reject_reason IS NULL THEN pid_v END AS product_id,
+       CASE WHEN reject_reason IS NULL THEN cid_v END AS customer_id,
+       CASE WHEN reject_reason IS NULL THEN sid_v END AS session_id,
+       reject_reason
+FROM c
+"""
+
+INGEST_EVENTS_SQL = f"""
+SELECT request_id, reject_reason IS NULL AS accepted, reject_reason, event_type, product_id, customer_id,
+       session_id, CASE WHEN reject_reason IS NULL THEN received_at END AS created_at
+FROM ({PARSE_EVENT_REQUESTS_SQL})
+"""
+
+_JSON_INT32 = """CASE
+  WHEN json_type({x}) IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string({x}, '$') AS INTEGER)
+  WHEN json_type({x}) = 'DOUBLE' AND {x}::DOUBLE = floor({x}::DOUBLE)
+       AND {x}::DOUBLE >= -2147483648.0 AND {x}::DOUBLE <= 2147483647.0
+    THEN {x}::DOUBLE::INTEGER
+  WHEN json_type({x}) = 'VARCHAR' AND regexp_full_match(json_extract_string({x}, '$'), '[+-]?[0-9]+')
+    THEN TRY_CAST(json_extract_string({x}, '$') AS INTEGER)
+END"""
+
+_JSON_MONEY = """CASE WHEN json_type({x}) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR')
+  THEN TRY_CAST(round(TRY_CAST(json_extract_string({x}, '$') AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END"""
+
+_TEXT_OR_NULL = "({x} IS NULL OR json_type({x}) IN ('NULL', 'VARCHAR'))"
+
+PARSE_ORDER_REQUESTS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (request_id) request_id, received_at, body FROM order_requests),
+j AS (SELECT request_id, received_at, TRY_CAST(body AS JSON) AS js FROM r),
+f AS (SELECT request_id, received_at, coalesce(json_type(js) = 'OBJECT', false) AS is_obj,
+             json_extract(js, '$.customer_name') AS nm, json_extract(js, '$.customer_email') AS em,
+             json_extract(js, '$.customer_country') AS co, json_extract(js, '$.customer_city') AS ci,
+             json_extract(js, '$.session_id') AS se, json_extract(js, '$.items') AS it
+      FROM j),
+g AS (SELECT *, CASE WHEN json_type(it) = 'ARRAY' THEN list_transform(json_extract(it, '$[*]'), lambda e: {{
+          'ok': json_type(e) = 'OBJECT',
+          'product_id': {_JSON_INTEGER.format(x="json_extract(e, '$.product_id')")},
+          'quantity': {_JSON_INT32.format(x="json_extract(e, '$.quantity')")},
+          'unit_price': {_JSON_MONEY.format(x="json_extract(e, '$.unit_price')")}}}) END AS its
+      FROM f),
+c AS (SELECT *, CASE
+        WHEN NOT is_obj THEN 'bad_json'
+        WHEN coalesce(json_type(nm), '') <> 'VARCHAR' OR coalesce(json_type(em), '') <> 'VARCHAR'
+          OR NOT {_TEXT_OR_NULL.format(x="co")} OR NOT {_TEXT_OR_NULL.format(x="ci")}
+          OR NOT {_TEXT_OR_NULL.format(x="se")} OR its IS NULL
+          OR coalesce(list_bool_or(list_transform(its, lambda x: NOT x.ok OR x.product_id IS NULL
+                                                  OR x.quantity IS NULL OR x.unit_price IS NULL)), false)
+          THEN 'bad_field'
+      END AS reject_reason FROM g)
+SELECT request_id, received_at AT TIME ZONE 'UTC' AS received_at,
+       CASE WHEN reject_reason IS NULL THEN json_extract_string(nm, '$') END AS customer_name,
+       CASE WHEN reject_reason IS NULL THEN json_extract_string(em, '$') END AS customer_email,
+       CASE WHEN reject_reason IS NULL AND json_type(co) = 'VARCHAR' THEN json_extract_string(co, '$') END
+         AS customer_country,
+       CASE WHEN reject_reason IS NULL AND json_type(ci) = 'VARCHAR' THEN json_extract_string(ci, '$') END
+         AS customer_city,
+       CASE WHEN reject_reason IS NULL AND json_type(se) = 'VARCHAR' THEN json_extract_string(se, '$') END
+         AS session_id,
+       CASE WHEN reject_reason IS NULL THEN list_transform(its, lambda x: {{
+         'product_id': x.product_id, 'quantity': x.quantity, 'unit_price': x.unit_price}}) END AS items,
+       reject_reason
+FROM c
+"""
+
+VALIDATE_ORDER_LINES_SQL = f"""
+WITH good AS (SELECT * FROM ({PARSE_ORDER_REQUESTS_SQL}) WHERE reject_reason IS NULL),
+l AS (SELECT request_id, generate_subscripts(items, 1) AS pos, unnest(items) AS x FROM good),
+k AS (SELECT l.request_id, l.pos, x.product_id AS product_id, x.quantity AS quantity,
+             p.id IS NOT NULL AS known, coalesce(p.stock, 10) AS stock
+      FROM l LEFT JOIN products p ON p.id = x.product_id),
+bad AS (SELECT request_id, arg_min(CASE WHEN NOT known THEN 'unknown_product' ELSE 'bad_quantity' END, pos) AS r
+        FROM k WHERE NOT known OR quantity <= 0 GROUP BY request_id),
+short AS (SELECT DISTINCT request_id FROM (
+            SELECT request_id, product_id, sum(quantity) AS q, any_value(stock) AS stock FROM k
+            GROUP BY request_id, product_id) WHERE q > stock)
+SELECT g.request_id,
+       coalesce(bad.r, CASE WHEN short.request_id IS NOT NULL THEN 'out_of_stock' END) AS line_reason,
+       len(g.items)::INT AS n_lines,
+       len(list_distinct(list_transform(g.items, lambda x: x.product_id)))::INT AS n_products
+FROM good g LEFT JOIN bad USING (request_id) LEFT JOIN short USING (request_id)
+"""

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tourbillon.functions.columns import SEGMENT_LABELS
+from tourbillon.operators.scoring import MART_RFM_SQL
 
 RFM_COLUMNS = ("recency", "frequency", "monetary")
 CHURN_FEATURES = ("recency", "frequency", "monetary", "r_score", "f_score", "m_score")
@@ -276,3 +277,21 @@ def regression_metrics(scored_test: DataFrame, actual: str = "ltv",
     return agg.select(
         "n_test", "mae",
         (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("n_test"))).alias("r2"))
+
+
+# Reference SQL (DuckDB) for the model inputs.
+
+CHURN_LABELS_SQL = f"""
+SELECT customer_id, recency, frequency, monetary, r_score, f_score, m_score,
+       recency AS days_since_last, (recency > 365)::INT AS churned
+FROM ({MART_RFM_SQL})
+"""
+
+LTV_FEATURES_SQL = f"""
+WITH t AS (SELECT * FROM shop_orders WHERE created_at IS NOT NULL),
+per AS (SELECT customer_id, arg_min(total_chf, (created_at, id)) AS first_order_value,
+               sum(total_chf)::DECIMAL(28,2) AS ltv, count(*)::BIGINT AS total_orders
+        FROM t GROUP BY customer_id)
+SELECT per.customer_id, first_order_value, ltv, total_orders, recency, frequency, r_score, f_score, m_score
+FROM per JOIN ({MART_RFM_SQL}) r USING (customer_id)
+"""

@@ -180,3 +180,20 @@ r AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY round_even(
       FROM sc)
 SELECT customer_id, rank::INT AS rank, product_id, score FROM r WHERE rank <= 3
 """
+
+CROSS_SELL_SUMMARY_SQL = f"""
+WITH rfm AS (SELECT customer_id, count(*) AS frequency FROM shop_orders WHERE created_at IS NOT NULL
+             GROUP BY customer_id),
+rep AS (SELECT customer_id FROM rfm WHERE frequency >= 2),
+cov AS (SELECT DISTINCT customer_id FROM ({CUSTOMER_RECOMMENDATIONS_SQL})),
+t AS ({TOP_SIMILAR_PRODUCTS_SQL}),
+best AS (SELECT * FROM t ORDER BY similarity_score DESC, product_id, recommended_product_id LIMIT 1)
+SELECT (SELECT count(*) FROM rep)::BIGINT AS repeat_buyers,
+       (SELECT count(*) FROM rep WHERE customer_id IN (SELECT customer_id FROM cov))::BIGINT AS covered,
+       CASE WHEN (SELECT count(*) FROM rep) = 0 THEN NULL
+            ELSE (SELECT count(*) FROM rep WHERE customer_id IN (SELECT customer_id FROM cov))::DOUBLE
+                 / (SELECT count(*) FROM rep) END AS share,
+       (SELECT product_id FROM best) AS from_product_id,
+       (SELECT recommended_product_id FROM best) AS to_product_id,
+       (SELECT similarity_score FROM best) AS similarity_score
+"""

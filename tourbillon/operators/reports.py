@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tourbillon.functions.columns import funnel_stage, keep_years, title_stage, whole_number_text
 from tourbillon.sources.schemas import FUNNEL_STAGES
+from tourbillon.operators.recommend import TOP_SIMILAR_PRODUCTS_SQL as _TOP_SIMILAR
 from tourbillon.operators.scoring import MART_RFM_SQL as _RFM
 from tourbillon.operators.warehouse import (
     DIM_CUSTOMERS_SQL as _DIMC,
@@ -393,8 +394,10 @@ PEAK_MONTH_SQL = f"""
 SELECT year, month, period, revenue FROM ({_MMR}) ORDER BY revenue DESC, year, month LIMIT 1
 """
 
-RECOMMENDATION_MAP_SQL_TEMPLATE = """
+RECOMMENDATION_MAP_SQL = f"""
 SELECT t.product_id, t.rank, a.name AS from_product, b.name AS to_product,
        round_even(t.similarity_score, 3) AS similarity_score
-FROM ({recs}) t JOIN products a ON a.id = t.product_id JOIN products b ON b.id = t.recommended_product_id
+FROM ({_TOP_SIMILAR}) t JOIN products a ON a.id = t.product_id JOIN products b ON b.id = t.recommended_product_id
 """
+
+STREAM_FUNNEL_SQL = EVENTS_PER_MONTH_SQL

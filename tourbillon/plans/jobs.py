@@ -276,7 +276,7 @@ def parse_order_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return intake.validate_order_lines(parse_order_requests(spark, root), _read(spark, root, "products"))
+    return intake.validate_order_lines(pin(parse_order_requests(spark, root)), _read(spark, root, "products"))
 
 
 def _admission(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -13,7 +13,11 @@ from tourbillon.streaming import jobs as streams
 
 
 def split_table(src: str, dest: str, parts: int, repeat_last_in_next: bool = True) -> list[str]:
-    """Cut a table into ``parts`` files in row order; each part repeats a row of the one before."""
+    """Cut a table into ``parts`` files in row order, with increasing modification times.
+
+    Each part after the first starts with a copy of the previous part's last row,
+    so a request id repeats in a later file.
+    """
     table = pq.read_table(src)
     n = table.num_rows
     bounds = [n * i // parts for i in range(parts + 1)]
@@ -26,6 +30,8 @@ def split_table(src: str, dest: str, parts: int, repeat_last_in_next: bool = Tru
             piece = pa.concat_tables([table.slice(lo - 1, 1), piece])
         path = os.path.join(dest, f"part-{i:03d}.parquet")
         pq.write_table(piece, path)
+        # the file source takes new files in modification-time order
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
         paths.append(path)
     return paths
 

@@ -41,15 +41,20 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def json_parts(x: Column) -> Column:
-    """JSON type, presence and raw readings of one JSON value."""
-    return F.struct(
+def json_parts(x: Column, numeric: bool = True) -> Column:
+    """JSON type, presence and raw readings of one JSON value.
+
+    Numeric readings are taken only for fields that may hold numbers.
+    """
+    parts = [
         F.schema_of_variant(x).alias("t"),
         (x.isNotNull() & ~F.is_variant_null(x)).alias("present"),
         F.try_variant_get(x, "$", "string").alias("s"),
-        F.try_variant_get(x, "$", "decimal(38,18)").alias("d"),
-        F.try_variant_get(x, "$", "double").alias("dbl"),
-    )
+    ]
+    if numeric:
+        parts += [F.try_variant_get(x, "$", "decimal(38,18)").alias("d"),
+                  F.try_variant_get(x, "$", "double").alias("dbl")]
+    return F.struct(*parts)
 
 
 def _is_number(t: Column) -> Column:
@@ -106,7 +111,8 @@ def parse_event_requests(requests: DataFrame) -> DataFrame:
     staged = (take_once(requests)
               .select("request_id", "received_at", F.try_parse_json("body").alias("v"))
               .select("request_id", "received_at", is_object(v).alias("is_obj"),
-                      *[json_parts(_field(v, k)).alias(k) for k in EVENT_FIELDS]))
+                      *[json_parts(_field(v, k), numeric=k.endswith("_id") and k != "session_id").alias(k)
+                        for k in EVENT_FIELDS]))
     typed = staged.select(
         "request_id", "received_at", "is_obj",
         F.col("event_type.present").alias("has_type"),
@@ -143,7 +149,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     staged = (take_once(requests)
               .select("request_id", "received_at", F.try_parse_json("body").alias("v"))
               .select("request_id", "received_at", is_object(v).alias("is_obj"),
-                      *[json_parts(_field(v, k)).alias(k) for k in ORDER_FIELDS],
+                      *[json_parts(_field(v, k), numeric=False).alias(k) for k in ORDER_FIELDS],
                       F.try_variant_get(v, "$.items", "array<variant>").alias("raw_items")))
     # items: element type and field readings first, typed values second
     read_items = staged.withColumn("raw_items", F.transform("raw_items", lambda e: F.struct(

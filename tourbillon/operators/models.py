@@ -87,7 +87,7 @@ def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = SEED,
             return Clustering(model, float(model.summary.trainingCost), s)
 
         seeds = [seed + i for i in range(restarts)]
-        with ThreadPoolExecutor(max_workers=min(restarts, 4)) as pool:
+        with ThreadPoolExecutor(max_workers=restarts) as pool:
             fits = list(pool.map(fit, seeds))
     finally:
         features.unpersist()

@@ -45,10 +45,11 @@ def stage_ranges(
     round of an iterative job whose values change but whose order does not.
     """
     keys = [*partition_by, *order_by]
-    return pin(
-        df.repartitionByRange(_num_partitions(df, num_partitions), *keys)
-        .withColumn(_PART, F.spark_partition_id())
-    )
+    n = _num_partitions(df, num_partitions)
+    ranged = df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id())
+    # re-declare the layout as hash partitioning on the partition id, which the
+    # checkpoint keeps: later windows over (partition id, key) then need no shuffle
+    return pin(ranged.repartition(n, _PART))
 
 
 def prefix_sums(
@@ -78,7 +79,8 @@ def prefix_sums(
         *[F.coalesce(F.sum(f"_total_{v}").over(before_part), F.lit(0)).alias(f"_offset_{v}")
           for v in values],
     )
-    joined = local.join(offsets, on=[_PART, *partition_by], how="inner")
+    # at most (partitions + distinct keys) rows
+    joined = local.join(F.broadcast(offsets), on=[_PART, *partition_by], how="inner")
     return joined.select(
         *staged.columns,
         *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{v}{suffix}") for v in values],

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tourbillon.functions.columns import whole_days
 from tourbillon.operators.ordering import ordinal_rank
+from tourbillon.session import pin
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
 
@@ -102,8 +103,12 @@ def segment_of_score(total: Column) -> Column:
 
 
 def mart_rfm(orders: DataFrame) -> DataFrame:
-    """RFM mart: values, three scores, total score and segment per buyer."""
-    base = rfm_base(orders)
+    """RFM mart: values, three scores, total score and segment per buyer.
+
+    The per-customer base feeds three branches (values, edges, ranks), so it
+    is materialized once instead of re-aggregating the orders three times.
+    """
+    base = pin(rfm_base(orders))
     r = recency_scores(base).select("customer_id", "r_score")
     fm = rank_scores(base).select("customer_id", "f_score", "m_score")
     scored = base.join(r, "customer_id").join(fm, "customer_id")

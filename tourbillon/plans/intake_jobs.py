@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tourbillon.operators import intake
 from tourbillon.operators.ordering import ordinal_rank
@@ -25,12 +24,6 @@ ORDER_RESULT_COLUMNS = ("request_id", "accepted", "reject_reason", "is_new_custo
 
 NEW_CUSTOMER = schemas.CUSTOMERS
 PRODUCT_STOCK = schemas.PRODUCTS
-WRITTEN_LINE = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("order_id", T.LongType()),
-    T.StructField("product_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("unit_price", schemas.MONEY), T.StructField("request_id", T.LongType()),
-    T.StructField("line_no", T.IntegerType()),
-])
 
 
 def next_id(df: DataFrame, column: str = "id") -> Column:
@@ -38,6 +31,21 @@ def next_id(df: DataFrame, column: str = "id") -> Column:
     return F.coalesce(df.agg(F.max(column)).scalar(), F.lit(0)) + 1
 
 
+def id_bases(base_customers: DataFrame, base_orders: DataFrame, base_items: DataFrame,
+             base_events: DataFrame) -> dict[str, int]:
+    """First free id of each stored table, computed once (one small row).
+
+    New ids of a run are offsets from these, so a long-running stream does
+    not rescan the stored tables for every micro-batch; the stored tables are
+    never written by intake, so a restart computes the same values.
+    """
+    spark = base_orders.sparkSession
+    row = spark.range(1).select(
+        next_id(base_customers).alias("customer"), next_id(base_orders).alias("order"),
+        next_id(base_items).alias("line"), next_id(base_events).alias("event")).first()
+    return {k: int(row[k]) for k in ("customer", "order", "line", "event")}
+
+
 # Events ---------------------------------------------------------------------------------
 
 def process_events(requests: DataFrame, event_id_base: Column | int) -> dict[str, DataFrame]:
@@ -154,26 +162,35 @@ def order_state(spark: SparkSession, out_root: str, base_products: DataFrame,
     return products, base_customers.unionByName(created)
 
 
+LINE_IDS = "next_line_id"
+
+
 def ingest_orders(spark: SparkSession, requests: DataFrame, out_root: str,
                   base_products: DataFrame, base_customers: DataFrame, base_orders: DataFrame,
-                  base_items: DataFrame, base_events: DataFrame, run: int | None = None) -> int:
+                  base_items: DataFrame, base_events: DataFrame, run: int | None = None,
+                  bases: dict[str, int] | None = None) -> int:
     """Write one order intake run and commit it; returns the run id.
 
-    Id bases come from the stored tables, so ids are unique and the same
-    when a run is replayed: orders, customers and events offset the request
-    id; order lines continue after the largest line id written so far.
+    Orders, customers and events take ids offset from the stored tables'
+    first free id by the request id: unique, and the same when a run is
+    replayed.  Order lines continue from the next free line id recorded by
+    the latest committed run before this one.
     """
     folder = RunFolder(spark, out_root)
     run = folder.next_run() if run is None else run
+    bases = bases or id_bases(base_customers, base_orders, base_items, base_events)
     products, customers = order_state(spark, out_root, base_products, base_customers, before=run)
-    earlier_items = folder.read("order_items", WRITTEN_LINE, before=run) if run > 0 else None
-    line_base = next_id(base_items if earlier_items is None
-                        else base_items.select("id").unionByName(earlier_items.select("id")))
+    carried = folder.latest(LINE_IDS, before=run)
+    line_base = carried.select("next_id").scalar() if carried is not None else F.lit(bases["line"])
     tables = process_orders(
         requests, products, customers,
-        order_id_base=next_id(base_orders), customer_id_base=next_id(base_customers),
-        line_id_base=line_base, event_id_base=next_id(base_events))
+        order_id_base=bases["order"], customer_id_base=bases["customer"],
+        line_id_base=line_base, event_id_base=bases["event"])
     for name, df in tables.items():
         folder.write(df, name, run)
+    written = folder.path("order_items", run)
+    folder.write(spark.read.parquet(written).agg(F.max("id").alias("m"))
+                 .select(F.coalesce(F.col("m") + 1, line_base).cast("bigint").alias("next_id")),
+                 LINE_IDS, run)
     folder.commit(run)
     return run

@@ -30,6 +30,24 @@ def read_log(spark: SparkSession, source_dir: str, schema, glob: str = "*.parque
     return reader.parquet(source_dir)
 
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep deduplication state in RocksDB unless a state store is configured.
+
+    Every request id ever taken stays in the state, so it must be able to
+    outgrow executor memory.
+    """
+    try:
+        configured = spark.conf.get(_STATE_STORE, None)
+    except Exception:
+        configured = None
+    if not configured or configured.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
            output_mode: str = "append") -> StreamingQuery:
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
@@ -48,8 +66,11 @@ def stream_events(spark: SparkSession, source_dir: str, out_root: str, checkpoin
     deduplication (its state is checkpointed with the offsets).
     """
     prepare(spark)
+    use_disk_state(spark)
     folder = RunFolder(spark, out_root)
     log = read_log(spark, source_dir, schemas.REQUESTS, glob, max_files_per_trigger)
+    if not isinstance(event_id_base, int):
+        event_id_base = int(spark.range(1).select(event_id_base.alias("b")).first()["b"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -75,13 +96,15 @@ def stream_orders(spark: SparkSession, source_dir: str, out_root: str, checkpoin
     state it saw the first time.
     """
     prepare(spark)
+    use_disk_state(spark)
     log = read_log(spark, source_dir, schemas.REQUESTS, glob, max_files_per_trigger)
+    bases = intake_jobs.id_bases(base_customers, base_orders, base_items, base_events)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             intake_jobs.ingest_orders(spark, batch, out_root, base_products, base_customers,
-                                      base_orders, base_items, base_events, run=batch_id)
+                                      base_orders, base_items, base_events, run=batch_id, bases=bases)
         finally:
             batch.unpersist()
 

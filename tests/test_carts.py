@@ -55,3 +55,19 @@ def test_replay_matches_step_by_step(spark):
     totals = {r["session_id"]: r["item_count"] for r in carts.cart_totals(carts.cart_lines(df)).collect()}
     for (session, _), (qty, _) in got.items():
         assert totals[session] >= qty
+
+
+def test_multi_level_fold_matches_step_by_step(spark, monkeypatch):
+    # a fan-out of 3 forces several fold levels over these long sessions
+    monkeypatch.setattr(carts, "FANOUT", 3)
+    rng = random.Random(9)
+    rows = []
+    for s in range(6):
+        for seq in range(1, 200):
+            action = rng.choice(["add", "inc", "dec", "dec", "add", "remove"] if seq % 50 else ["checkout"])
+            rows.append((f"long{s}", seq, action, rng.choice([1, 2]),
+                         rng.choice([Decimal("5.00"), Decimal("7.00"), None])))
+    df = spark.createDataFrame(rows, schemas.CART_ACTIONS)
+    got = {(r["session_id"], r["product_id"]): (r["qty"], r["unit_price"])
+           for r in carts.cart_lines(df).collect()}
+    assert got == replay(rows)

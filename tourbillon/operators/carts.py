@@ -2,18 +2,69 @@
 
 A line is keyed by (session, product).  Only the actions after the line's
 last reset matter, where a reset is the session's last ``checkout`` or the
-line's last ``remove``; both are grouped maxima, combined map-side.  What
-remains per line is a short walk of
-add / inc / dec that clamps at zero (inc and dec do nothing on an absent
-line), folded in sequence order with the JVM ``aggregate`` function.
+line's last ``remove``; both are grouped maxima, combined map-side.
+
+What remains per line is a walk of add / inc / dec on the quantity q >= 0:
+add takes q to q + 1, inc does so only when q > 0, and dec takes q to
+max(q - 1, 0).  Each action is a function of q, and any run of them is
+described by four numbers: the result when starting empty (``start``), the
+net change while q stays positive (``net``), the lowest running change
+(``low``; the walk from q > 0 empties the line exactly when q + low <= 0,
+and from then on it agrees with the walk from empty), and the price of the
+add that created the line in the walk from empty.  Two runs compose in
+closed form, so a line's history is folded in bounded chunks of sequence
+numbers and the chunk summaries are folded again, level by level: no group
+ever holds more than ``FANOUT`` entries, however long one line's history is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LINE_ACTIONS = ("add", "inc", "dec")
+# Entries folded together per group and level.
+FANOUT = 1024
+# Stands for "never empties" in the lowest running change.
+_NEVER = 2 ** 62
+
+
+def _summary(start, net, low, price) -> Column:
+    return F.struct(F.lit(start).cast("bigint").alias("start") if not isinstance(start, Column)
+                    else start.cast("bigint").alias("start"),
+                    (net if isinstance(net, Column) else F.lit(net)).cast("bigint").alias("net"),
+                    (low if isinstance(low, Column) else F.lit(low)).cast("bigint").alias("low"),
+                    (price if isinstance(price, Column) else F.lit(price)).cast("decimal(18,2)")
+                    .alias("price"))
+
+
+def action_summary(action: Column, price: Column) -> Column:
+    """The four numbers of a single add, inc or dec."""
+    return (F.when(action == "add", _summary(1, 1, 1, price))
+            .when(action == "inc", _summary(0, 1, 1, None))
+            .otherwise(_summary(0, -1, -1, None)))
+
+
+def compose(a: Column, b: Column) -> Column:
+    """The summary of run ``a`` followed by run ``b``."""
+    restarts = (a["start"] == 0) | (a["start"] + b["low"] <= 0)
+    return _summary(
+        F.when(restarts, b["start"]).otherwise(a["start"] + b["net"]),
+        a["net"] + b["net"],
+        F.least(a["low"], a["net"] + b["low"]),
+        F.when(restarts, b["price"]).otherwise(a["price"]))
+
+
+def _fold_level(steps: DataFrame) -> DataFrame:
+    """Fold entries of each (session, product, seq // FANOUT) in seq order."""
+    bucket = F.floor(F.col("seq") / FANOUT).cast("bigint")
+    grouped = steps.groupBy("session_id", "product_id", bucket.alias("seq")).agg(
+        F.array_sort(F.collect_list(F.struct(F.col("seq").alias("k"), F.col("summary").alias("v"))))
+        .alias("entries"))
+    identity = _summary(0, 0, _NEVER, None)
+    return grouped.select("session_id", "product_id", "seq",
+                          F.aggregate("entries", identity, lambda acc, e: compose(acc, e["v"]))
+                          .alias("summary"))
 
 
 def cart_lines(actions: DataFrame) -> DataFrame:
@@ -30,26 +81,19 @@ def cart_lines(actions: DataFrame) -> DataFrame:
             .join(last_remove, ["session_id", "product_id"], "left")
             .where((F.col("final_checkout").isNull() | (F.col("seq") > F.col("final_checkout")))
                    & (F.col("last_remove").isNull() | (F.col("seq") > F.col("last_remove")))))
-    steps = live.groupBy("session_id", "product_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "action", "unit_price"))).alias("steps"))
-    start = F.struct(F.lit(0).cast("bigint").alias("qty"),
-                     F.lit(None).cast("decimal(18,2)").alias("price"))
-
-    def step(state, row):
-        qty, price, action = state["qty"], state["price"], row["action"]
-        new_qty = (F.when(action == "add", qty + 1)
-                   .when((action == "inc") & (qty > 0), qty + 1)
-                   .when((action == "dec") & (qty > 0), qty - 1)
-                   .otherwise(qty))
-        new_price = F.when((action == "add") & (qty == 0), row["unit_price"]) \
-            .when(new_qty == 0, F.lit(None).cast("decimal(18,2)")).otherwise(price)
-        return F.struct(new_qty.alias("qty"), new_price.alias("price"))
-
-    folded = steps.select("session_id", "product_id",
-                          F.aggregate("steps", start, step).alias("line"))
-    return folded.where(F.col("line.qty") > 0).select(
-        "session_id", "product_id", F.col("line.qty").alias("qty"),
-        F.col("line.price").alias("unit_price"))
+    bounds = live.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    steps = live.select("session_id", "product_id",
+                        (F.col("seq") - F.lit(bounds["lo"] or 0)).alias("seq"),
+                        action_summary(F.col("action"), F.col("unit_price")).alias("summary"))
+    span = (bounds["hi"] - bounds["lo"]) if bounds["hi"] is not None else 0
+    levels = 1
+    while FANOUT ** levels <= span:
+        levels += 1
+    for _ in range(levels):
+        steps = _fold_level(steps)
+    return steps.where(F.col("summary.start") > 0).select(
+        "session_id", "product_id", F.col("summary.start").alias("qty"),
+        F.col("summary.price").alias("unit_price"))
 
 
 def cart_totals(lines: DataFrame) -> DataFrame:

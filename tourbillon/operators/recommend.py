@@ -21,6 +21,16 @@ def purchase_matrix(item_facts: DataFrame) -> DataFrame:
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("quantity"))
 
 
+def purchase_matrix_wide(matrix: DataFrame, product_ids: list[int]) -> DataFrame:
+    """One row per customer and one quantity column per given product, 0 where absent.
+
+    Only for a short, explicit product list: the pivot values are fixed up
+    front, so no pass over the data is needed to find them.
+    """
+    wide = matrix.groupBy("customer_id").pivot("product_id", list(product_ids)).agg(F.sum("quantity"))
+    return wide.fillna(0, subset=[str(p) for p in product_ids])
+
+
 def product_similarity(matrix: DataFrame) -> DataFrame:
     """Cosine similarity between products over customer quantities.
 

@@ -1,8 +1,8 @@
 """Table rules of the raw shop tables: constraint audit, defaults, seeding.
 
-The audit reads each table once for its not-null and enum rules (one
-aggregate with a conditional count per rule), and once per key or foreign
-key check, which are anti-joins or grouped duplicate counts.
+The audit reads each table once for its key, not-null and enum rules (one
+grouping on the key carrying a conditional count per rule), plus once per
+foreign key (an anti-join) and once for the unique email rule.
 """
 
 from __future__ import annotations
@@ -59,23 +59,38 @@ def _duplicates(table: str, rule: str, column: str, df: DataFrame, count_nulls:
     return _rule_rows(table, rule, {column: F.coalesce(F.sum(bad), F.lit(0))}, groups)
 
 
+def _table_rules(table: str, df: DataFrame, enums: Mapping[tuple[str, str], Sequence[str]]) -> DataFrame:
+    """Primary-key, not-null and enum violations of one table from a single scan.
+
+    Rows are grouped on the key once (the key check needs that shuffle
+    anyway); each group carries its row count and its per-rule violation
+    counts, which a global sum then adds up.
+    """
+    checks = {f"nn_{c}": F.col(c).isNull() for c in NOT_NULL[table]}
+    table_enums = {col: vals for (t, col), vals in enums.items() if t == table}
+    checks.update({f"en_{c}": F.col(c).isNotNull() & ~F.col(c).isin(*vals)
+                   for c, vals in table_enums.items()})
+    groups = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"),
+                                  *[F.count_if(cond).alias(name) for name, cond in checks.items()])
+    key_bad = F.when(F.col("id").isNull() | (F.col("n") > 1), F.col("n")).otherwise(F.lit(0))
+    totals = groups.agg(F.coalesce(F.sum(key_bad), F.lit(0)).alias("pk"),
+                        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in checks])
+    rows = [("primary_key", "id", "pk")]
+    rows += [("not_null", c, f"nn_{c}") for c in NOT_NULL[table]]
+    rows += [("enum", c, f"en_{c}") for c in table_enums]
+    stacked = F.stack(F.lit(len(rows)), *[x for rule, col, name in rows
+                                          for x in (F.lit(rule), F.lit(col), F.col(name))])
+    return totals.select(stacked.alias("rule", "column_name", "violations")).select(
+        F.lit(table).alias("table_name"), "rule", "column_name", F.col("violations").cast("bigint"))
+
+
 def check_constraints(raw: Mapping[str, DataFrame],
                       enums: Mapping[tuple[str, str], Sequence[str]] | None = None) -> DataFrame:
     """Violating row counts per declared rule; every rule appears, even at 0."""
     enums = dict(DEFAULT_ENUMS if enums is None else enums)
-    parts = []
-    for table in TABLE_ORDER:
-        df = raw[table]
-        parts.append(_duplicates(table, "primary_key", "id", df.select("id"), count_nulls=True))
-        counts = {c: F.count_if(F.col(c).isNull()) for c in NOT_NULL[table]}
-        parts.append(_rule_rows(table, "not_null", counts, df))
-        table_enums = {col: vals for (t, col), vals in enums.items() if t == table}
-        if table_enums:
-            counts = {c: F.count_if(F.col(c).isNotNull() & ~F.col(c).isin(*vals))
-                      for c, vals in table_enums.items()}
-            parts.append(_rule_rows(table, "enum", counts, df))
-        if table == "customers":
-            parts.append(_duplicates(table, "unique", "email", df.select("email"), count_nulls=False))
+    parts = [_table_rules(table, raw[table], enums) for table in TABLE_ORDER]
+    parts.append(_duplicates("customers", "unique", "email", raw["customers"].select("email"),
+                             count_nulls=False))
     for table, column, target in FOREIGN_KEYS:
         keys = raw[target].select(F.col("id").alias(column)).where(F.col(column).isNotNull())
         orphans = raw[table].select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
@@ -86,14 +101,34 @@ def check_constraints(raw: Mapping[str, DataFrame],
     return out
 
 
-def apply_defaults(orders: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """Declared defaults of order headers: status 'confirmed', created_at ``now``."""
+# Declared column defaults; "now" stands for the creation time of the row.
+COLUMN_DEFAULTS = {
+    "products": {"stock": 10, "created_at": "now"},
+    "customers": {"created_at": "now"},
+    "shop_orders": {"status": "confirmed", "created_at": "now"},
+    "order_items": {"quantity": 1},
+    "web_events": {"created_at": "now"},
+}
+
+
+def apply_defaults(df: DataFrame, now: dt.datetime | None = None, table: str = "shop_orders") -> DataFrame:
+    """Fill the declared defaults of ``table`` into its missing values.
+
+    Stored values, odd ones included, are kept; no row is added or removed.
+    For order headers that is status 'confirmed' and created_at ``now``.
+    A text time column (customers) gets ``now`` as 'yyyy-MM-dd HH:mm:ss'.
+    """
     stamp = F.lit(now) if now is not None else F.current_timestamp()
-    return orders.select(
-        "id", "customer_id",
-        F.coalesce("status", F.lit("confirmed")).alias("status"),
-        "total_chf",
-        F.coalesce("created_at", stamp).alias("created_at"))
+    filled = {}
+    for column, default in COLUMN_DEFAULTS[table].items():
+        value = stamp if default == "now" else F.lit(default)
+        if default == "now" and dict(df.dtypes).get(column) == "string":
+            value = F.date_format(stamp, "yyyy-MM-dd HH:mm:ss")
+        filled[column] = F.coalesce(F.col(column), value.cast(dict(df.dtypes)[column]))
+    out = df.withColumns(filled)
+    if table == "shop_orders":
+        return out.select("id", "customer_id", "status", "total_chf", "created_at")
+    return out
 
 
 def seed_if_empty(existing: DataFrame, catalog: DataFrame) -> DataFrame:

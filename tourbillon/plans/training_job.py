@@ -8,6 +8,8 @@ carry their feature lists), and the product similarities.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +80,17 @@ def load_pipeline(out_root: str, name: str) -> PipelineModel:
     return PipelineModel.load(model_dir(out_root, name))
 
 
+def load_models(spark: SparkSession, out_root: str) -> dict:
+    """Every saved piece: segmentation (scaler, k-means, labels), churn and value
+    pipelines, and the product similarities."""
+    stats, kmeans, labels = load_segmentation(spark, out_root)
+    return {
+        "scaler": stats, "kmeans": kmeans, "labels": labels,
+        "churn": load_pipeline(out_root, "churn"), "ltv": load_pipeline(out_root, "ltv"),
+        "product_similarity": spark.read.parquet(model_dir(out_root, "product_similarity.parquet")),
+    }
+
+
 def train_recommendations(item_facts: DataFrame, out_root: str) -> DataFrame:
     """Similarities (saved) and the top-3 table ``ml_recommendations``."""
     matrix = pin(recommend.purchase_matrix(item_facts))
@@ -95,10 +108,15 @@ def train_models(spark: SparkSession, warehouse_root: str, out_root: str) -> Dat
     rfm = pin(spark.read.parquet(tables.table_path(warehouse_root, "mart_rfm")))
     orders = spark.read.parquet(tables.table_path(warehouse_root, "fact_orders"))
     items = spark.read.parquet(tables.table_path(warehouse_root, "fact_order_items"))
-    segments = train_segmentation(rfm, out_root)
-    churn, report = train_churn(rfm, out_root)
-    ltv, metrics = train_ltv(orders, rfm, out_root)
-    recs = train_recommendations(items, out_root)
+    # the four fits are independent Spark jobs; submitting them together lets
+    # the scheduler run them side by side
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        seg_f = pool.submit(train_segmentation, rfm, out_root)
+        churn_f = pool.submit(train_churn, rfm, out_root)
+        ltv_f = pool.submit(train_ltv, orders, rfm, out_root)
+        recs_f = pool.submit(train_recommendations, items, out_root)
+        segments, (churn, report), (ltv, metrics), recs = (
+            seg_f.result(), churn_f.result(), ltv_f.result(), recs_f.result())
     tables.write_tables({
         "ml_segments": segments, "ml_churn": churn, "ml_ltv": ltv, "ml_recommendations": recs,
         "ml_churn_report": report, "ml_ltv_metrics": metrics,

@@ -63,6 +63,8 @@ CASES = {
     "parse_order_requests": (jobs.parse_order_requests, intake.PARSE_ORDER_REQUESTS_SQL),
     "validate_order_lines": (jobs.validate_order_lines, intake.VALIDATE_ORDER_LINES_SQL),
     "stream_funnel": (jobs.stream_funnel, reports.STREAM_FUNNEL_SQL),
+    "monthly_buyers": (jobs.monthly_buyers, reports.MONTHLY_BUYERS_SQL),
+    "segment_churn_matrix": (jobs.segment_churn_matrix, reports.SEGMENT_CHURN_MATRIX_SQL),
 }
 
 

@@ -286,6 +286,25 @@ def session_funnel(events: DataFrame) -> DataFrame:
     return counted.select("event_type", funnel_stage(F.col("event_type")).alias("order"), "sessions")
 
 
+def monthly_buyers(facts: DataFrame) -> DataFrame:
+    """Exact distinct buyers per month of orders (all statuses, unknown customers included)."""
+    return (facts.where(F.col("year").isNotNull()).groupBy("year", "month")
+            .agg(F.count_distinct("customer_id").alias("buyers")))
+
+
+def segment_churn_matrix(labelled: DataFrame) -> DataFrame:
+    """Customers per RFM segment and churn label, with the churned share of the segment.
+
+    ``labelled`` holds one row per buyer with ``segment`` and ``churned``
+    (the RFM mart joined to the churn labels).  Segments are few, so the
+    per-segment total is a window over the grouped result.
+    """
+    cells = labelled.groupBy("segment", "churned").agg(F.count(F.lit(1)).alias("customers"))
+    total = F.sum("customers").over(Window.partitionBy("segment"))
+    return cells.select("segment", "churned", "customers",
+                        (F.col("customers") / total).alias("share_of_segment"))
+
+
 def peak_month(monthly: DataFrame) -> DataFrame:
     """The month with the highest revenue, the earlier month on ties."""
     return (monthly.orderBy(F.desc("revenue"), F.asc("year"), F.asc("month")).limit(1)
@@ -401,3 +420,16 @@ FROM ({_TOP_SIMILAR}) t JOIN products a ON a.id = t.product_id JOIN products b O
 """
 
 STREAM_FUNNEL_SQL = EVENTS_PER_MONTH_SQL
+
+MONTHLY_BUYERS_SQL = f"""
+SELECT year, month, count(DISTINCT customer_id)::BIGINT AS buyers FROM ({_FO})
+WHERE year IS NOT NULL GROUP BY year, month
+"""
+
+SEGMENT_CHURN_MATRIX_SQL = f"""
+WITH c AS (SELECT segment, (recency > 365)::INT AS churned, count(*)::BIGINT AS customers
+           FROM ({_RFM}) GROUP BY 1, 2)
+SELECT segment, churned, customers, customers::DOUBLE / sum(customers) OVER (PARTITION BY segment)
+       AS share_of_segment
+FROM c
+"""

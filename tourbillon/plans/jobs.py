@@ -214,6 +214,15 @@ def peak_month(spark: SparkSession, root: str) -> DataFrame:
     return reports.peak_month(warehouse.mart_monthly_revenue(_facts(spark, root)))
 
 
+def monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return reports.monthly_buyers(_facts(spark, root))
+
+
+def segment_churn_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.segment_churn_matrix(models.churn_labels(mart_rfm(spark, root)).join(
+        mart_rfm(spark, root).select("customer_id", "segment"), "customer_id"))
+
+
 # Approximate variants --------------------------------------------------------
 
 def approx_recency_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -319,6 +328,10 @@ def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
     return intake.decrement_stock(_read(spark, root, "products"), admitted)
 
 
+def purchase_events_line(spark: SparkSession, root: str) -> DataFrame:
+    return purchase_events(spark, root, grain="line")
+
+
 def purchase_events(spark: SparkSession, root: str, grain: str = "order") -> DataFrame:
     customers = _read(spark, root, "customers")
     _, admitted, _ = _admission(spark, root)

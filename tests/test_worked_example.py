@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import fixtures
 from tourbillon.operators import intake, models, recommend, reports, scoring, warehouse
+from tourbillon.session import pin
 
 
 @pytest.fixture(scope="module")
@@ -117,22 +118,21 @@ def test_order_intake_example(spark, shop):
     assert checked[4]["line_reason"] == "unknown_product"
     assert checked[5]["line_reason"] == "out_of_stock"
     assert checked[6]["line_reason"] == "bad_quantity"
-    candidates = intake.admissible_requests(parsed, products)
-    verdicts = by_key(intake.admit_orders(candidates, products), "request_id")
-    assert {k: v["admitted"] for k, v in verdicts.items()} == {1: True, 2: False, 3: True, 7: True}
-    admitted = candidates.join(
-        intake.admit_orders(candidates, products).where("admitted").select("request_id"), "request_id",
-        "left_semi")
-    resolved = by_key(intake.resolve_customers(admitted, customers, 9), "customer_email")
+    candidates = pin(intake.admissible_requests(parsed, products))
+    decided = pin(intake.admit_orders(candidates, products))
+    decisions = by_key(decided, "request_id")
+    assert {k: v["admitted"] for k, v in decisions.items()} == {1: True, 2: False, 3: True, 7: True}
+    admitted = candidates.join(decided.where("admitted").select("request_id"), "request_id", "left_semi")
+    resolved_df = pin(intake.resolve_customers(admitted, customers, 9))
+    resolved = by_key(resolved_df, "customer_email")
     assert resolved["new@example.test"]["is_new"]
     assert resolved["new@example.test"]["customer_id"] == 9 + 3
     assert resolved["c1@example.test"]["customer_id"] == 1
     stock = by_key(intake.decrement_stock(products, admitted), "id")
     assert {k: v["stock"] for k, v in stock.items()} == {1: 15, 2: 10, 3: 20, 4: 0, 5: 8}
-    orders = by_key(intake.create_orders(admitted, intake.resolve_customers(admitted, customers, 9), 100),
-                    "request_id")
+    orders_df = intake.create_orders(admitted, resolved_df, 100)
+    orders = by_key(orders_df, "request_id")
     assert orders[7]["total_chf"] == Decimal("0.00")
     assert orders[1]["order_id"] == 101 and orders[1]["status"] == "confirmed"
-    lines = intake.create_order_items(admitted, intake.create_orders(
-        admitted, intake.resolve_customers(admitted, customers, 9), 100))
+    lines = intake.create_order_items(admitted, orders_df)
     assert lines.where(F.col("request_id") == 7).count() == 0

@@ -22,7 +22,7 @@ INT32 = (-(2 ** 31), 2 ** 31 - 1)
 DEFAULT_STOCK = 10
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Up to this many requests the per-round verdict table is broadcast to the lines.
+# Up to this many requests the per-round decision table is broadcast to the lines.
 _BROADCAST_REQUESTS = 2_000_000
 
 
@@ -132,9 +132,9 @@ def parse_event_requests(requests: DataFrame) -> DataFrame:
         (c("has_customer") & c("customer_id").isNull(), "bad_customer_id"),
         (c("has_session") & c("session_id").isNull(), "bad_session_id"),
     ])
-    judged = typed.select("*", reason.alias("reject_reason"))
+    assessed = typed.select("*", reason.alias("reject_reason"))
     ok = c("reject_reason").isNull()
-    return judged.select(
+    return assessed.select(
         "request_id", "received_at",
         *[F.when(ok, c(k)).alias(k) for k in EVENT_FIELDS],
         "reject_reason")
@@ -175,12 +175,12 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     field_bad = (c("customer_name").isNull() | c("customer_email").isNull() | optional_bad
                  | c("raw_items").isNull() | bad_item)
     reason = _first_failure([(~c("is_obj"), "bad_json"), (field_bad, "bad_field")])
-    judged = fields.select("*", reason.alias("reject_reason"))
+    assessed = fields.select("*", reason.alias("reject_reason"))
     ok = c("reject_reason").isNull()
     items = F.transform("raw_items", lambda it: F.struct(
         it["product_id"].alias("product_id"), it["quantity"].alias("quantity"),
         it["unit_price"].alias("unit_price")))
-    return judged.select(
+    return assessed.select(
         "request_id", "received_at",
         *[F.when(ok, c(k)).alias(k) for k in ORDER_FIELDS],
         F.when(ok, items).alias("items"),
@@ -284,15 +284,15 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
                 .withColumn("pending", F.when(F.col("admitted").isNull(), F.col("qty")).otherwise(F.lit(0)))
                 .drop("admitted"))
         sums = prefix_sums(live, arrival, ["taken", "pending"], partition_by=["product_id"])
-        judged = sums.where(F.col("pending") > 0).select(
+        assessed = sums.where(F.col("pending") > 0).select(
             "request_id",
             (F.col("taken_before") + F.col("qty") > F.col("stock")).alias("cannot"),
             (F.col("taken_before") + F.col("pending_before") + F.col("qty") <= F.col("stock")).alias("sure"))
-        verdicts = (judged.groupBy("request_id")
+        decisions = (assessed.groupBy("request_id")
                     .agg(F.bool_or("cannot").alias("cannot"), F.bool_and("sure").alias("sure"))
                     .where(F.col("cannot") | F.col("sure"))
                     .select("request_id", (~F.col("cannot")).alias("admitted")))
-        decided = pin(decided.unionByName(verdicts))
+        decided = pin(decided.unionByName(decisions))
     return requests.join(decided, "request_id", "left").select(
         "request_id", F.coalesce("admitted", F.lit(False)).alias("admitted"))
 

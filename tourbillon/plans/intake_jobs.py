@@ -98,8 +98,8 @@ def process_orders(requests: DataFrame, products: DataFrame, customers: DataFram
     candidates = pin(parsed.where(F.col("reject_reason").isNull())
                      .join(checked.where(F.col("line_reason").isNull()).select("request_id"),
                            "request_id", "left_semi"))
-    verdicts = pin(intake.admit_orders(candidates, products))
-    admitted = candidates.join(verdicts.where("admitted").select("request_id"), "request_id", "left_semi")
+    decisions = pin(intake.admit_orders(candidates, products))
+    admitted = candidates.join(decisions.where("admitted").select("request_id"), "request_id", "left_semi")
     resolved = pin(intake.resolve_customers(admitted, customers, customer_id_base))
     orders = intake.create_orders(admitted, resolved, order_id_base)
 
@@ -108,7 +108,7 @@ def process_orders(requests: DataFrame, products: DataFrame, customers: DataFram
         F.when(F.col("admitted") == F.lit(False), F.lit("out_of_stock")))
     status = (parsed.select("request_id", "reject_reason", "customer_email")
               .join(checked.select("request_id", "line_reason"), "request_id", "left")
-              .join(verdicts, "request_id", "left")
+              .join(decisions, "request_id", "left")
               .select("request_id", "customer_email", reason.alias("reject_reason")))
     accepted = F.col("reject_reason").isNull()
     results = (status

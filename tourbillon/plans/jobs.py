@@ -289,13 +289,13 @@ def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _admission(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(parsed requests, admitted requests with their fields, admission verdicts)."""
+    """(parsed requests, admitted requests with their fields, admission decisions)."""
     products = _read(spark, root, "products")
     parsed = pin(parse_order_requests(spark, root))
     candidates = pin(intake.admissible_requests(parsed, products))
-    verdicts = intake.admit_orders(candidates, products)
-    admitted = candidates.join(verdicts.where("admitted").select("request_id"), "request_id", "left_semi")
-    return parsed, admitted, verdicts
+    decisions = intake.admit_orders(candidates, products)
+    admitted = candidates.join(decisions.where("admitted").select("request_id"), "request_id", "left_semi")
+    return parsed, admitted, decisions
 
 
 def admit_orders(spark: SparkSession, root: str) -> DataFrame:

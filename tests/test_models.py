@@ -92,3 +92,15 @@ def test_split_is_stable_and_near_a_fifth(spark, small_root):
     n = a.count()
     tested = a.where("is_test").count()
     assert abs(tested - 0.2 * n) <= 3 * (0.16 * n) ** 0.5 + 1
+
+
+def test_reloaded_value_model_predicts_the_same(spark, trained):
+    wh, ml, _ = trained
+    saved = training_job.load_models(spark, ml)
+    assert set(saved) == {"scaler", "kmeans", "labels", "churn", "ltv", "product_similarity"}
+    rfm = spark.read.parquet(f"{wh}/mart_rfm.parquet")
+    orders = spark.read.parquet(f"{wh}/fact_orders.parquet")
+    again = models.score_ltv(saved["ltv"], models.ltv_features(orders, rfm))
+    a = {r["customer_id"]: r["predicted_ltv"] for r in spark.read.parquet(f"{ml}/ml_ltv.parquet").collect()}
+    b = {r["customer_id"]: r["predicted_ltv"] for r in again.collect()}
+    assert a == pytest.approx(b)

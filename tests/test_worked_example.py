@@ -136,3 +136,11 @@ def test_order_intake_example(spark, shop):
     assert orders[1]["order_id"] == 101 and orders[1]["status"] == "confirmed"
     lines = intake.create_order_items(admitted, orders_df)
     assert lines.where(F.col("request_id") == 7).count() == 0
+
+
+def test_wide_purchase_matrix(shop):
+    products, _, orders, items = shop
+    facts = warehouse.fact_order_items(items, warehouse.fact_orders(orders), products)
+    wide = by_key(recommend.purchase_matrix_wide(recommend.purchase_matrix(facts), [1, 3, 5]), "customer_id")
+    assert wide[6] == {"customer_id": 6, "1": 2, "3": 1, "5": 0}
+    assert wide[2] == {"customer_id": 2, "1": 0, "3": 0, "5": 0}

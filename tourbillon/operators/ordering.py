@@ -46,10 +46,7 @@ def stage_ranges(
     """
     keys = [*partition_by, *order_by]
     n = _num_partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id())
-    # re-declare the layout as hash partitioning on the partition id, which the
-    # checkpoint keeps: later windows over (partition id, key) then need no shuffle
-    return pin(ranged.repartition(n, _PART))
+    return pin(df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
 
 
 def prefix_sums(

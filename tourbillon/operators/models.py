@@ -223,10 +223,10 @@ def feature_importances(model: PipelineModel, features: Sequence[str] = CHURN_FE
     total = sum(values) or 1.0
     spark = SparkSession.getActiveSession()
     rows = [(name, float(v) / total) for name, v in zip(features, values)]
-    df = spark.createDataFrame(rows, "feature string, importance double")
+    df = spark.createDataFrame(rows, "feature string, importance double").select(
+        "feature", F.bround("importance", 3).alias("importance"))
     ordered = Window.orderBy(F.desc("importance"), F.asc("feature"))
-    return df.select("feature", F.bround("importance", 3).alias("importance"),
-                     F.row_number().over(ordered).cast("int").alias("rank"))
+    return df.select("feature", "importance", F.row_number().over(ordered).cast("int").alias("rank"))
 
 
 # Lifetime value --------------------------------------------------------------------------

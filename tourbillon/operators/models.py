@@ -67,7 +67,7 @@ class Clustering:
 
 
 def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = SEED,
-                 max_iter: int = 300) -> Clustering:
+                 max_iter: int = 300, tol: float = 1e-4) -> Clustering:
     """K-means on the z-scored features; the best of ``restarts`` seeded starts.
 
     The starts are independent jobs, submitted concurrently so the cluster
@@ -82,7 +82,7 @@ def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = SEED,
         k_eff = max(1, min(k, distinct))
 
         def fit(s: int) -> Clustering:
-            km = KMeans(k=k_eff, seed=s, maxIter=max_iter, tol=1e-6, featuresCol="features")
+            km = KMeans(k=k_eff, seed=s, maxIter=max_iter, tol=tol, featuresCol="features")
             model = km.fit(features)
             return Clustering(model, float(model.summary.trainingCost), s)
 

@@ -104,3 +104,18 @@ def test_reloaded_value_model_predicts_the_same(spark, trained):
     a = {r["customer_id"]: r["predicted_ltv"] for r in spark.read.parquet(f"{ml}/ml_ltv.parquet").collect()}
     b = {r["customer_id"]: r["predicted_ltv"] for r in again.collect()}
     assert a == pytest.approx(b)
+
+
+def test_dashboard_over_trained_models(spark, trained, tmp_path):
+    from tourbillon.plans import refresh
+
+    wh, ml, counts = trained
+    out = str(tmp_path / "dash")
+    written = {r["element"]: r["row_count"] for r in refresh.dashboard_refresh(spark, wh, ml, out).collect()}
+    assert written["churn_histogram"] == 20
+    hist = spark.read.parquet(f"{out}/churn_histogram.parquet")
+    assert hist.agg(F.sum("customers")).first()[0] == counts["ml_churn"]
+    shares = spark.read.parquet(f"{out}/segment_distribution.parquet").agg(F.sum("share")).first()[0]
+    assert shares == pytest.approx(1.0)
+    assert written["customer_risk_value"] == counts["ml_segments"]
+    assert written["recommendation_map"] == counts["ml_recommendations"]

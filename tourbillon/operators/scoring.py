@@ -39,20 +39,47 @@ def rfm_base(orders: DataFrame) -> DataFrame:
     )
 
 
-def recency_edges(base: DataFrame, column: str = "recency") -> Column:
-    """The exact 20/40/60/80th percentiles of ``column`` as one array scalar.
+def quantile_points(q: int) -> list[float]:
+    """The inner cut points 1/q, 2/q, ... (q-1)/q."""
+    return [i / q for i in range(1, q)]
+
+
+def value_edges(df: DataFrame, column: str, q: int = 5) -> Column:
+    """Exact inner quantile edges of ``column`` as one array scalar.
 
     ``percentile`` interpolates linearly at p(n-1) and keeps a value -> count
-    map, whose size is the number of distinct recency days, not customers.
+    map, whose size is the number of distinct values (for recency: days, not
+    customers).
     """
-    return base.agg(F.percentile(F.col(column).cast("double"), QUINTILES)).scalar()
+    return df.agg(F.percentile(F.col(column).cast("double"), quantile_points(q))).scalar()
+
+
+def recency_edges(base: DataFrame, column: str = "recency") -> Column:
+    """The exact 20/40/60/80th percentiles of ``column``."""
+    return value_edges(base, column, len(QUINTILES) + 1)
 
 
-def score_below_edges(value: Column, edges: Column) -> Column:
-    """5 minus the number of edges strictly below ``value``."""
+def _edges_below(value: Column, edges: Column, n_edges: int) -> Column:
     v = value.cast("double")
-    below = sum(F.when(edges[i] < v, 1).otherwise(0) for i in range(len(QUINTILES)))
-    return (F.lit(5) - below).cast("int")
+    return sum(F.when(edges[i] < v, 1).otherwise(0) for i in range(n_edges))
+
+
+def score_below_edges(value: Column, edges: Column, q: int = 5) -> Column:
+    """q minus the number of edges strictly below ``value`` (high values score low)."""
+    return (F.lit(q) - _edges_below(value, edges, q - 1)).cast("int")
+
+
+def score_by_value(df: DataFrame, column: str, q: int = 5, reverse: bool = False,
+                   name: str = "score") -> DataFrame:
+    """Bin ``column`` into q quantile bins closed on the right; ties share a bin.
+
+    Bin 1 holds the lowest values, or the highest when ``reverse``.  Repeated
+    edges simply leave a bin empty.
+    """
+    edges = value_edges(df, column, q)
+    below = _edges_below(F.col(column), edges, q - 1)
+    score = (F.lit(q) - below) if reverse else (F.lit(1) + below)
+    return df.withColumn(name, score.cast("int"))
 
 
 def recency_scores(base: DataFrame) -> DataFrame:
@@ -61,36 +88,39 @@ def recency_scores(base: DataFrame) -> DataFrame:
     A value equal to an edge falls in the lower bin, and repeated edges just
     leave a score unused.
     """
-    edges = recency_edges(base)
-    return base.select(
-        "customer_id", "recency", score_below_edges(F.col("recency"), edges).alias("r_score"))
+    scored = score_by_value(base.select("customer_id", "recency"), "recency", 5, reverse=True,
+                            name="r_score")
+    return scored.select("customer_id", "recency", "r_score")
+
 
+def quintile_of_rank(rank: Column, n: Column, q: int = 5) -> Column:
+    """Bin 1..q of ordinal rank ``rank`` among ``n`` rows, equal-count bins.
 
-def quintile_of_rank(rank: Column, n: Column) -> Column:
-    """Bin 1-5 of ordinal rank ``rank`` among ``n`` rows, equal-count bins."""
-    score = F.greatest(F.lit(1), F.floor((5 * (rank - 1) + n - 2) / (n - 1)))
+    Equals ceil(q (rank - 1) / (n - 1)) floored at 1, the bins that quantile
+    cuts of the ranks 1..n produce; 1 when n is 1.
+    """
+    score = F.greatest(F.lit(1), F.floor((q * (rank - 1) + n - 2) / (n - 1)))
     return F.when(n <= 1, F.lit(1)).otherwise(score).cast("int")
 
 
-def rank_scores(base: DataFrame) -> DataFrame:
-    """Frequency and spend scores 1-5 from quintiles of their ordinal rank.
+def score_by_rank(df: DataFrame, column: str, key: str, q: int = 5, name: str = "score") -> DataFrame:
+    """Bin the ordinal rank of ``column`` (ties by lower ``key``) into q equal-count bins.
 
-    Ranks are ascending by value with ties broken by lower customer_id, so
-    equal values can land in different bins.  Both ranks are distributed
-    (see ``ordering.ordinal_rank``).
+    Equal values can land in different bins.  The rank is distributed (see
+    ``ordering.ordinal_rank``).
     """
+    n = df.agg(F.count(F.lit(1))).scalar()
+    ranked = ordinal_rank(df, [column, key], name="_rank")
+    return ranked.withColumn(name, quintile_of_rank(F.col("_rank"), n, q)).drop("_rank")
+
+
+def rank_scores(base: DataFrame) -> DataFrame:
+    """Frequency and spend scores 1-5 from quintiles of their ordinal rank."""
     slim = base.select("customer_id", "frequency", "monetary")
-    n = slim.agg(F.count(F.lit(1))).scalar()
-    f_rank = ordinal_rank(slim.select("customer_id", "frequency"),
-                          ["frequency", "customer_id"], name="f_rank")
-    m_rank = ordinal_rank(slim.select("customer_id", "monetary"),
-                          ["monetary", "customer_id"], name="m_rank")
-    ranked = f_rank.join(m_rank, "customer_id", "inner")
-    return ranked.select(
-        "customer_id", "frequency", "monetary",
-        quintile_of_rank(F.col("f_rank"), n).alias("f_score"),
-        quintile_of_rank(F.col("m_rank"), n).alias("m_score"),
-    )
+    f = score_by_rank(slim.select("customer_id", "frequency"), "frequency", "customer_id", 5, "f_score")
+    m = score_by_rank(slim.select("customer_id", "monetary"), "monetary", "customer_id", 5, "m_score")
+    return f.join(m, "customer_id", "inner").select(
+        "customer_id", "frequency", "monetary", "f_score", "m_score")
 
 
 def segment_of_score(total: Column) -> Column:

@@ -37,6 +37,9 @@ def train_segmentation(rfm: DataFrame, out_root: str) -> DataFrame:
     stats.write.mode("overwrite").parquet(f"{path}/scaler.parquet")
     segments.select("cluster", "segment_label").distinct().write.mode("overwrite").parquet(
         f"{path}/labels.parquet")
+    rfm.sparkSession.createDataFrame(
+        [(i, c) for i, c in enumerate(models.RFM_COLUMNS)], "position int, feature string"
+    ).write.mode("overwrite").parquet(f"{path}/features.parquet")
     return segments
 
 

@@ -105,16 +105,22 @@ def take_once(requests: DataFrame) -> DataFrame:
 EVENT_FIELDS = ("event_type", "product_id", "customer_id", "session_id")
 
 
-def parse_event_requests(requests: DataFrame) -> DataFrame:
-    """Typed event requests with the first failed check as ``reject_reason``."""
+def parse_event_requests(requests: DataFrame, keep_rejected_body: bool = False) -> DataFrame:
+    """Typed event requests with the first failed check as ``reject_reason``.
+
+    Every row is parsed where it lies and the typed rows are deduplicated
+    afterwards, so the shuffle carries typed fields rather than JSON text;
+    with ``keep_rejected_body`` the raw body travels only for rejected
+    requests (for the quarantine).
+    """
     v = F.col("v")
-    staged = (take_once(requests)
-              .select("request_id", "received_at", F.try_parse_json("body").alias("v"))
-              .select("request_id", "received_at", is_object(v).alias("is_obj"),
+    staged = (requests
+              .select("request_id", "received_at", "body", F.try_parse_json("body").alias("v"))
+              .select("request_id", "received_at", "body", is_object(v).alias("is_obj"),
                       *[json_parts(_field(v, k), numeric=k.endswith("_id") and k != "session_id").alias(k)
                         for k in EVENT_FIELDS]))
     typed = staged.select(
-        "request_id", "received_at", "is_obj",
+        "request_id", "received_at", "body", "is_obj",
         F.col("event_type.present").alias("has_type"),
         string_of(F.col("event_type")).alias("event_type"),
         F.col("product_id.present").alias("has_product"),
@@ -134,21 +140,25 @@ def parse_event_requests(requests: DataFrame) -> DataFrame:
     ])
     assessed = typed.select("*", reason.alias("reject_reason"))
     ok = c("reject_reason").isNull()
-    return assessed.select(
+    body = [F.when(~ok, c("body")).alias("body")] if keep_rejected_body else []
+    return take_once(assessed.select(
         "request_id", "received_at",
         *[F.when(ok, c(k)).alias(k) for k in EVENT_FIELDS],
-        "reject_reason")
+        "reject_reason", *body))
 
 
 ORDER_FIELDS = ("customer_name", "customer_email", "customer_country", "customer_city", "session_id")
 
 
-def parse_order_requests(requests: DataFrame) -> DataFrame:
-    """Typed order requests: customer fields and an item list, or a reject reason."""
+def parse_order_requests(requests: DataFrame, keep_rejected_body: bool = False) -> DataFrame:
+    """Typed order requests: customer fields and an item list, or a reject reason.
+
+    Parsed row by row before deduplication, like ``parse_event_requests``.
+    """
     v = F.col("v")
-    staged = (take_once(requests)
-              .select("request_id", "received_at", F.try_parse_json("body").alias("v"))
-              .select("request_id", "received_at", is_object(v).alias("is_obj"),
+    staged = (requests
+              .select("request_id", "received_at", "body", F.try_parse_json("body").alias("v"))
+              .select("request_id", "received_at", "body", is_object(v).alias("is_obj"),
                       *[json_parts(_field(v, k), numeric=False).alias(k) for k in ORDER_FIELDS],
                       F.try_variant_get(v, "$.items", "array<variant>").alias("raw_items")))
     # items: element type and field readings first, typed values second
@@ -164,7 +174,7 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
         money_of(e["price"]).alias("unit_price"))))
     c = F.col
     fields = typed_items.select(
-        "request_id", "received_at", "is_obj", "raw_items",
+        "request_id", "received_at", "body", "is_obj", "raw_items",
         *[string_of(c(k)).alias(k) for k in ORDER_FIELDS],
         *[c(f"{k}.present").alias(f"has_{k}") for k in ORDER_FIELDS])
     optional_bad = F.lit(False)
@@ -180,12 +190,13 @@ def parse_order_requests(requests: DataFrame) -> DataFrame:
     items = F.transform("raw_items", lambda it: F.struct(
         it["product_id"].alias("product_id"), it["quantity"].alias("quantity"),
         it["unit_price"].alias("unit_price")))
-    return assessed.select(
+    body = [F.when(~ok, c("body")).alias("body")] if keep_rejected_body else []
+    return take_once(assessed.select(
         "request_id", "received_at",
         *[F.when(ok, c(k)).alias(k) for k in ORDER_FIELDS],
         F.when(ok, items).alias("items"),
-        "reject_reason",
-    )
+        "reject_reason", *body,
+    ))
 
 
 # Line checks and stock admission ---------------------------------------------------

@@ -55,15 +55,13 @@ def process_events(requests: DataFrame, event_id_base: Column | int) -> dict[str
     request_id``: unique because a request is taken once, and stable when a
     run is replayed.
     """
-    once = intake.take_once(requests)
-    parsed = intake.parse_event_requests(once)
+    parsed = intake.parse_event_requests(requests, keep_rejected_body=True)
     results = intake.ingest_event_rows(parsed)
     events = results.where("accepted").select(
         (F.lit(event_id_base) + F.col("request_id")).cast("bigint").alias("id"),
         "customer_id", "product_id", "event_type", "session_id", "created_at", "request_id")
     quarantine = (parsed.where(F.col("reject_reason").isNotNull())
-                  .select("request_id", "reject_reason")
-                  .join(once.select("request_id", "received_at", "body"), "request_id"))
+                  .select("request_id", "received_at", "body", "reject_reason"))
     return {"event_results": results, "events": events, "event_quarantine": quarantine}
 
 
@@ -92,8 +90,7 @@ def process_orders(requests: DataFrame, products: DataFrame, customers: DataFram
     order headers, order lines, new customers, the product table with reduced
     stock, purchase events and the quarantine.
     """
-    once = pin(intake.take_once(requests))
-    parsed = pin(intake.parse_order_requests(once))
+    parsed = pin(intake.parse_order_requests(requests, keep_rejected_body=True))
     checked = intake.validate_order_lines(parsed, products)
     candidates = pin(parsed.where(F.col("reject_reason").isNull())
                      .join(checked.where(F.col("line_reason").isNull()).select("request_id"),
@@ -138,8 +135,11 @@ def process_orders(requests: DataFrame, products: DataFrame, customers: DataFram
     events = intake.purchase_events(admitted, resolved, "order").select(
         (F.lit(event_id_base) + F.col("request_id")).cast("bigint").alias("id"),
         "customer_id", "product_id", "event_type", "session_id", "created_at", "request_id")
+    # malformed requests keep their raw body; well-formed ones that failed
+    # line or stock checks are kept in parsed form
     quarantine = (results.where(~F.col("accepted")).select("request_id", "reject_reason")
-                  .join(once.select("request_id", "received_at", "body"), "request_id"))
+                  .join(parsed.select("request_id", "received_at", "body", "customer_email", "items"),
+                        "request_id"))
     return {
         "order_results": results,
         "orders": orders.select(F.col("order_id").alias("id"), "customer_id", "status", "total_chf",

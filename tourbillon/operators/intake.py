@@ -105,13 +105,15 @@ def take_once(requests: DataFrame) -> DataFrame:
 EVENT_FIELDS = ("event_type", "product_id", "customer_id", "session_id")
 
 
-def parse_event_requests(requests: DataFrame, keep_rejected_body: bool = False) -> DataFrame:
+def parse_event_requests(requests: DataFrame, keep_rejected_body: bool = False,
+                         dedupe: bool = True) -> DataFrame:
     """Typed event requests with the first failed check as ``reject_reason``.
 
     Every row is parsed where it lies and the typed rows are deduplicated
     afterwards, so the shuffle carries typed fields rather than JSON text;
     with ``keep_rejected_body`` the raw body travels only for rejected
-    requests (for the quarantine).
+    requests (for the quarantine).  A stream passes ``dedupe=False`` and
+    deduplicates with its own state instead.
     """
     v = F.col("v")
     staged = (requests
@@ -141,16 +143,18 @@ def parse_event_requests(requests: DataFrame, keep_rejected_body: bool = False)
     assessed = typed.select("*", reason.alias("reject_reason"))
     ok = c("reject_reason").isNull()
     body = [F.when(~ok, c("body")).alias("body")] if keep_rejected_body else []
-    return take_once(assessed.select(
+    typed_rows = assessed.select(
         "request_id", "received_at",
         *[F.when(ok, c(k)).alias(k) for k in EVENT_FIELDS],
-        "reject_reason", *body))
+        "reject_reason", *body)
+    return take_once(typed_rows) if dedupe else typed_rows
 
 
 ORDER_FIELDS = ("customer_name", "customer_email", "customer_country", "customer_city", "session_id")
 
 
-def parse_order_requests(requests: DataFrame, keep_rejected_body: bool = False) -> DataFrame:
+def parse_order_requests(requests: DataFrame, keep_rejected_body: bool = False,
+                         dedupe: bool = True) -> DataFrame:
     """Typed order requests: customer fields and an item list, or a reject reason.
 
     Parsed row by row before deduplication, like ``parse_event_requests``.
@@ -191,12 +195,13 @@ def parse_order_requests(requests: DataFrame, keep_rejected_body: bool = False)
         it["product_id"].alias("product_id"), it["quantity"].alias("quantity"),
         it["unit_price"].alias("unit_price")))
     body = [F.when(~ok, c("body")).alias("body")] if keep_rejected_body else []
-    return take_once(assessed.select(
+    typed_rows = assessed.select(
         "request_id", "received_at",
         *[F.when(ok, c(k)).alias(k) for k in ORDER_FIELDS],
         F.when(ok, items).alias("items"),
         "reject_reason", *body,
-    ))
+    )
+    return take_once(typed_rows) if dedupe else typed_rows
 
 
 # Line checks and stock admission ---------------------------------------------------

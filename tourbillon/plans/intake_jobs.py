@@ -48,14 +48,17 @@ def id_bases(base_customers: DataFrame, base_orders: DataFrame, base_items: Data
 
 # Events ---------------------------------------------------------------------------------
 
-def process_events(requests: DataFrame, event_id_base: Column | int) -> dict[str, DataFrame]:
+def process_events(requests: DataFrame | None, event_id_base: Column | int,
+                   parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Results, accepted events and quarantined requests of one run.
 
-    Each accepted request becomes one event with id ``event_id_base +
-    request_id``: unique because a request is taken once, and stable when a
-    run is replayed.
+    Takes raw ``requests`` or already ``parsed`` ones (one row per request,
+    with the body of rejected requests).  Each accepted request becomes one
+    event with id ``event_id_base + request_id``: unique because a request is
+    taken once, and stable when a run is replayed.
     """
-    parsed = intake.parse_event_requests(requests, keep_rejected_body=True)
+    if parsed is None:
+        parsed = intake.parse_event_requests(requests, keep_rejected_body=True)
     results = intake.ingest_event_rows(parsed)
     events = results.where("accepted").select(
         (F.lit(event_id_base) + F.col("request_id")).cast("bigint").alias("id"),
@@ -79,9 +82,10 @@ def ingest_events(spark: SparkSession, requests: DataFrame, out_root: str,
 
 # Orders -----------------------------------------------------------------------------------
 
-def process_orders(requests: DataFrame, products: DataFrame, customers: DataFrame,
+def process_orders(requests: DataFrame | None, products: DataFrame, customers: DataFrame,
                    order_id_base: Column | int, customer_id_base: Column | int,
-                   line_id_base: Column | int, event_id_base: Column | int) -> dict[str, DataFrame]:
+                   line_id_base: Column | int, event_id_base: Column | int,
+                   parsed: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every output of one order intake run.
 
     ``products`` carries the stock left before the run and ``customers`` every
@@ -90,7 +94,8 @@ def process_orders(requests: DataFrame, products: DataFrame, customers: DataFram
     order headers, order lines, new customers, the product table with reduced
     stock, purchase events and the quarantine.
     """
-    parsed = pin(intake.parse_order_requests(requests, keep_rejected_body=True))
+    parsed = pin(parsed if parsed is not None
+                 else intake.parse_order_requests(requests, keep_rejected_body=True))
     checked = intake.validate_order_lines(parsed, products)
     candidates = pin(parsed.where(F.col("reject_reason").isNull())
                      .join(checked.where(F.col("line_reason").isNull()).select("request_id"),
@@ -168,7 +173,7 @@ LINE_IDS = "next_line_id"
 def ingest_orders(spark: SparkSession, requests: DataFrame, out_root: str,
                   base_products: DataFrame, base_customers: DataFrame, base_orders: DataFrame,
                   base_items: DataFrame, base_events: DataFrame, run: int | None = None,
-                  bases: dict[str, int] | None = None) -> int:
+                  bases: dict[str, int] | None = None, parsed: DataFrame | None = None) -> int:
     """Write one order intake run and commit it; returns the run id.
 
     Orders, customers and events take ids offset from the stored tables'
@@ -185,7 +190,7 @@ def ingest_orders(spark: SparkSession, requests: DataFrame, out_root: str,
     tables = process_orders(
         requests, products, customers,
         order_id_base=bases["order"], customer_id_base=bases["customer"],
-        line_id_base=line_base, event_id_base=bases["event"])
+        line_id_base=line_base, event_id_base=bases["event"], parsed=parsed)
     for name, df in tables.items():
         folder.write(df, name, run)
     written = folder.path("order_items", run)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tourbillon.operators import intake
 from tourbillon.plans import intake_jobs
 from tourbillon.session import prepare
 from tourbillon.sources import schemas
@@ -75,13 +76,15 @@ def stream_events(spark: SparkSession, source_dir: str, out_root: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for name, df in intake_jobs.process_events(batch, event_id_base).items():
+            for name, df in intake_jobs.process_events(None, event_id_base, parsed=batch).items():
                 folder.write(df, name, batch_id)
             folder.commit(batch_id)
         finally:
             batch.unpersist()
 
-    return _start(log.dropDuplicates(["request_id"]), handle, checkpoint, available_now)
+    # parsed row by row, so the deduplication shuffle carries typed fields
+    parsed = intake.parse_event_requests(log, keep_rejected_body=True, dedupe=False)
+    return _start(parsed.dropDuplicates(["request_id"]), handle, checkpoint, available_now)
 
 
 def stream_orders(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
@@ -103,12 +106,14 @@ def stream_orders(spark: SparkSession, source_dir: str, out_root: str, checkpoin
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            intake_jobs.ingest_orders(spark, batch, out_root, base_products, base_customers,
-                                      base_orders, base_items, base_events, run=batch_id, bases=bases)
+            intake_jobs.ingest_orders(spark, None, out_root, base_products, base_customers,
+                                      base_orders, base_items, base_events, run=batch_id, bases=bases,
+                                      parsed=batch)
         finally:
             batch.unpersist()
 
-    return _start(log.dropDuplicates(["request_id"]), handle, checkpoint, available_now)
+    parsed = intake.parse_order_requests(log, keep_rejected_body=True, dedupe=False)
+    return _start(parsed.dropDuplicates(["request_id"]), handle, checkpoint, available_now)
 
 
 FUNNEL_COUNTS = "funnel_counts"

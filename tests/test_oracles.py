@@ -7,7 +7,7 @@ import pytest
 from tests.oracle import assert_same, duck
 from tourbillon.operators import (
     carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
-from tourbillon.plans import jobs
+from tourbillon.plans import jobs, warehouse_job
 from tourbillon.sources import tables
 
 CASES = {
@@ -65,6 +65,16 @@ CASES = {
     "stream_funnel": (jobs.stream_funnel, reports.STREAM_FUNNEL_SQL),
     "monthly_buyers": (jobs.monthly_buyers, reports.MONTHLY_BUYERS_SQL),
     "segment_churn_matrix": (jobs.segment_churn_matrix, reports.SEGMENT_CHURN_MATRIX_SQL),
+    "build_warehouse": (jobs.build_warehouse, warehouse_job.BUILD_WAREHOUSE_SQL),
+    "standardize_rfm": (jobs.standardize_rfm, models.STANDARDIZE_RFM_SQL),
+    "admit_orders": (jobs.admit_orders, intake.ADMIT_ORDERS_SQL),
+    "decrement_stock": (jobs.decrement_stock, intake.DECREMENT_STOCK_SQL),
+    "resolve_customers": (jobs.resolve_customers, intake.RESOLVE_CUSTOMERS_SQL),
+    "create_orders": (jobs.create_orders, intake.CREATE_ORDERS_SQL),
+    "create_order_items": (jobs.create_order_items, intake.CREATE_ORDER_ITEMS_SQL),
+    "purchase_events": (jobs.purchase_events, intake.PURCHASE_EVENTS_SQL),
+    "purchase_events_line": (jobs.purchase_events_line, intake.PURCHASE_EVENTS_LINE_SQL),
+    "ingest_orders": (jobs.ingest_orders, intake.INGEST_ORDERS_SQL),
 }
 
 

@@ -525,3 +525,108 @@ SELECT g.request_id,
        len(list_distinct(list_transform(g.items, lambda x: x.product_id)))::INT AS n_products
 FROM good g LEFT JOIN bad USING (request_id) LEFT JOIN short USING (request_id)
 """
+
+# Sequential admission as a recursive walk in arrival order; the stock left is
+# carried as a map from product id to units.
+_ADMISSION_WALK_SQL = f"""
+WITH RECURSIVE
+parsed AS ({PARSE_ORDER_REQUESTS_SQL}),
+valid AS ({VALIDATE_ORDER_LINES_SQL}),
+cand AS (SELECT p.request_id, p.received_at, p.items FROM parsed p JOIN valid v USING (request_id)
+         WHERE p.reject_reason IS NULL AND v.line_reason IS NULL),
+need AS (SELECT request_id, x.product_id AS p, sum(x.quantity) AS q
+         FROM (SELECT request_id, unnest(items) AS x FROM cand) GROUP BY 1, 2),
+seq AS (SELECT c.request_id, row_number() OVER (ORDER BY c.received_at, c.request_id) AS k,
+               coalesce(list({{'p': n.p, 'q': n.q}}) FILTER (WHERE n.p IS NOT NULL), []) AS lines
+        FROM cand c LEFT JOIN need n USING (request_id) GROUP BY c.request_id, c.received_at),
+start AS (SELECT map_from_entries(list({{'key': id, 'value': coalesce(stock, 10)::BIGINT}})) AS m FROM products),
+walk(k, m, request_id, admitted) AS (
+  SELECT 0::BIGINT, (SELECT m FROM start), NULL::BIGINT, NULL::BOOLEAN
+  UNION ALL
+  SELECT s.k, CASE WHEN f.ok THEN map_from_entries(list_transform(map_entries(w.m), lambda e: {{
+             'key': e.key,
+             'value': e.value - coalesce(list_sum(list_transform(list_filter(s.lines, lambda l: l.p = e.key),
+                                                                 lambda l: l.q)), 0)}}))
+           ELSE w.m END,
+         s.request_id, f.ok
+  FROM walk w JOIN seq s ON s.k = w.k + 1,
+       LATERAL (SELECT coalesce(list_bool_and(list_transform(s.lines, lambda l: w.m[l.p] >= l.q)), true) AS ok) f
+)
+"""
+
+ADMIT_ORDERS_SQL = _ADMISSION_WALK_SQL + """
+SELECT request_id, admitted FROM walk WHERE k > 0
+"""
+
+DECREMENT_STOCK_SQL = _ADMISSION_WALK_SQL + """
+, taken AS (SELECT n.p, sum(n.q) AS q FROM need n JOIN walk w ON w.request_id = n.request_id
+            WHERE w.admitted GROUP BY n.p)
+SELECT id, (coalesce(stock, 10) - coalesce(taken.q, 0))::INT AS stock
+FROM products LEFT JOIN taken ON taken.p = products.id
+"""
+
+_ADMITTED_SQL = _ADMISSION_WALK_SQL + """
+, admitted AS (SELECT p.* FROM parsed p JOIN walk w ON w.request_id = p.request_id WHERE w.admitted),
+first_req AS (SELECT customer_email, arg_min(request_id, (received_at, request_id)) AS first_request_id
+              FROM admitted GROUP BY customer_email),
+resolved AS (
+  SELECT f.customer_email, c.id IS NULL AS is_new,
+         CASE WHEN c.id IS NULL THEN (SELECT coalesce(max(id), 0) + 1 FROM customers) + f.first_request_id
+              ELSE c.id END AS customer_id,
+         CASE WHEN c.id IS NULL THEN a.customer_name ELSE c.name END AS name,
+         CASE WHEN c.id IS NULL THEN a.customer_country ELSE c.country END AS country,
+         CASE WHEN c.id IS NULL THEN a.customer_city ELSE c.city END AS city,
+         f.first_request_id
+  FROM first_req f JOIN admitted a ON a.request_id = f.first_request_id
+  LEFT JOIN customers c ON c.email = f.customer_email),
+orders AS (
+  SELECT a.request_id, (SELECT coalesce(max(id), 0) + 1 FROM shop_orders) + a.request_id AS order_id,
+         r.customer_id, 'confirmed' AS status,
+         coalesce(list_sum(list_transform(a.items, lambda x: x.unit_price * x.quantity)), 0)::DECIMAL(28,2)
+           AS total_chf,
+         a.received_at AT TIME ZONE 'UTC' AS created_at
+  FROM admitted a JOIN resolved r USING (customer_email))
+"""
+
+RESOLVE_CUSTOMERS_SQL = _ADMITTED_SQL + """
+SELECT customer_email, is_new, customer_id, name, country, city FROM resolved
+"""
+
+CREATE_ORDERS_SQL = _ADMITTED_SQL + """
+SELECT request_id, order_id, customer_id, status, total_chf, created_at FROM orders
+"""
+
+CREATE_ORDER_ITEMS_SQL = _ADMITTED_SQL + """
+, l AS (SELECT request_id, generate_subscripts(items, 1) AS line_no, unnest(items) AS x FROM admitted)
+SELECT l.request_id, l.line_no::INT AS line_no, o.order_id, x.product_id AS product_id,
+       x.quantity AS quantity, x.unit_price AS unit_price
+FROM l JOIN orders o USING (request_id)
+"""
+
+PURCHASE_EVENTS_SQL = _ADMITTED_SQL + """
+SELECT a.request_id, NULL::INT AS line_no, 'purchase' AS event_type, r.customer_id, NULL::BIGINT AS product_id,
+       a.session_id, a.received_at AT TIME ZONE 'UTC' AS created_at
+FROM admitted a JOIN resolved r USING (customer_email)
+"""
+
+PURCHASE_EVENTS_LINE_SQL = _ADMITTED_SQL + """
+, l AS (SELECT request_id, session_id, received_at, generate_subscripts(items, 1) AS line_no,
+               unnest(items) AS x FROM admitted)
+SELECT request_id, line_no::INT AS line_no, 'purchase' AS event_type, NULL::BIGINT AS customer_id,
+       x.product_id AS product_id, session_id, received_at AT TIME ZONE 'UTC' AS created_at
+FROM l
+"""
+
+INGEST_ORDERS_SQL = _ADMITTED_SQL + """
+SELECT p.request_id,
+       coalesce(p.reject_reason, v.line_reason, CASE WHEN w.admitted = false THEN 'out_of_stock' END) IS NULL
+         AS accepted,
+       coalesce(p.reject_reason, v.line_reason, CASE WHEN w.admitted = false THEN 'out_of_stock' END)
+         AS reject_reason,
+       coalesce(w.admitted AND r.is_new AND r.first_request_id = p.request_id, false) AS is_new_customer,
+       CASE WHEN w.admitted THEN r.customer_id END AS customer_id,
+       o.order_id, o.total_chf
+FROM parsed p LEFT JOIN valid v USING (request_id) LEFT JOIN walk w ON w.request_id = p.request_id
+LEFT JOIN resolved r ON r.customer_email = p.customer_email AND w.admitted
+LEFT JOIN orders o ON o.request_id = p.request_id
+"""

@@ -295,3 +295,15 @@ per AS (SELECT customer_id, arg_min(total_chf, (created_at, id)) AS first_order_
 SELECT per.customer_id, first_order_value, ltv, total_orders, recency, frequency, r_score, f_score, m_score
 FROM per JOIN ({MART_RFM_SQL}) r USING (customer_id)
 """
+
+STANDARDIZE_RFM_SQL = f"""
+WITH r AS ({MART_RFM_SQL}),
+s AS (SELECT avg(recency::DOUBLE) AS mr, stddev_pop(recency::DOUBLE) AS sr,
+             avg(frequency::DOUBLE) AS mf, stddev_pop(frequency::DOUBLE) AS sf,
+             avg(monetary::DOUBLE) AS mm, stddev_pop(monetary::DOUBLE) AS sm FROM r)
+SELECT customer_id,
+       (recency - mr) / CASE WHEN sr IS NULL OR sr = 0 THEN 1 ELSE sr END AS z_recency,
+       (frequency - mf) / CASE WHEN sf IS NULL OR sf = 0 THEN 1 ELSE sf END AS z_frequency,
+       (monetary::DOUBLE - mm) / CASE WHEN sm IS NULL OR sm = 0 THEN 1 ELSE sm END AS z_monetary
+FROM r, s
+"""

@@ -62,3 +62,16 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFr
 def written_counts(spark: SparkSession, root: str, names) -> DataFrame:
     """Row count of each written table, read back from storage."""
     return tables.table_row_counts({n: spark.read.parquet(tables.table_path(root, n)) for n in names})
+
+
+# Reference SQL (DuckDB): the row count of each table the build writes.
+BUILD_WAREHOUSE_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*)::BIGINT AS row_count FROM ({sql})"
+    for name, sql in (
+        ("dim_customers", warehouse.DIM_CUSTOMERS_SQL), ("dim_products", warehouse.DIM_PRODUCTS_SQL),
+        ("dim_date", warehouse.DIM_DATE_SQL), ("fact_orders", warehouse.FACT_ORDERS_SQL),
+        ("fact_order_items", warehouse.FACT_ORDER_ITEMS_SQL), ("fact_events", warehouse.FACT_EVENTS_SQL),
+        ("mart_rfm", scoring.MART_RFM_SQL), ("mart_funnel", warehouse.MART_FUNNEL_SQL),
+        ("mart_monthly_revenue", warehouse.MART_MONTHLY_REVENUE_SQL),
+        ("mart_product_perf", warehouse.MART_PRODUCT_PERF_SQL),
+    ))

@@ -26,6 +26,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("tourbillon-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tourbillon-test-ckpt-"))

@@ -64,11 +64,6 @@ def _edges_below(value: Column, edges: Column, n_edges: int) -> Column:
     return sum(F.when(edges[i] < v, 1).otherwise(0) for i in range(n_edges))
 
 
-def score_below_edges(value: Column, edges: Column, q: int = 5) -> Column:
-    """q minus the number of edges strictly below ``value`` (high values score low)."""
-    return (F.lit(q) - _edges_below(value, edges, q - 1)).cast("int")
-
-
 def score_by_value(df: DataFrame, column: str, q: int = 5, reverse: bool = False,
                    name: str = "score") -> DataFrame:
     """Bin ``column`` into q quantile bins closed on the right; ties share a bin.

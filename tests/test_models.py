@@ -78,6 +78,8 @@ def test_cluster_assignment_is_nearest(spark, small_root):
     fitted = models.fit_clusters(z)
     centers = fitted.model.clusterCenters()
     assigned = models.assign_clusters(fitted.model, z).join(z, "customer_id").collect()
+    distinct = z.select("z_recency", "z_frequency", "z_monetary").distinct().count()
+    assert len({r["cluster"] for r in assigned}) == min(4, distinct)
     for r in assigned:
         x = (r["z_recency"], r["z_frequency"], r["z_monetary"])
         d = [sum((a - b) ** 2 for a, b in zip(x, c)) for c in centers]

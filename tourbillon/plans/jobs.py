@@ -219,8 +219,9 @@ def monthly_buyers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_churn_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.segment_churn_matrix(models.churn_labels(mart_rfm(spark, root)).join(
-        mart_rfm(spark, root).select("customer_id", "segment"), "customer_id"))
+    rfm = pin(mart_rfm(spark, root))
+    return reports.segment_churn_matrix(
+        models.churn_labels(rfm).join(rfm.select("customer_id", "segment"), "customer_id"))
 
 
 # Approximate variants --------------------------------------------------------

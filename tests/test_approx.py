@@ -21,3 +21,11 @@ def test_recency_edges_within_rank_error(spark, mid_root):
         assert ranks, r
         target = r["quantile"] * n
         assert min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_distinct_buyers_within_bounds(spark, mid_root):
+    exact = {(r["year"], r["month"]): r["buyers"] for r in jobs.monthly_buyers(spark, mid_root).collect()}
+    approx = {(r["year"], r["month"]): r["buyers"] for r in jobs.approx_distinct_buyers(spark, mid_root).collect()}
+    assert set(exact) == set(approx)
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= (2 if n < 40 else 0.05 * n)

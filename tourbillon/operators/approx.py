@@ -1,8 +1,9 @@
 """Approximate variants for very large inputs: sketches instead of exact sets.
 
-``approx_count_distinct`` keeps a HyperLogLog++ register array per group
-(fixed size, merged map-side), and ``percentile_approx`` a mergeable quantile
-summary, so neither grows with the number of distinct values.
+``approx_count_distinct`` keeps a HyperLogLog++ register array per group and
+the buyer counts use stored, mergeable HLL sketches (fixed size, merged
+map-side); ``percentile_approx`` keeps a mergeable quantile summary.  None of
+them grows with the number of distinct values.
 """
 
 from __future__ import annotations
@@ -30,10 +31,31 @@ def approx_recency_edges(base: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
         "edge")
 
 
-def approx_distinct_buyers(facts: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct buyers per month of orders."""
-    return (facts.where(F.col("year").isNotNull()).groupBy("year", "month")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("buyers")))
+# log2 of the HyperLogLog sketch buckets: 4096 buckets, about 1.6% error.
+SKETCH_LG_K = 12
+
+
+def daily_buyer_sketches(facts: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """One mergeable HyperLogLog sketch of buyer ids per order day.
+
+    Stored once, these sketches answer distinct-buyer questions for any set of
+    days (months, quarters, rolling windows) by union, without rescanning
+    the orders.
+    """
+    return (facts.where(F.col("year").isNotNull())
+            .groupBy("year", "month", "date_id")
+            .agg(F.hll_sketch_agg("customer_id", lg_k).alias("sketch")))
+
+
+def buyers_from_sketches(sketches: DataFrame, by=("year", "month")) -> DataFrame:
+    """Union daily sketches per group and estimate distinct buyers."""
+    return (sketches.groupBy(*by)
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers")))
+
+
+def approx_distinct_buyers(facts: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct buyers per month of orders, from daily sketches."""
+    return buyers_from_sketches(daily_buyer_sketches(facts, lg_k))
 
 
 def approx_session_funnel(events: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:

@@ -204,6 +204,14 @@ def parse_order_requests(requests: DataFrame, keep_rejected_body: bool = False,
     return take_once(typed_rows) if dedupe else typed_rows
 
 
+def parse_requests(requests: DataFrame, kind: str, keep_rejected_body: bool = False) -> DataFrame:
+    """Parse a request log of ``kind`` 'event' or 'order'."""
+    parsers = {"event": parse_event_requests, "order": parse_order_requests}
+    if kind not in parsers:
+        raise ValueError(f"unknown request kind {kind!r}")
+    return parsers[kind](requests, keep_rejected_body=keep_rejected_body)
+
+
 # Line checks and stock admission ---------------------------------------------------
 
 def catalog_stock(products: DataFrame) -> DataFrame:

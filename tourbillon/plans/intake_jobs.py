@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tourbillon.operators import intake
 from tourbillon.operators.ordering import ordinal_rank
-from tourbillon.session import pin
+from tourbillon.session import pin, spread
 from tourbillon.sources import schemas
 from tourbillon.sources.runs import RunFolder
 
@@ -58,7 +58,7 @@ def process_events(requests: DataFrame | None, event_id_base: Column | int,
     taken once, and stable when a run is replayed.
     """
     if parsed is None:
-        parsed = intake.parse_event_requests(requests, keep_rejected_body=True)
+        parsed = intake.parse_event_requests(spread(requests), keep_rejected_body=True)
     results = intake.ingest_event_rows(parsed)
     events = results.where("accepted").select(
         (F.lit(event_id_base) + F.col("request_id")).cast("bigint").alias("id"),
@@ -95,7 +95,7 @@ def process_orders(requests: DataFrame | None, products: DataFrame, customers: D
     stock, purchase events and the quarantine.
     """
     parsed = pin(parsed if parsed is not None
-                 else intake.parse_order_requests(requests, keep_rejected_body=True))
+                 else intake.parse_order_requests(spread(requests), keep_rejected_body=True))
     checked = intake.validate_order_lines(parsed, products)
     candidates = pin(parsed.where(F.col("reject_reason").isNull())
                      .join(checked.where(F.col("line_reason").isNull()).select("request_id"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tourbillon.operators import (
     approx, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
 from tourbillon.plans import intake_jobs, refresh, training_job, warehouse_job
-from tourbillon.session import pin, prepare, scratch_path
+from tourbillon.session import pin, prepare, scratch_path, spread
 from tourbillon.sources import tables
 from tourbillon.sources.runs import RunFolder
 from tourbillon.streaming import jobs as streams
@@ -278,11 +278,11 @@ def _next_id(df: DataFrame) -> Column:
 
 
 def parse_event_requests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_event_requests(_read(spark, root, "event_requests"))
+    return intake.parse_event_requests(spread(_read(spark, root, "event_requests")))
 
 
 def parse_order_requests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_order_requests(_read(spark, root, "order_requests"))
+    return intake.parse_order_requests(spread(_read(spark, root, "order_requests")))
 
 
 def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -81,3 +81,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input with fewer splits than task slots over all slots.
+
+    Per-row work (such as parsing JSON bodies) then runs in parallel even
+    when the input is a handful of large files; inputs that already have
+    enough splits, and streams, are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)

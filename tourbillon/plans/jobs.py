@@ -58,6 +58,7 @@ def lookup_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_collection(spark: SparkSession, root: str, collection: str = "sport") -> DataFrame:
+    """Products of one collection, compared exactly; 'all' keeps everything."""
     return catalog.filter_collection(_read(spark, root, "products"), collection)
 
 
@@ -148,6 +149,7 @@ def order_years(spark: SparkSession, root: str) -> DataFrame:
 
 def orders_in_years(spark: SparkSession, root: str,
                     years: Sequence[int] | None = (2023, 2024)) -> DataFrame:
+    """Order facts of the selected years (2023 and 2024 unless given)."""
     return reports.orders_in_years(_facts(spark, root), years)
 
 
@@ -179,6 +181,7 @@ def product_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_ranking(spark: SparkSession, root: str, by: str = "units_sold") -> DataFrame:
+    """Sold products ascending by units (or by revenue with by='total_revenue')."""
     return reports.product_ranking(_perf(spark, root), by)
 
 
@@ -334,6 +337,7 @@ def purchase_events_line(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_events(spark: SparkSession, root: str, grain: str = "order") -> DataFrame:
+    """Purchase events of admitted order requests, one per order (or per line)."""
     customers = _read(spark, root, "customers")
     _, admitted, _ = _admission(spark, root)
     resolved = intake.resolve_customers(admitted, customers, _next_id(customers))
@@ -412,10 +416,12 @@ def ltv_scores(spark: SparkSession, root: str) -> DataFrame:
 # what it wrote, read back from storage.
 
 def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Write the ten warehouse tables to a fresh folder; returns their row counts."""
     return warehouse_job.build_warehouse(spark, root, scratch_path(spark, "warehouse"))
 
 
 def train_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, then fit and save the four models; returns model table counts."""
     prepare(spark)
     wh = scratch_path(spark, "warehouse")
     warehouse_job.build_warehouse(spark, root, wh)
@@ -423,6 +429,7 @@ def train_models(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse, models and dashboard in sequence; returns every written table's count."""
     return refresh.nightly_refresh(spark, root, scratch_path(spark, "nightly"))
 
 
@@ -440,6 +447,7 @@ def _event_id_base(spark: SparkSession, root: str) -> Column:
 
 
 def ingest_events(spark: SparkSession, root: str) -> DataFrame:
+    """One batch intake run of the event request log; returns the per-request results."""
     out = scratch_path(spark, "event-intake")
     run = intake_jobs.ingest_events(spark, _read(spark, root, "event_requests"), out,
                                     _event_id_base(spark, root))
@@ -457,6 +465,7 @@ def _order_bases(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
+    """One batch intake run of the order request log; returns the per-request results."""
     out = scratch_path(spark, "order-intake")
     run = intake_jobs.ingest_orders(spark, _read(spark, root, "order_requests"), out,
                                     **_order_bases(spark, root))
@@ -464,6 +473,7 @@ def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_events(spark: SparkSession, root: str) -> DataFrame:
+    """Run the event intake stream over the log until caught up; returns its results."""
     prepare(spark)
     work = scratch_path(spark, "event-stream")
     query = streams.stream_events(spark, root, f"{work}/out", f"{work}/checkpoint",
@@ -473,6 +483,7 @@ def stream_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Run the order intake stream over the log until caught up; returns its results."""
     prepare(spark)
     work = scratch_path(spark, "order-stream")
     query = streams.stream_orders(spark, root, f"{work}/out", f"{work}/checkpoint",
@@ -482,6 +493,7 @@ def stream_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Run the funnel count stream over the event table; returns the current counts."""
     prepare(spark)
     work = scratch_path(spark, "funnel-stream")
     query = streams.stream_funnel(spark, root, f"{work}/out", f"{work}/checkpoint",

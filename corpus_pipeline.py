@@ -19,6 +19,13 @@ from tourbillon.llm.personal_data import mask_personal_data
 from tourbillon.session import scratch_path
 
 
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with n_chars brought up to date after their texts changed."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose lines look good, by a model fitted on the labelled ones."""
     model = fit_line_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -33,17 +40,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    return remove_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _measured(remove_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    return mask_personal_data(docs)
+    return _measured(mask_personal_data(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: documents of all sources at their target weights, once per epoch."""
-    return draw_mix(docs)
+    return _measured(draw_mix(docs))
 
 
 STAGES = [

@@ -84,7 +84,8 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     known = trusted.select(F.col(doc_id).alias("id")).distinct().withColumn("trusted", F.lit(True))
-    ratios = bucket_ratios(texts.join(known, "id", "left"), "text", "trusted", buckets)
+    # the trusted ids can be as many as the rows, so they are not for broadcasting
+    ratios = bucket_ratios(texts.join(known.hint("merge"), "id", "left"), "text", "trusted", buckets)
     blank = _blanked(F.col("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     rows = texts.select(

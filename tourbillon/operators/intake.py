@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourbillon.operators.ordering import prefix_sums, stage_ranges
-from tourbillon.session import broadcast_if_small, pin
+from tourbillon.session import pin
 from tourbillon.sources.schemas import FUNNEL_STAGES
 
 INT64 = (-(2 ** 63), 2 ** 63 - 1)
@@ -21,9 +21,9 @@ INT32 = (-(2 ** 31), 2 ** 31 - 1)
 # Stock assumed for a catalog row whose stock is unknown.
 DEFAULT_STOCK = 10
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
-# Up to this many requests the per-round decision table is broadcast to the lines.
-_BROADCAST_REQUESTS = 2_000_000
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# A decimal number without a fraction, as text; typed readings keep only 18 places.
+_WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?\z"
 
 
 # Typed field readers ---------------------------------------------------------
@@ -78,7 +78,8 @@ def integer_of(p: Column, bounds: tuple[int, int], cast_to: str) -> Column:
               .when((t == "STRING") & p["s"].rlike(_INTEGER_TEXT), p["s"].try_cast("decimal(38,18)")))
     integral = (number.isNotNull() & (number == F.floor(number))
                 & (number >= F.lit(bounds[0])) & (number <= F.lit(bounds[1]))
-                & ((t != "DOUBLE") | (p["dbl"] == F.floor(p["dbl"]))))
+                & ((t != "DOUBLE") | (p["dbl"] == F.floor(p["dbl"])))
+                & (~t.startswith("DECIMAL") | p["s"].rlike(_WHOLE_DECIMAL)))
     return F.when(integral, number.cast(cast_to))
 
 
@@ -239,7 +240,7 @@ def validate_order_lines(parsed: DataFrame, products: DataFrame) -> DataFrame:
     product's starting stock.
     """
     good = parsed.where(F.col("reject_reason").isNull())
-    stock = broadcast_if_small(catalog_stock(products))
+    stock = catalog_stock(products)
     lines = request_lines(good).join(stock, "product_id", "left")
     line_reason = (F.when(F.col("stock").isNull(), F.lit("unknown_product"))
                    .when(F.col("quantity") <= 0, F.lit("bad_quantity")))
@@ -285,7 +286,7 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
     every round makes progress.  Each round's decisions are checkpointed.
     ``candidates`` holds request_id, received_at and items.
     """
-    stock = broadcast_if_small(catalog_stock(products))
+    stock = catalog_stock(products)
     lines = (request_lines(candidates).groupBy("request_id", "received_at", "product_id")
              .agg(F.sum("quantity").cast("bigint").alias("qty"))
              .join(stock, "product_id", "inner"))
@@ -301,8 +302,7 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
         rounds += 1
         if max_rounds is not None and rounds > max_rounds:
             raise RuntimeError(f"stock admission did not settle within {max_rounds} rounds")
-        status = F.broadcast(decided) if total <= _BROADCAST_REQUESTS else decided
-        live = (lines.join(status, "request_id", "left")
+        live = (lines.join(decided, "request_id", "left")
                 .where(F.col("admitted").isNull() | F.col("admitted"))
                 .withColumn("taken", F.when(F.col("admitted"), F.col("qty")).otherwise(F.lit(0)))
                 .withColumn("pending", F.when(F.col("admitted").isNull(), F.col("qty")).otherwise(F.lit(0)))
@@ -386,7 +386,7 @@ def decrement_stock(products: DataFrame, admitted: DataFrame) -> DataFrame:
     start = catalog_stock(products).withColumnRenamed("product_id", "id")
     joined = start.join(taken.withColumnRenamed("product_id", "id"), "id", "left")
     left = F.col("stock") - F.coalesce("taken", F.lit(0))
-    return joined.select("id", F.greatest(left, F.lit(0)).cast("int").alias("stock"))
+    return joined.select("id", left.cast("int").alias("stock"))
 
 
 def purchase_events(admitted: DataFrame, resolved: DataFrame, grain: str = "order") -> DataFrame:

@@ -67,7 +67,7 @@ class Clustering:
 
 
 def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = SEED,
-                 max_iter: int = 300, tol: float = 1e-4) -> Clustering:
+                 max_iter: int = 300, tol: float = 1e-9) -> Clustering:
     """K-means on the z-scored features; the best of ``restarts`` seeded starts.
 
     The starts are independent jobs, submitted concurrently so the cluster

@@ -103,12 +103,11 @@ def top_similar_products(similarity: DataFrame, matrix: DataFrame, k: int = 3) -
 def customer_recommendations(matrix: DataFrame, recs: DataFrame, n: int = 3) -> DataFrame:
     """Top ``n`` products a customer does not own, by summed similarity to owned ones.
 
-    The recommendation table has at most k rows per product, so it is
-    broadcast; the matrix side is never shuffled for the join.
+    The recommendation table has at most k rows per product; where it is
+    small, adaptive execution spares the matrix side the shuffle.
     """
     owned = matrix.select("customer_id", "product_id")
-    edges = F.broadcast(recs.select("product_id", F.col("recommended_product_id").alias("candidate"),
-                                    "similarity_score"))
+    edges = recs.select("product_id", F.col("recommended_product_id").alias("candidate"), "similarity_score")
     reached = owned.join(edges, "product_id").select("customer_id", "candidate", "similarity_score")
     fresh = reached.join(owned.select("customer_id", F.col("product_id").alias("candidate")),
                          ["customer_id", "candidate"], "left_anti")

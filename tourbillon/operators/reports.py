@@ -81,12 +81,13 @@ def top_countries(facts: DataFrame, customers_dim: DataFrame,
                   years: Sequence[int] | None = None, n: int = 10) -> DataFrame:
     """The ``n`` countries with the highest order value, ranked from 1.
 
-    Orders of unknown customers drop out in the inner join; the per-country
-    aggregate is combined map-side before the shuffle.
+    Orders are summed per customer first, so a customer with very many orders
+    is one row in the join; orders of unknown customers drop out there.
     """
-    kept = keep_years(facts, years).select("customer_id", "total_chf")
-    joined = kept.join(customers_dim.select("customer_id", "country"), "customer_id", "inner")
-    per = joined.groupBy("country").agg(F.sum("total_chf").alias("revenue"))
+    spent = (keep_years(facts, years).where(F.col("customer_id").isNotNull())
+             .groupBy("customer_id").agg(F.sum("total_chf").alias("total_chf")))
+    joined = spent.join(customers_dim.select("customer_id", "country"), "customer_id", "inner")
+    per = joined.groupBy("country").agg(F.sum("total_chf").cast("decimal(28,2)").alias("revenue"))
     top = per.orderBy(F.desc("revenue"), F.asc("country")).limit(n)
     ordered = Window.orderBy(F.desc("revenue"), F.asc("country"))
     return top.select("country", "revenue", F.row_number().over(ordered).cast("int").alias("rank"))

@@ -93,8 +93,10 @@ def check_constraints(raw: Mapping[str, DataFrame],
                              count_nulls=False))
     for table, column, target in FOREIGN_KEYS:
         keys = raw[target].select(F.col("id").alias(column)).where(F.col(column).isNotNull())
-        orphans = raw[table].select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        parts.append(_rule_rows(table, "foreign_key", {column: F.count(F.lit(1))}, orphans))
+        # one row per referenced value: a value on many rows is joined once
+        used = raw[table].where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
+        orphans = used.join(keys, column, "left_anti")
+        parts.append(_rule_rows(table, "foreign_key", {column: F.coalesce(F.sum("rows"), F.lit(0))}, orphans))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

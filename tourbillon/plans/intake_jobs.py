@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tourbillon.operators import intake
 from tourbillon.operators.ordering import ordinal_rank
-from tourbillon.session import pin, spread
+from tourbillon.session import pin
 from tourbillon.sources import schemas
 from tourbillon.sources.runs import RunFolder
 
@@ -46,6 +47,12 @@ def id_bases(base_customers: DataFrame, base_orders: DataFrame, base_items: Data
     return {k: int(row[k]) for k in ("customer", "order", "line", "event")}
 
 
+def untaken(folder: RunFolder, parsed: DataFrame, results: str, run: int) -> DataFrame:
+    """Parsed requests that no committed run before ``run`` has a result for."""
+    ids = T.StructType([T.StructField("request_id", T.LongType())])
+    return parsed.join(folder.read(results, ids, before=run), "request_id", "left_anti")
+
+
 # Events ---------------------------------------------------------------------------------
 
 def process_events(requests: DataFrame | None, event_id_base: Column | int,
@@ -58,7 +65,7 @@ def process_events(requests: DataFrame | None, event_id_base: Column | int,
     taken once, and stable when a run is replayed.
     """
     if parsed is None:
-        parsed = intake.parse_event_requests(spread(requests), keep_rejected_body=True)
+        parsed = intake.parse_event_requests(requests, keep_rejected_body=True)
     results = intake.ingest_event_rows(parsed)
     events = results.where("accepted").select(
         (F.lit(event_id_base) + F.col("request_id")).cast("bigint").alias("id"),
@@ -70,10 +77,17 @@ def process_events(requests: DataFrame | None, event_id_base: Column | int,
 
 def ingest_events(spark: SparkSession, requests: DataFrame, out_root: str,
                   event_id_base: Column | int, run: int | None = None) -> int:
-    """Write one intake run of event requests and commit it; returns the run id."""
+    """Write one intake run of event requests and commit it; returns the run id.
+
+    Requests that an earlier run took are left out, and a run that is already
+    committed is left as it is, so repeating a run changes nothing.
+    """
     folder = RunFolder(spark, out_root)
     run = folder.next_run() if run is None else run
-    tables = process_events(requests, event_id_base)
+    if folder.is_committed(run):
+        return run
+    parsed = intake.parse_event_requests(requests, keep_rejected_body=True)
+    tables = process_events(None, event_id_base, parsed=pin(untaken(folder, parsed, "event_results", run)))
     for name, df in tables.items():
         folder.write(df, name, run)
     folder.commit(run)
@@ -95,7 +109,7 @@ def process_orders(requests: DataFrame | None, products: DataFrame, customers: D
     stock, purchase events and the quarantine.
     """
     parsed = pin(parsed if parsed is not None
-                 else intake.parse_order_requests(spread(requests), keep_rejected_body=True))
+                 else intake.parse_order_requests(requests, keep_rejected_body=True))
     checked = intake.validate_order_lines(parsed, products)
     candidates = pin(parsed.where(F.col("reject_reason").isNull())
                      .join(checked.where(F.col("line_reason").isNull()).select("request_id"),
@@ -179,10 +193,16 @@ def ingest_orders(spark: SparkSession, requests: DataFrame, out_root: str,
     Orders, customers and events take ids offset from the stored tables'
     first free id by the request id: unique, and the same when a run is
     replayed.  Order lines continue from the next free line id recorded by
-    the latest committed run before this one.
+    the latest committed run before this one.  Requests that an earlier run
+    took are left out of a batch run, and a committed run is left as it is.
     """
     folder = RunFolder(spark, out_root)
     run = folder.next_run() if run is None else run
+    if folder.is_committed(run):
+        return run
+    if parsed is None:
+        parsed = intake.parse_order_requests(requests, keep_rejected_body=True)
+        parsed = untaken(folder, parsed, "order_results", run)
     bases = bases or id_bases(base_customers, base_orders, base_items, base_events)
     products, customers = order_state(spark, out_root, base_products, base_customers, before=run)
     carried = folder.latest(LINE_IDS, before=run)

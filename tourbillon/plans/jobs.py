@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from tourbillon.operators import (
     approx, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
 from tourbillon.plans import intake_jobs, refresh, training_job, warehouse_job
-from tourbillon.session import pin, prepare, scratch_path, spread
+from tourbillon.session import pin, prepare, scratch_path
 from tourbillon.sources import tables
 from tourbillon.sources.runs import RunFolder
 from tourbillon.streaming import jobs as streams
 
 # Creation time filled into order headers that lack one.
-DEFAULT_NOW = dt.datetime(2025, 1, 1)
+DEFAULT_NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -190,7 +190,7 @@ def product_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_kpis(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_kpis(mart_rfm(spark, root))
+    return reports.customer_kpis(rfm_base(spark, root))
 
 
 def rfm_points(spark: SparkSession, root: str) -> DataFrame:
@@ -281,11 +281,11 @@ def _next_id(df: DataFrame) -> Column:
 
 
 def parse_event_requests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_event_requests(spread(_read(spark, root, "event_requests")))
+    return intake.parse_event_requests(_read(spark, root, "event_requests"))
 
 
 def parse_order_requests(spark: SparkSession, root: str) -> DataFrame:
-    return intake.parse_order_requests(spread(_read(spark, root, "order_requests")))
+    return intake.parse_order_requests(_read(spark, root, "order_requests"))
 
 
 def validate_order_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +347,7 @@ def purchase_events(spark: SparkSession, root: str, grain: str = "order") -> Dat
 # Models --------------------------------------------------------------------------
 
 def standardize_rfm(spark: SparkSession, root: str) -> DataFrame:
-    rfm = pin(mart_rfm(spark, root))
+    rfm = pin(rfm_base(spark, root))
     return models.standardize(rfm, models.scaler_stats(rfm))
 
 
@@ -411,6 +411,13 @@ def ltv_scores(spark: SparkSession, root: str) -> DataFrame:
     return models.score_ltv(model, features).select("customer_id", "ltv", "predicted_ltv")
 
 
+def churn_scores_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and mean churn probability of the churn model per RFM segment."""
+    scores = churn_scores(spark, root).select("customer_id", "churn_probability")
+    return mart_rfm(spark, root).join(scores, "customer_id").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("churn_probability").alias("avg_churn_probability"))
+
+
 # Jobs that write tables ------------------------------------------------------------
 # Each writes to a fresh folder under the session's shared folder and returns
 # what it wrote, read back from storage.

@@ -52,16 +52,16 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFr
     """
     prepare(spark)
     raw = tables.read_raw(spark, raw_root)
-    tables.write_tables(dimensions_and_facts(raw), out_root)
-    written = {name: spark.read.parquet(tables.table_path(out_root, name))
-               for name in ("fact_orders", "fact_order_items", "fact_events")}
-    tables.write_tables(marts(written), out_root)
-    return written_counts(spark, out_root, WAREHOUSE_TABLES)
-
-
-def written_counts(spark: SparkSession, root: str, names) -> DataFrame:
-    """Row count of each written table, read back from storage."""
-    return tables.table_row_counts({n: spark.read.parquet(tables.table_path(root, n)) for n in names})
+    built = dimensions_and_facts(raw)
+    tables.write_tables(built, out_root)
+    # a fact table without rows has no files to take a schema from
+    written = {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name))
+               for name, df in built.items()}
+    summaries = marts(written)
+    tables.write_tables(summaries, out_root)
+    written |= {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name))
+                for name, df in summaries.items()}
+    return tables.table_row_counts({name: written[name] for name in WAREHOUSE_TABLES})
 
 
 # Reference SQL (DuckDB): the row count of each table the build writes.

@@ -17,8 +17,9 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; all date parts are UTC parts."""
+    """Pin what results depend on: UTC for date parts, and the last of repeated JSON keys."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
@@ -68,31 +69,3 @@ def pin(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Meant for dimension-like inputs such as the product catalog; above the
-    bound the join falls back to the optimizer's own choice.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input with fewer splits than task slots over all slots.
-
-    Per-row work (such as parsing JSON bodies) then runs in parallel even
-    when the input is a handful of large files; inputs that already have
-    enough splits, and streams, are returned as they are.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

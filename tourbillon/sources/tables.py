@@ -44,7 +44,7 @@ def read_raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, root, name) for name in schemas.RAW_TABLES}
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
+def is_missing_path(err: AnalysisException) -> bool:
     cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass", None)
     code = cond() if cond else None
     return code == "PATH_NOT_FOUND" or "Path does not exist" in str(err)
@@ -67,7 +67,7 @@ def read_warehouse(spark: SparkSession, root: str, names: Iterable[str],
                 df = df.select(*[F.col(f.name).cast(f.dataType) for f in empty_schemas[name]])
             out[name] = df
         except AnalysisException as err:
-            if not _is_missing_path(err) or not empty_schemas or name not in empty_schemas:
+            if not is_missing_path(err) or not empty_schemas or name not in empty_schemas:
                 raise
             out[name] = spark.createDataFrame([], empty_schemas[name])
     return out
@@ -82,6 +82,21 @@ def write_tables(tables: Mapping[str, DataFrame], root: str) -> None:
         writer.parquet(table_path(root, name))
 
 
+def seed_table(spark: SparkSession, catalog: DataFrame, path: str) -> DataFrame:
+    """Write ``catalog`` to ``path`` if no row is stored there; return the stored table.
+
+    A missing table counts as empty; a table with rows is left as it is.
+    """
+    try:
+        if not spark.read.schema(catalog.schema).parquet(path).isEmpty():
+            return spark.read.schema(catalog.schema).parquet(path)
+    except AnalysisException as err:
+        if not is_missing_path(err):
+            raise
+    catalog.write.mode("overwrite").parquet(path)
+    return spark.read.schema(catalog.schema).parquet(path)
+
+
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, repeated and null-keyed rows included."""
     parts = [

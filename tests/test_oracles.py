@@ -6,8 +6,8 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tourbillon.operators import (
-    carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
-from tourbillon.plans import jobs, warehouse_job
+    behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
+from tourbillon.plans import jobs, merge_job, warehouse_job
 from tourbillon.sources import tables
 
 CASES = {
@@ -74,6 +74,8 @@ CASES = {
     "create_order_items": (jobs.create_order_items, intake.CREATE_ORDER_ITEMS_SQL),
     "purchase_events": (jobs.purchase_events, intake.PURCHASE_EVENTS_SQL),
     "purchase_events_line": (jobs.purchase_events_line, intake.PURCHASE_EVENTS_LINE_SQL),
+    "cohort_retention": (jobs.cohort_retention, behaviour.COHORT_RETENTION_SQL),
+    "merge_customers": (jobs.merge_customers, merge_job.MERGE_CUSTOMERS_SQL),
     "ingest_orders": (jobs.ingest_orders, intake.INGEST_ORDERS_SQL),
 }
 

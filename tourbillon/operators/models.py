@@ -151,10 +151,10 @@ def _as_double(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def fit_churn(train: DataFrame, features: Sequence[str] = CHURN_FEATURES, seed: int = SEED,
-              num_trees: int = 100) -> PipelineModel:
-    """100-tree random forest, unlimited depth (MLlib's 30), 2 features per split."""
+              num_trees: int = 100, max_depth: int = 30) -> PipelineModel:
+    """100-tree random forest, unlimited depth (MLlib's 30) unless given, 2 features per split."""
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol="churned", numTrees=num_trees, maxDepth=30,
+        featuresCol="features", labelCol="churned", numTrees=num_trees, maxDepth=max_depth,
         featureSubsetStrategy="2", seed=seed, maxBins=64, minInstancesPerNode=1)
     data = _as_double(train, features).withColumn("churned", F.col("churned").cast("double"))
     return Pipeline(stages=[_assembler(features), forest]).fit(data)

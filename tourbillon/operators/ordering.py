@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tourbillon.session import pin
 
-_PART = "_range_part"
+RANGE_PART = "_range_part"
 
 
 def _num_partitions(df: DataFrame, requested: int | None) -> int:
@@ -46,7 +46,7 @@ def stage_ranges(
     """
     keys = [*partition_by, *order_by]
     n = _num_partitions(df, num_partitions)
-    return pin(df.repartitionByRange(n, *keys).withColumn(_PART, F.spark_partition_id()))
+    return pin(df.repartitionByRange(n, *keys).withColumn(RANGE_PART, F.spark_partition_id()))
 
 
 def prefix_sums(
@@ -61,22 +61,22 @@ def prefix_sums(
     Adds ``<value><suffix>``, the sum over strictly earlier rows of the same
     ``partition_by`` group; keeps the staging column for reuse.
     """
-    earlier = (Window.partitionBy(_PART, *partition_by).orderBy(*order_by)
+    earlier = (Window.partitionBy(RANGE_PART, *partition_by).orderBy(*order_by)
                .rowsBetween(Window.unboundedPreceding, -1))
     local = staged.select(
         "*",
         *[F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_local_{v}") for v in values],
     )
-    totals = staged.groupBy(_PART, *partition_by).agg(
+    totals = staged.groupBy(RANGE_PART, *partition_by).agg(
         *[F.coalesce(F.sum(v), F.lit(0)).alias(f"_total_{v}") for v in values])
-    before_part = (Window.partitionBy(*partition_by).orderBy(_PART)
+    before_part = (Window.partitionBy(*partition_by).orderBy(RANGE_PART)
                    .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
-        _PART, *partition_by,
+        RANGE_PART, *partition_by,
         *[F.coalesce(F.sum(f"_total_{v}").over(before_part), F.lit(0)).alias(f"_offset_{v}")
           for v in values],
     )
-    joined = local.join(offsets, on=[_PART, *partition_by], how="inner")
+    joined = local.join(offsets, on=[RANGE_PART, *partition_by], how="inner")
     return joined.select(
         *staged.columns,
         *[(F.col(f"_offset_{v}") + F.col(f"_local_{v}")).alias(f"{v}{suffix}") for v in values],
@@ -98,7 +98,7 @@ def running_totals(
     """
     staged = stage_ranges(df, order_by, partition_by, num_partitions)
     summed = prefix_sums(staged, order_by, values, partition_by, suffix)
-    return summed.drop(_PART)
+    return summed.drop(RANGE_PART)
 
 
 def ordinal_rank(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourbillon.functions.columns import funnel_stage, keep_years, title_stage, whole_number_text
@@ -251,6 +251,25 @@ def segment_intelligence(risk_value: DataFrame) -> DataFrame:
     )
 
 
+def model_figures(segments: DataFrame, churn: DataFrame, ltv: DataFrame) -> DataFrame:
+    """Unrounded figures behind the segment, churn and value elements, one row per figure."""
+    def figures(df: DataFrame, element: str, item: Column, *measures: str) -> DataFrame:
+        wide = df.select(F.lit(element).alias("element"), item.cast("string").alias("item"),
+                         *[F.col(m).cast("double").alias(m) for m in measures])
+        return wide.unpivot(["element", "item"], list(measures), "measure", "value")
+
+    per_segment = customer_risk_value(segments, churn, ltv).groupBy("segment_label").agg(
+        F.count(F.lit(1)).alias("customers"), F.avg("churn_probability").alias("avg_churn_risk"),
+        F.avg("predicted_ltv").alias("avg_predicted_ltv"), F.avg(F.col("monetary").cast("double")).alias("avg_spend"))
+    means = ltv.agg(F.avg(F.col("ltv").cast("double")).alias("ltv"), F.avg("predicted_ltv").alias("predicted_ltv"))
+    risk = high_risk_customers(churn).select(F.col("high_risk").alias("customers"))
+    return (figures(per_segment, "segment", F.col("segment_label"),
+                    "customers", "avg_churn_risk", "avg_predicted_ltv", "avg_spend")
+            .unionByName(figures(churn_histogram(churn), "churn_bin", F.col("bin"), "customers"))
+            .unionByName(figures(risk, "high_risk", F.lit("all"), "customers"))
+            .unionByName(figures(means, "value", F.lit("all"), "ltv", "predicted_ltv")))
+
+
 def segment_summary(segments: DataFrame) -> DataFrame:
     """Per label: customers and mean recency, orders and spend, to 1 decimal."""
     return segments.groupBy("segment_label").agg(

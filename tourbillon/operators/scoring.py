@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tourbillon.functions.columns import whole_days
-from tourbillon.operators.ordering import ordinal_rank
+from tourbillon.operators.ordering import ordinal_rank, running_totals
 from tourbillon.session import pin
 
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -146,6 +146,40 @@ def mart_rfm(orders: DataFrame) -> DataFrame:
     )
 
 
+def yearly_segments(orders: DataFrame) -> DataFrame:
+    """The RFM segment of every customer at the end of each UTC year since their first order.
+
+    Each year end is scored as ``mart_rfm`` would score the orders up to then.
+    All years are scored together; what holds for a whole year (its latest
+    order, its edges, its number of customers) is looked up in a map with one
+    entry per year.
+    """
+    timed = orders.where(F.col("created_at").isNotNull())
+    year = F.year("created_at")
+    yearly = timed.groupBy("customer_id", year.alias("ordered")).agg(
+        F.max("created_at").alias("last_order_at"), F.count(F.lit(1)).alias("frequency"),
+        F.sum("total_chf").alias("monetary"))
+    ends = yearly.select("*", F.explode(F.sequence("ordered", timed.agg(F.max(year)).scalar())).alias("year"))
+    base = pin(ends.groupBy("year", "customer_id").agg(
+        F.max("last_order_at").alias("last_order_at"), F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"), F.lit(1).cast("long").alias("rank")))
+
+    def of_year(df: DataFrame, value: Column) -> Column:
+        found = df.groupBy("year").agg(value.alias("value"))
+        entries = F.map_from_entries(F.collect_list(F.struct("year", "value")))
+        return F.try_element_at(found.agg(entries).scalar(), F.col("year"))
+
+    recency = whole_days(F.col("last_order_at"), of_year(base, F.max("last_order_at")))
+    recent = pin(base.withColumn("recency", recency))
+    edges = of_year(recent, F.percentile(F.col("recency").cast("double"), QUINTILES))
+    n = of_year(recent, F.count(F.lit(1)))
+    ranked = running_totals(recent, ["frequency", "customer_id"], ["rank"], ["year"], suffix="_f")
+    ranked = running_totals(ranked, ["monetary", "customer_id"], ["rank"], ["year"], suffix="_m")
+    r_score = len(QUINTILES) + 1 - _edges_below(F.col("recency"), edges, len(QUINTILES))
+    total = r_score + quintile_of_rank(F.col("rank_f") + 1, n) + quintile_of_rank(F.col("rank_m") + 1, n)
+    return ranked.select("year", "customer_id", segment_of_score(total).alias("segment"))
+
+
 # Reference SQL (DuckDB) over the raw shop_orders table.
 
 RFM_BASE_SQL = """

@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourbillon.operators import (
-    approx, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
-from tourbillon.plans import intake_jobs, refresh, training_job, warehouse_job
+    approx, behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
+from tourbillon.plans import (
+    forecast_job, intake_jobs, merge_job, refresh, shop_job, training_job, warehouse_job)
 from tourbillon.session import pin, prepare, scratch_path
 from tourbillon.sources import tables
 from tourbillon.sources.runs import RunFolder
@@ -227,6 +228,18 @@ def segment_churn_matrix(spark: SparkSession, root: str) -> DataFrame:
         models.churn_labels(rfm).join(rfm.select("customer_id", "segment"), "customer_id"))
 
 
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.cohort_retention(_read(spark, root, "shop_orders"))
+
+
+def segment_migration(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.segment_migration(_read(spark, root, "shop_orders"))
+
+
+def session_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.session_journeys(_read(spark, root, "web_events"))
+
+
 # Approximate variants --------------------------------------------------------
 
 def approx_recency_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -427,12 +440,19 @@ def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return warehouse_job.build_warehouse(spark, root, scratch_path(spark, "warehouse"))
 
 
+def _trained(spark: SparkSession, root: str) -> tuple[str, str]:
+    """Folders of a freshly built warehouse and of the models trained on it."""
+    wh, ml = scratch_path(spark, "warehouse"), scratch_path(spark, "models")
+    warehouse_job.build_warehouse(spark, root, wh)
+    training_job.train_models(spark, wh, ml)
+    return wh, ml
+
+
 def train_models(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, then fit and save the four models; returns model table counts."""
-    prepare(spark)
-    wh = scratch_path(spark, "warehouse")
-    warehouse_job.build_warehouse(spark, root, wh)
-    return training_job.train_models(spark, wh, scratch_path(spark, "models"))
+    _, ml = _trained(spark, root)
+    return tables.table_row_counts(
+        {name: spark.read.parquet(tables.table_path(ml, name)) for name in training_job.MODEL_TABLES})
 
 
 def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -441,12 +461,33 @@ def nightly_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, root: str, years: Sequence[int] | None = None) -> DataFrame:
-    """Dashboard over a freshly built warehouse; model tables not yet trained read as empty."""
-    prepare(spark)
-    wh = scratch_path(spark, "warehouse")
-    warehouse_job.build_warehouse(spark, root, wh)
-    return refresh.dashboard_refresh(spark, wh, scratch_path(spark, "models"),
-                                     scratch_path(spark, "dashboard"), years)
+    """Dashboard over a freshly built warehouse and the models trained on it."""
+    wh, ml = _trained(spark, root)
+    return refresh.dashboard_refresh(spark, wh, ml, scratch_path(spark, "dashboard"), years)
+
+
+def model_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """Train the models and return the figures of the segment, churn and value elements."""
+    _, ml = _trained(spark, root)
+    written = (spark.read.parquet(tables.table_path(ml, name)) for name in ("ml_segments", "ml_churn", "ml_ltv"))
+    return reports.model_figures(*written)
+
+
+def customer_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next year's churn and spend per customer, now and as seen a year ago."""
+    return forecast_job.forecast_customers(spark, _read(spark, root, "shop_orders"), scratch_path(spark, "forecast"))
+
+
+def merge_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite orders and events under one id per person; returns one row per person."""
+    return merge_job.merge_customers(spark, tables.read_raw(spark, root), scratch_path(spark, "merged"))
+
+
+def intake_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Take in both request logs and rebuild the warehouse; returns monthly totals."""
+    return shop_job.intake_to_warehouse(
+        spark, tables.read_raw(spark, root), _read(spark, root, "event_requests"),
+        _read(spark, root, "order_requests"), scratch_path(spark, "shop"))
 
 
 def _event_id_base(spark: SparkSession, root: str) -> Column:

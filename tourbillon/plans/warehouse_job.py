@@ -44,14 +44,12 @@ def marts(facts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
-    """Replace the ten derived tables under ``out_root``; returns their row counts.
+def write_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """Replace the ten derived tables under ``out_root``; returns them as written.
 
     Facts are partitioned by year.  A rerun overwrites every table, so
     nothing is appended twice.
     """
-    prepare(spark)
-    raw = tables.read_raw(spark, raw_root)
     built = dimensions_and_facts(raw)
     tables.write_tables(built, out_root)
     # a fact table without rows has no files to take a schema from
@@ -61,6 +59,13 @@ def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFr
     tables.write_tables(summaries, out_root)
     written |= {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name))
                 for name, df in summaries.items()}
+    return written
+
+
+def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:
+    """Build the warehouse from the raw tables under ``raw_root``; returns its row counts."""
+    prepare(spark)
+    written = write_warehouse(spark, tables.read_raw(spark, raw_root), out_root)
     return tables.table_row_counts({name: written[name] for name in WAREHOUSE_TABLES})
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.frames import documents
+from tourbillon.llm import jobs
 from tourbillon.llm.personal_data import (
     PLAIN_KINDS, find_personal_data, find_spans, is_iban, mask_personal_data, passes_luhn)
 
@@ -69,3 +71,19 @@ def test_tables(spark):
     masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
     assert masked == {0: None, 1: "", 2: "write to <EMAIL> or <PHONE>", 3: "clean text"}
     assert find_personal_data(docs.limit(0)).collect() == mask_personal_data(docs.limit(0)).collect() == []
+
+
+def test_job_counts_and_digests_match_plain_patterns(spark, small_root):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_root}/documents.parquet").collect()}
+    found = jobs.personal_data(spark, small_root).collect()
+    assert len(found) == len(texts)
+    for row in found:
+        spans = sorted((m.start(), PLAIN_KINDS.index(kind), kind, m.end()) for kind, pattern in PATTERNS.items()
+                       for m in re.finditer(pattern, texts[row.doc_id] or "") if valid(kind, m[0]))
+        kinds = [kind for _, _, kind, _ in spans]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [
+            kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
+        listed = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert set(filter(None, listed.split(","))) <= set(row.spans.split(","))
+    assert any(row.n_email for row in found) and any(row.n_card for row in found)

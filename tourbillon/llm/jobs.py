@@ -51,8 +51,8 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     found = find_personal_data(_table(spark, root, "documents"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     plain = F.filter("spans", lambda s: s["kind"].isin(*PLAIN_KINDS))
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in PLAIN_KINDS]
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in PLAIN_KINDS]
     return found.select(F.col("id").alias("doc_id"), *counts, _digest(listed(plain)).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 

@@ -9,7 +9,9 @@ column instead of an error.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tourbillon.operators.ordering import prefix_sums, stage_ranges
@@ -283,42 +285,40 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
       requests were admitted too.
 
     Both tests are safe, and the earliest open request is always decided, so
-    every round makes progress.  Each round's decisions are checkpointed.
-    ``candidates`` holds request_id, received_at and items.
+    every round makes progress.  Decided lines leave the rounds: what was
+    admitted is taken from the stock that the open lines see.  That also holds
+    for open requests that arrived before an admitted one, since it was
+    admitted only because all earlier ones fit beside it.  Each round is
+    checkpointed.  ``candidates`` holds request_id, received_at and items.
     """
-    stock = catalog_stock(products)
     lines = (request_lines(candidates).groupBy("request_id", "received_at", "product_id")
              .agg(F.sum("quantity").cast("bigint").alias("qty"))
-             .join(stock, "product_id", "inner"))
+             .join(catalog_stock(products), "product_id", "inner")
+             .withColumn("stock", F.col("stock").cast("bigint")))
     arrival = ["received_at", "request_id"]
     # the arrival order never changes, so lines are range-partitioned once
     lines = stage_ranges(lines, arrival, partition_by=["product_id"])
-    requests = pin(candidates.select("request_id"))
-    decided = pin(requests.join(lines.select("request_id"), "request_id", "left_anti")
-                  .select("request_id", F.lit(True).alias("admitted")))
-    total = requests.count()
-    rounds = 0
-    while decided.count() < total:
-        rounds += 1
-        if max_rounds is not None and rounds > max_rounds:
+    request = Window.partitionBy("request_id")
+    cannot = F.bool_or(F.col("qty") > F.col("stock")).over(request)
+    sure = F.bool_and(F.col("qty_before") + F.col("qty") <= F.col("stock")).over(request)
+    settled = []
+    while not lines.isEmpty():
+        if len(settled) == max_rounds:
             raise RuntimeError(f"stock admission did not settle within {max_rounds} rounds")
-        live = (lines.join(decided, "request_id", "left")
-                .where(F.col("admitted").isNull() | F.col("admitted"))
-                .withColumn("taken", F.when(F.col("admitted"), F.col("qty")).otherwise(F.lit(0)))
-                .withColumn("pending", F.when(F.col("admitted").isNull(), F.col("qty")).otherwise(F.lit(0)))
-                .drop("admitted"))
-        sums = prefix_sums(live, arrival, ["taken", "pending"], partition_by=["product_id"])
-        assessed = sums.where(F.col("pending") > 0).select(
-            "request_id",
-            (F.col("taken_before") + F.col("qty") > F.col("stock")).alias("cannot"),
-            (F.col("taken_before") + F.col("pending_before") + F.col("qty") <= F.col("stock")).alias("sure"))
-        decisions = (assessed.groupBy("request_id")
-                    .agg(F.bool_or("cannot").alias("cannot"), F.bool_and("sure").alias("sure"))
-                    .where(F.col("cannot") | F.col("sure"))
-                    .select("request_id", (~F.col("cannot")).alias("admitted")))
-        decided = pin(decided.unionByName(decisions))
+        sums = prefix_sums(lines, arrival, ["qty"], partition_by=["product_id"])
+        judged = pin(sums.select(*lines.columns, F.when(cannot, False).when(sure, True).alias("admitted")))
+        settled.append(judged.where(F.col("admitted").isNotNull()).select("request_id", "admitted"))
+        taken = judged.where("admitted").groupBy("product_id").agg(F.sum("qty").alias("taken"))
+        lines = (judged.where(F.col("admitted").isNull()).join(taken, "product_id", "left")
+                 .withColumn("stock", F.col("stock") - F.coalesce("taken", F.lit(0)))
+                 .select(*lines.columns))
+    requests = candidates.select("request_id")
+    if not settled:
+        return requests.withColumn("admitted", F.lit(True))
+    decided = reduce(DataFrame.unionByName, settled).distinct()
+    # a request without lines takes nothing, so it always fits
     return requests.join(decided, "request_id", "left").select(
-        "request_id", F.coalesce("admitted", F.lit(False)).alias("admitted"))
+        "request_id", F.coalesce("admitted", F.lit(True)).alias("admitted"))
 
 
 # Creating customers, orders, lines, stock and events ---------------------------------

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourbillon.session import pin
+
 LINE_ACTIONS = ("add", "inc", "dec")
 # Entries folded together per group and level.
 FANOUT = 1024
@@ -69,18 +71,18 @@ def _fold_level(steps: DataFrame) -> DataFrame:
 
 def cart_lines(actions: DataFrame) -> DataFrame:
     """Lines left in each session's cart, with quantity and the creating price."""
-    dedup = actions.dropDuplicates(["session_id", "seq"])
-    final_checkout = (dedup.where(F.col("action") == "checkout").groupBy("session_id")
+    # a largest seq is the same with or without repeated rows
+    final_checkout = (actions.where(F.col("action") == "checkout").groupBy("session_id")
                       .agg(F.max("seq").alias("final_checkout")))
-    line_rows = dedup.where(F.col("product_id").isNotNull()
-                            & F.col("action").isin(*LINE_ACTIONS, "remove"))
-    last_remove = (line_rows.where(F.col("action") == "remove").groupBy("session_id", "product_id")
-                   .agg(F.max("seq").alias("last_remove")))
-    live = (line_rows.where(F.col("action") != "remove")
+    last_remove = (actions.where((F.col("action") == "remove") & F.col("product_id").isNotNull())
+                   .groupBy("session_id", "product_id").agg(F.max("seq").alias("last_remove")))
+    live = (actions.where(F.col("product_id").isNotNull() & F.col("action").isin(*LINE_ACTIONS))
             .join(final_checkout, "session_id", "left")
             .join(last_remove, ["session_id", "product_id"], "left")
             .where((F.col("final_checkout").isNull() | (F.col("seq") > F.col("final_checkout")))
                    & (F.col("last_remove").isNull() | (F.col("seq") > F.col("last_remove")))))
+    live = pin(live.select("session_id", "product_id", "seq", "action", "unit_price")
+               .dropDuplicates(["session_id", "seq"]))
     bounds = live.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
     steps = live.select("session_id", "product_id",
                         (F.col("seq") - F.lit(bounds["lo"] or 0)).alias("seq"),

@@ -273,17 +273,21 @@ def recommendation_map(spark: SparkSession, root: str) -> DataFrame:
     return reports.recommendation_map(top_similar_products(spark, root), dim_products(spark, root))
 
 
+def _matrix_and_similar(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The purchase matrix and the similar products of each product, computed once for all uses."""
+    matrix = pin(purchase_matrix(spark, root))
+    return matrix, pin(recommend.top_similar_products(pin(recommend.product_similarity(matrix)), matrix))
+
+
 def customer_recommendations(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
-    matrix = purchase_matrix(spark, root)
-    recs = recommend.top_similar_products(recommend.product_similarity(matrix), matrix)
+    matrix, recs = _matrix_and_similar(spark, root)
     return recommend.customer_recommendations(matrix, recs, n)
 
 
 def cross_sell_summary(spark: SparkSession, root: str) -> DataFrame:
-    matrix = purchase_matrix(spark, root)
-    recs = recommend.top_similar_products(recommend.product_similarity(matrix), matrix)
+    matrix, recs = _matrix_and_similar(spark, root)
     return recommend.cross_sell_summary(
-        mart_rfm(spark, root), recommend.customer_recommendations(matrix, recs), recs)
+        rfm_base(spark, root), recommend.customer_recommendations(matrix, recs), recs)
 
 
 # Intake ------------------------------------------------------------------------

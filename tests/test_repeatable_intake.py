@@ -61,3 +61,20 @@ def test_warehouse_without_events_and_seeding(spark, small_root, scratch):
     path, catalog = f"{scratch}/products", raw["products"]
     assert tables.seed_table(spark, catalog.limit(3), path).count() == 3
     assert tables.seed_table(spark, catalog, path).count() == 3
+
+
+def test_customer_state_reads_one_snapshot_and_the_runs_since(spark, small_root, scratch, monkeypatch):
+    monkeypatch.setattr(intake_jobs, "RUNS_PER_SNAPSHOT", 2)
+    raw = tables.read_raw(prepare(spark), small_root)
+    requests = tables.read_table(spark, small_root, "order_requests").dropDuplicates(["request_id"])
+    for part in range(3):
+        intake_jobs.ingest_orders(spark, requests.where(F.col("request_id") % 3 == part), scratch, raw["products"],
+                                  raw["customers"], raw["shop_orders"], raw["order_items"], raw["web_events"])
+    folder = RunFolder(spark, scratch)
+    created, every = intake_jobs.created_customers(folder), folder.read("customers", schemas.CUSTOMERS)
+    assert created.count() == every.count() > 0 and created.exceptAll(every).isEmpty()
+    customers = [file for file in created.inputFiles() if "customers/run=" in file]
+    assert {file.split("/")[-2] for file in customers} == {"run=1", "run=2"}
+    assert folder.last_run() == 2 and folder.last_run(before=9) == 2 and folder.last_run(before=0) is None
+    monkeypatch.setattr(intake_jobs, "KNOWN_CUSTOMERS", "never_written")  # as in folders without snapshots
+    assert intake_jobs.created_customers(folder).count() == every.count()

@@ -171,14 +171,33 @@ def process_orders(requests: DataFrame | None, products: DataFrame, customers: D
     }
 
 
+KNOWN_CUSTOMERS = "known_customers"
+#: Every so many runs, all customers created so far are written together.
+RUNS_PER_SNAPSHOT = 32
+
+
+def created_customers(folder: RunFolder, before: int | None = None) -> DataFrame:
+    """Customers that committed runs (before ``before``) created.
+
+    Reads the last snapshot and the runs since, so a long-running stream opens
+    at most ``RUNS_PER_SNAPSHOT`` folders however many runs came before.
+    """
+    if before is None:
+        before = folder.next_run()
+    snapshot = before - before % RUNS_PER_SNAPSHOT - 1
+    if snapshot < 0 or not folder.wrote(KNOWN_CUSTOMERS, snapshot):
+        return folder.read("customers", NEW_CUSTOMER, before=before)
+    known = folder.read(KNOWN_CUSTOMERS, NEW_CUSTOMER, only=snapshot)
+    return known.unionByName(folder.read("customers", NEW_CUSTOMER, after=snapshot, before=before))
+
+
 def order_state(spark: SparkSession, out_root: str, base_products: DataFrame,
                 base_customers: DataFrame, before: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(products with remaining stock, all known customers) before run ``before``."""
     folder = RunFolder(spark, out_root)
     latest = folder.latest("products", PRODUCT_STOCK, before=before)
     products = latest if latest is not None else base_products
-    created = folder.read("customers", NEW_CUSTOMER, before=before)
-    return products, base_customers.unionByName(created)
+    return products, base_customers.unionByName(created_customers(folder, before))
 
 
 LINE_IDS = "next_line_id"
@@ -217,5 +236,8 @@ def ingest_orders(spark: SparkSession, requests: DataFrame, out_root: str,
     folder.write(spark.read.parquet(written).agg(F.max("id").alias("m"))
                  .select(F.coalesce(F.col("m") + 1, line_base).cast("bigint").alias("next_id")),
                  LINE_IDS, run)
+    if (run + 1) % RUNS_PER_SNAPSHOT == 0:
+        created = spark.read.parquet(folder.path("customers", run)).select(*NEW_CUSTOMER.names)
+        folder.write(created_customers(folder, run).unionByName(created), KNOWN_CUSTOMERS, run)
     folder.commit(run)
     return run

@@ -53,15 +53,12 @@ def packets(block: int, hashes: np.ndarray, facts: np.ndarray, buckets: int) ->
 
     ``facts`` has one row of numbers for each hash.
     """
-    width = (1 << 64) // buckets + 1
-    edges = np.array([width * k for k in range(1, buckets)], dtype=np.uint64)
-    cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
-    rows = []
-    for bucket, (low, high) in enumerate(zip(cuts, cuts[1:])):
-        if high > low:
-            rows.append((bucket, block, high - low,
-                         pack(np.diff(hashes[low:high], prepend=np.uint64(0))),
-                         pack(facts[low:high].T.ravel())))
+    bucket = hashes // np.uint64((1 << 64) // buckets + 1) if buckets > 1 else np.zeros(len(hashes), np.uint64)
+    lows = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]))  # only buckets with a hash cost time
+    rows = [(int(bucket[low]), block, high - low,
+             pack(np.diff(hashes[low:high], prepend=np.uint64(0))),
+             pack(facts[low:high].T.ravel()))
+            for low, high in zip(lows.tolist(), [*lows[1:].tolist(), len(hashes)])]
     names = ("bucket", "block", "n", "hashes", "facts")
     types = (pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary())
     columns = zip(*rows) if rows else ([] for _ in names)

@@ -57,3 +57,18 @@ def test_removal_cuts_spans_and_drops_covered_rows(spark):
     assert remove_overlaps(docs, table).schema == docs.schema
     assert remove_overlaps(docs.limit(0), table).collect() == []
     assert remove_overlaps(docs, table.limit(0)).count() == len(texts)
+
+
+def test_removal_judges_all_items_together(spark, monkeypatch):
+    monkeypatch.setattr(decontaminate, "_ITEM_BYTES", 40)  # about one item a group
+    items = [(i, " ".join(f"{letter}{k}" for k in range(12))) for i, letter in enumerate("pqrstu")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert len(list(decontaminate._item_groups(table, "item_id", "text"))) > 2
+    clean = " ".join(f"c{k}" for k in range(48))
+    texts = [f"{clean} {' '.join(text for _, text in items)}"]  # 60% of its words match, 10% each item
+    for _, outer in items:  # cutting one item joins the halves of another
+        for _, inner in items:
+            texts.append(f"{clean} {outer[:15]}{inner} {outer[15:]} {clean}")
+    got = {r["doc_id"]: r["text"] for r in remove_overlaps(documents(spark, texts), table).collect()}
+    assert set(got) == set(range(1, len(texts)))
+    assert not any(expected(text, items, 10)[1] for text in got.values())

@@ -127,8 +127,8 @@ class Benchmark:
 
 
 @lru_cache(maxsize=2)  # one build per Python worker
-def _benchmark(texts: tuple[str, ...], window: int) -> Benchmark:
-    return Benchmark(texts, window)
+def _benchmarks(groups: tuple[tuple[str, ...], ...], window: int) -> list[Benchmark]:
+    return [Benchmark(texts, window) for texts in groups]
 
 
 def _item_groups(items: DataFrame, item_id: str, text: str) -> Iterator[tuple[tuple, tuple[str, ...]]]:
@@ -177,7 +177,7 @@ def find_overlaps(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
 
 def _searcher(ids: tuple, texts: tuple[str, ...], window: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        benchmark = _benchmark(texts, window)
+        benchmark, = _benchmarks((texts,), window)
         for batch in _small(batches):
             words = split_words(batch["text"], NOT_ALPHANUMERIC, lower=True)
             spans, items = batch["spans"].to_pylist(), batch["items"].to_pylist()
@@ -202,20 +202,28 @@ def remove_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item_
                     item_text: str = "text", window: int = 10, max_coverage: float = 0.5) -> DataFrame:
     """The rows of ``docs`` without benchmark passages; all columns stay.
 
-    Matching spans are cut out of the text.  A row of which more than
-    ``max_coverage`` of the words matches is dropped.  Other rows, null and
-    empty texts included, stay as they are.
+    Matching spans are cut out of the text, until none is left.  A row of which
+    more than ``max_coverage`` of the words matches, whichever items they come
+    from, is dropped.  Other rows, null and empty texts included, stay as they
+    are.
     """
-    for _, texts in _item_groups(items, item_id, item_text):
-        docs = docs.mapInArrow(_cutter(texts, docs.columns.index(text), window, max_coverage), docs.schema)
-    return docs
+    groups = tuple(texts for _, texts in _item_groups(items, item_id, item_text))
+    return docs.mapInArrow(_cutter(groups, docs.columns.index(text), window, max_coverage), docs.schema)
 
 
-def _cutter(texts: tuple[str, ...], column: int, window: int, max_coverage: float):
+def _cutter(groups: tuple[tuple[str, ...], ...], column: int, window: int, max_coverage: float):
+    def matches(words: Words) -> dict[int, list[tuple[int, int]]]:
+        """By text number: merged spans of the passages of all groups."""
+        found: dict[int, list[tuple[int, int]]] = {}
+        for benchmark in _benchmarks(groups, window):
+            for row, spans in benchmark.matches(words).items():
+                found.setdefault(row, []).extend(s[:2] for s in spans)
+        return {row: _merged(spans) for row, spans in found.items()}
+
     def clean(text: str) -> str | None:
         while True:  # a cut can bring the two halves of another passage together
             words = split_words(pa.array([text]), NOT_ALPHANUMERIC, lower=True)
-            spans = _merged([m[:2] for m in _benchmark(texts, window).matches(words).get(0, [])])
+            spans = matches(words).get(0)
             if not spans:
                 return text
             if sum(b - a for a, b in spans) > max_coverage * len(words.start):
@@ -228,8 +236,7 @@ def _cutter(texts: tuple[str, ...], column: int, window: int, max_coverage: floa
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            words = split_words(batch.column(column), NOT_ALPHANUMERIC, lower=True)
-            hit = _benchmark(texts, window).matches(words)
+            hit = matches(split_words(batch.column(column), NOT_ALPHANUMERIC, lower=True))
             if hit:
                 values = batch.column(column).to_pylist()
                 keep = np.ones(batch.num_rows, dtype=bool)

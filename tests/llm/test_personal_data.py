@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.frames import documents
 from tourbillon.llm import jobs
 from tourbillon.llm.personal_data import (
-    PLAIN_KINDS, find_personal_data, find_spans, is_iban, mask_personal_data, passes_luhn)
+    PLAIN_KINDS, find_personal_data, find_spans, is_iban, mask_personal_data, mask_text, passes_luhn)
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,6 +58,12 @@ def test_context_decides_where_numbers_are_ambiguous():
     assert kinds("to GB82 WEST 1234 5698 7654 32 today") == ["iban"]
 
 
+def test_account_numbers_with_card_digits_are_found_and_masked_whole():
+    text = "to FR1520041010050007919M02606 today"  # made up; its digits pass the card check too
+    assert [s[:3] for s in find_spans(text)] == [("iban", 3, 30), ("card", 5, 24)]
+    assert mask_text(text) == "to <IBAN> today"
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000, "a@" * 100_000, "1 " * 200_000, "+1" * 100_000, "1." * 200_000):
         find_spans(text)

@@ -19,7 +19,8 @@ THRESHOLD = 0.5
 
 #: Kinds that need no context, in the order used for spans with the same start.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
-#: Kinds that are reported with a valid check number or in context, and never inside a plain span.
+#: Kinds that are reported with a valid check number or in context.  Only account numbers, which their
+#: check number confirms, may overlap other spans: many contain digits that look like a card.
 CONTEXT_KINDS = ("iban", "ssn", "local_phone")
 
 _NEAR = 40   # characters before a proposal that count as its context
@@ -108,7 +109,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     kinds = (*PLAIN_KINDS, *CONTEXT_KINDS) if _DIGIT.search(text) else ("email",)
     for kind in kinds:
         propose, check, score, _ = _KINDS[kind]
-        taken = [s for s in spans] if kind in CONTEXT_KINDS else []
+        taken = [s for s in spans] if kind in CONTEXT_KINDS and kind != "iban" else []
         for start, end in propose(text):
             if not check(text[start:end]) or any(start < s[2] and s[1] < end for s in taken):
                 continue
@@ -141,7 +142,10 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
 
 
 def mask_text(text: str | None) -> str | None:
-    """The text with each span replaced by its kind, as in ``<EMAIL>``."""
+    """The text with each span replaced by its kind, as in ``<EMAIL>``.
+
+    Spans that overlap are replaced together, by the kind of the first.
+    """
     spans = find_spans(text)
     if not spans:
         return text

@@ -64,6 +64,13 @@ def test_account_numbers_with_card_digits_are_found_and_masked_whole():
     assert mask_text(text) == "to <IBAN> today"
 
 
+def test_context_counts_on_both_sides():
+    assert mask_text("123-45-6789 (SSN)") == "<SSN> (SSN)"
+    assert mask_text("555-123-4567 is my phone") == "<LOCAL_PHONE> is my phone"
+    assert find_spans("555-123-4567" + " " * 37 + "telling") == []
+    assert find_spans("555-123-4567" + " " * 41 + "phone") == []
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000, "a@" * 100_000, "1 " * 200_000, "+1" * 100_000, "1." * 200_000):
         find_spans(text)

@@ -23,7 +23,7 @@ PLAIN_KINDS = ("email", "ip", "card", "phone")
 #: check number confirms, may overlap other spans: many contain digits that look like a card.
 CONTEXT_KINDS = ("iban", "ssn", "local_phone")
 
-_NEAR = 40   # characters before a proposal that count as its context
+_NEAR = 40   # characters on either side of a proposal that count as its context
 _BONUS = 0.4
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -102,6 +102,14 @@ _KINDS = {
 _CONTEXT = {kind: re.compile(words, re.IGNORECASE) for kind, (_, _, _, words) in _KINDS.items()}
 
 
+def _in_context(kind: str, text: str, start: int, end: int) -> bool:
+    """Whether words before ``start`` or after ``end`` introduce data of this kind."""
+    if _CONTEXT[kind].search(text, max(0, start - _NEAR), start):
+        return True
+    after = _CONTEXT[kind].search(text, end, end + _NEAR + 1)  # one more character shows where the last word ends
+    return after is not None and after.end() <= end + _NEAR
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all personal data, by start; positions count code points."""
     text = text or ""
@@ -113,8 +121,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, float]]:
         for start, end in propose(text):
             if not check(text[start:end]) or any(start < s[2] and s[1] < end for s in taken):
                 continue
-            near = _CONTEXT[kind].search(text, max(0, start - _NEAR), start)
-            total = min(1.0, score + _BONUS * bool(near))
+            total = min(1.0, score + _BONUS * _in_context(kind, text, start, end))
             if total >= THRESHOLD:
                 spans.append((kind, start, end, total))
     order = {kind: i for i, kind in enumerate(_KINDS)}

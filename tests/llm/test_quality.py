@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 from itertools import product
 
 import numpy as np
@@ -87,3 +88,18 @@ def test_licences(spark):
     for i, (licence, _) in enumerate(TEMPLATES, 3):
         assert rows[i]["licences"] == [licence] and rows[i]["best_dice"] > 0.95
     assert rows[len(texts) - 2]["licences"] == ["GPL-3.0"] and rows[len(texts) - 1]["licences"] == ["MIT"]
+
+
+def test_licences_inside_longer_lines_and_comments(spark):
+    by_licence = {licence: notice for licence, notice in TEMPLATES if len(notice) > 600}
+    wrapped = lambda notice: "\n".join(f"# {line}\n#" for line in textwrap.wrap(notice, 70))
+    header = next(notice for _, notice in TEMPLATES if notice.startswith("This program is free software"))
+    texts = {  # names are made up
+        "Copyright 2023 Jane Doe. Released under the MIT License. See LICENSE for details.": ["MIT"],
+        f"#!/bin/sh\n# tool\n#\n{wrapped(header)}\n# This program is distributed in the hope that it will be useful": ["GPL-3.0"],
+        "This project is licensed under the Sleepy Clock License. All of it is free.": [],
+        **{f"Copyright 2023 Jane Doe\n\n{wrapped(notice)}\nimport os": [licence] for licence, notice in by_licence.items()}}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"} <= set(by_licence)
+    rows = {r["id"]: r for r in scan_licences(documents(spark, list(texts))).collect()}
+    for i, licences in enumerate(texts.values()):
+        assert rows[i]["licences"] == licences and rows[i]["n_notices"] == len(licences)

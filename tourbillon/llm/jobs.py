@@ -7,17 +7,21 @@ summarised by digests, so results stay small enough to compare between runs.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourbillon.llm.archives import plan_records, read_archives, write_archives
 from tourbillon.llm.decontaminate import find_overlaps
+from tourbillon.llm.filter_audit import audit_filters, count_failures
 from tourbillon.llm.language_model import score_texts
 from tourbillon.llm.licences import scan_licences
 from tourbillon.llm.line_quality import fit_line_model, score_quality
 from tourbillon.llm.mixing import plan_mix
 from tourbillon.llm.near_copies import group_near_copies
 from tourbillon.llm.personal_data import PLAIN_KINDS, find_personal_data
+from tourbillon.llm.pieces import decode_texts, encode_texts
 from tourbillon.llm.quality_rules import apply_rules
 from tourbillon.llm.repeats import remove_repeats
 from tourbillon.session import scratch_path
@@ -118,3 +122,24 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     return read_archives(paths, folder, payloads=False).select(
         F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
+
+
+def piece_tokens(spark: SparkSession, root: str, model_file: str | None = None) -> DataFrame:
+    """Every document as subword pieces, and the text that they give back.
+
+    ``model_file`` defaults to the merge model in the folder TOKENIZER_DIR.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_texts(_table(spark, root, "documents"), model_file)
+    both = decode_texts(encoded, model_file)
+    return both.select(F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), _digest(F.col("text")).alias("decoded_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove at each place of all their orders, per language."""
+    labels = _table(spark, root, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = count_failures(_table(spark, root, "documents")).join(labels, "id", "left")
+    return audit_filters(docs, {letter: F.col(letter) for letter in "ABCDE"}, F.col("part"),
+                         {"good": F.col("good"), "toxic": F.col("toxic")})

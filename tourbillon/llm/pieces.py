@@ -14,6 +14,7 @@ import codecs
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -30,16 +31,16 @@ codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
 
 
 class _Remembered(dict):
-    """Results by key, worked out when first asked for; forgotten together when there are too many."""
+    """Results by key, worked out when first asked for; the first ``_REMEMBERED`` are kept."""
 
     def __init__(self, work):
         super().__init__()
         self.work = work
 
     def __missing__(self, key):
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        found = self[key] = self.work(key)
+        found = self.work(key)
+        if len(self) < _REMEMBERED:
+            self[key] = found
         return found
 
 
@@ -72,10 +73,14 @@ class PieceModel:
         self.marked = {number for piece, number in self.numbers.items() if piece[0] == _MARK}
         self.automaton = ahocorasick.Automaton()
         for piece in self.numbers:
-            self.automaton.add_word(piece, piece)
+            self.automaton.add_word(piece, (len(piece) - 1, piece))
         self.automaton.make_automaton()
         # pieces have marks only at their front, so a text falls apart before each run of marks
         self.apart = not any(_MARK in piece.lstrip(_MARK) for piece in self.numbers)
+        self.shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.numbers), None)
+                        for piece in self.numbers}  # the longest other piece that each begins with
+        self.packed = {piece: number.to_bytes(4, "little") for piece, number in self.numbers.items()}
+        self.characters = frozenset(piece for piece in self.numbers if len(piece) == 1)
         self.stay = _Remembered(lambda pair: self.merge("".join(pair)) == [p for p in pair if p])
         self.coded = _Remembered(self._packed)
 
@@ -89,43 +94,39 @@ class PieceModel:
             at = min(joined)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _shorter(self, piece: str) -> str | None:
-        """The longest piece that ``piece`` begins with, but for itself."""
-        return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.numbers), None)
-
     def split(self, text: str) -> list[str]:
         """Pieces of a text all of whose characters are pieces."""
-        longest = [""] * len(text)
-        for last, piece in self.automaton.iter(text):
-            longest[last + 1 - len(piece)] = piece  # longer pieces end later
-        failed = bytearray(len(text) // 8 + 1)      # one bit per position where no piece can end
-        found, at, piece = [], 0, longest[0]
-        while at < len(text):
+        size, stay, shorter = len(text), self.stay, self.shorter
+        longest = [""] * (size + 1)
+        for last, (before, piece) in self.automaton.iter(text):
+            longest[last - before] = piece  # longer pieces end later
+        failed = bytearray(size // 8 + 1)   # one bit per position where no piece can end
+        found, at, piece, previous = [], 0, longest[0], ""
+        while at < size:
             after = at + len(piece)
-            if not failed[after >> 3] >> (after & 7) & 1 and self.stay[found[-1] if found else "", piece]:
+            if not failed[after >> 3] >> (after & 7) & 1 and stay[previous, piece]:
                 found.append(piece)
-                at, piece = after, longest[after] if after < len(text) else None
+                at, piece, previous = after, longest[after], piece
                 continue
-            piece = self._shorter(piece)
+            piece = shorter[piece]
             while piece is None:
                 failed[at >> 3] |= 1 << (at & 7)
                 piece = found.pop()
                 at -= len(piece)
-                piece = self._shorter(piece)
+                piece, previous = shorter[piece], found[-1] if found else ""
         return found
 
     def _packed(self, text: str) -> bytes:
         """Ids of a part of a text; characters that are no pieces become their bytes."""
-        ids: list[int] = []
-        known = 0
-        for at, character in enumerate([*text, None]):
-            if character not in self.numbers:
-                if at > known:
-                    ids += map(self.numbers.get, self.split(text[known:at]))
-                if character is not None:
-                    ids += map(self.bytes.get, character.encode())
-                known = at + 1
-        return np.array(ids, dtype="<u4").tobytes()
+        if self.characters.issuperset(text):
+            return b"".join(map(self.packed.__getitem__, self.split(text)))
+        found = []
+        for known, part in groupby(text, self.characters.__contains__):
+            if known:
+                found += map(self.packed.__getitem__, self.split("".join(part)))
+            else:
+                found += (self.bytes[byte].to_bytes(4, "little") for byte in "".join(part).encode())
+        return b"".join(found)
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text between begin and end id, as little-endian 32-bit numbers."""

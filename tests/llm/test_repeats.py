@@ -26,7 +26,8 @@ def expected(texts, length):
 @pytest.mark.parametrize("seed,length,vocabulary", [(1, 20, 30), (2, 8, 5), (3, 5, 2), (4, 3, 40), (5, 1, 200)])
 def test_equals_a_search_over_all_windows(spark, seed, length, vocabulary):
     texts = random_texts(seed, 80, vocabulary)
-    got = remove_repeats(documents(spark, texts), length=length, block_bytes=4000).collect()
+    got = remove_repeats(documents(spark, texts), length=length, block_bytes=4000,
+                         fan_bits=1 + seed % 2 * 9).collect()
     assert len(got) == len(texts)
     wanted = expected(texts, length)
     for row in got:

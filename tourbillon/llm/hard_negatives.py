@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 def _compare(anchors: pa.Table, rows: pa.Table):
     """Per few anchors: their first number, their scores with all rows, and which rows differ in label or id."""
     rows = rows.sort_by("id")
-    width = max(int(pa.compute.max(pa.compute.list_value_length(t["x"])).as_py() or 0) for t in (anchors, rows))
+    width = max(int(pc.max(pc.list_value_length(t["x"])).as_py() or 0) for t in (anchors, rows))
     known, vectors = _matrix(anchors["x"], width), _matrix(rows["x"], width)
     labels = [t["label"].to_numpy() for t in (anchors, rows)]
     ids = [t["id"].to_numpy() for t in (anchors, rows)]

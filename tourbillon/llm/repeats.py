@@ -20,11 +20,13 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tourbillon.llm.blocks import PACKET, into_blocks, opened, packets
+from tourbillon.llm.blocks import FAN_BITS, PACKET, answers, exchange, into_blocks, packets, range_bits
 from tourbillon.llm.words import hash_words, mix, split_words, window_hashes
+from tourbillon.session import pin
 
 _LAST = np.iinfo(np.int64).max  # stands for a missing id: such rows come last
 _SIGN = np.uint64(1 << 63)
@@ -119,11 +121,6 @@ class _Block:
         return self.ids[self.text[start]], start - self.first[self.text[start]]
 
 
-def _received(answers: pa.Table) -> np.ndarray:
-    found = [p[2] for p in opened(answers, facts=0)]
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
-
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Whether each value is in the sorted array ``known``."""
     if not len(known):
@@ -131,69 +128,42 @@ def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _name_symbols(length: int, buckets: int):
-    def name(key: tuple, table: pa.Table) -> pa.Table:
-        block = _Block(table, length)
-        new = np.diff(block.where, prepend=-1) != 0  # windows in a row share a symbol
-        new[1:] |= block.symbol[1:] != block.symbol[:-1]
-        names, many = np.unique(block.symbol[new], return_counts=True)
-        return packets(key[0].as_py(), names, (many > 1).astype(np.int64)[:, None], buckets)
-    return name
-
+def _symbols_of(block: _Block) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct symbols of the windows, and how often each occurs in the block."""
+    new = np.diff(block.where, prepend=-1) != 0  # windows in a row share a symbol
+    new[1:] |= block.symbol[1:] != block.symbol[:-1]
+    return np.unique(block.symbol[new], return_counts=True)
 
-def _shared_symbols(buckets: int):
-    def shared(received: pa.Table) -> pa.Table:
-        asked = opened(received, facts=1)
-        names = np.concatenate([p[2] for p in asked])
-        inside = np.concatenate([p[3][:, 0] for p in asked]) > 0
-        distinct, at, many = np.unique(names, return_inverse=True, return_counts=True)
-        repeated = many > 1
-        repeated[at[inside]] = True
-        return _answer(asked, repeated[at], buckets)
-    return shared
 
-
-def _answer(asked: list, chosen: np.ndarray, buckets: int) -> pa.Table:
-    """For each packet's block, those of its hashes that are ``chosen``."""
-    cuts = np.cumsum([len(p[2]) for p in asked])[:-1]
-    found = [packets(p[1], p[2][yes], np.zeros((int(yes.sum()), 0), np.int64), buckets)
-             for p, yes in zip(asked, np.split(chosen, cuts))]
-    return pa.concat_tables(found)
+def _name_symbols(length: int, bits: int):
+    def name(key: tuple, table: pa.Table) -> pa.Table:
+        names, many = _symbols_of(_Block(table, length))
+        return packets(key[0].as_py(), names, many[:, None], bits)
+    return name
 
 
-def _first_places(block: _Block, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows that may repeat, their distinct hashes and the first window of each hash."""
-    maybe = np.flatnonzero(_among(block.symbol, symbols))
+def _first_places(block: _Block, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the windows whose symbol occurs twice or more, and the first window of each."""
+    names, _ = _symbols_of(block)
+    maybe = np.flatnonzero(_among(block.symbol, names[counts > 1]))
     distinct, first = np.unique(block.windows[maybe], return_index=True)
-    return maybe, distinct, maybe[first]
+    return distinct, maybe[first]
 
 
-def _place_windows(length: int, buckets: int):
-    def place(key: tuple, table: pa.Table, symbols: pa.Table) -> pa.Table:
+def _place_windows(length: int, bits: int):
+    def place(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(table, length)
-        _, distinct, first = _first_places(block, _received(symbols))
-        return packets(key[0].as_py(), distinct, np.column_stack(block.positions(first)), buckets)
+        distinct, first = _first_places(block, answers(replies)[:, 0])
+        return packets(key[0].as_py(), distinct, np.column_stack(block.positions(first)), bits)
     return place
 
 
-def _later_windows(buckets: int):
-    def later(received: pa.Table) -> pa.Table:
-        asked = opened(received, facts=2)
-        windows = np.concatenate([p[2] for p in asked])
-        place = np.concatenate([p[3] for p in asked]).astype(np.int64)
-        order = np.lexsort((place[:, 1], place[:, 0], windows))
-        new = np.diff(windows[order], prepend=~windows[order[:1]]) != 0
-        earliest = place[order[np.flatnonzero(new)]][np.cumsum(new) - 1]
-        chosen = np.zeros(len(windows), dtype=bool)
-        chosen[order] = (place[order] != earliest).any(axis=1)
-        return _answer(asked, chosen, buckets)
-    return later
-
-
 def _cut(length: int):
-    def cut(key: tuple, table: pa.Table, repeated: pa.Table) -> pa.Table:
+    def cut(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(table, length)
-        elsewhere = _among(block.windows, _received(repeated))
+        symbols, places = (answers(replies.filter(pc.equal(replies["round"], i)))[:, 0] for i in (1, 2))
+        repeated, _ = _first_places(block, symbols)
+        elsewhere = _among(block.windows, repeated[places > 0])
         distinct, first, at = np.unique(block.windows, return_index=True, return_inverse=True)
         ids, offsets = block.positions(np.arange(len(block.windows)))
         here = (ids != ids[first[at]]) | (offsets != offsets[first[at]]) if len(at) else elsewhere
@@ -215,7 +185,7 @@ def _cut(length: int):
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                   length: int = 20, block_bytes: int = 8 << 20) -> DataFrame:
+                   length: int = 20, block_bytes: int = 8 << 20, fan_bits: int = FAN_BITS) -> DataFrame:
     """Cut every word that lies in a window of ``length`` words seen earlier.
 
     Earlier means in a row with a smaller id, or further ahead in the same
@@ -226,11 +196,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     as one text: they do not remove each other's words.  Null and empty texts
     have no words; texts shorter than a window lose nothing.
     """
-    blocks, count = into_blocks(docs, doc_id, text, block_bytes)
-    texts = blocks.groupBy("block")
-    symbols = texts.applyInArrow(_name_symbols(length, count), PACKET)
-    shared = symbols.groupBy("bucket").applyInArrow(_shared_symbols(count), PACKET)
-    windows = texts.cogroup(shared.groupBy("block")).applyInArrow(_place_windows(length, count), PACKET)
-    later = windows.groupBy("bucket").applyInArrow(_later_windows(count), PACKET)
-    return texts.cogroup(later.groupBy("block")).applyInArrow(
+    rows, count = into_blocks(docs, doc_id, text, block_bytes)
+    texts, bits = rows.groupBy("block"), range_bits(count, fan_bits)
+    symbols = pin(exchange(texts.applyInArrow(_name_symbols(length, bits), PACKET), count, fan_bits=fan_bits))
+    windows = texts.cogroup(symbols.groupBy("block")).applyInArrow(_place_windows(length, bits), PACKET)
+    places = exchange(windows, count, least=True, fan_bits=fan_bits)
+    replies = symbols.withColumn("round", F.lit(1)).union(places.withColumn("round", F.lit(2)))
+    return texts.cogroup(replies.groupBy("block")).applyInArrow(
         _cut(length), "id long, n_words long, n_removed long, kept_text string")

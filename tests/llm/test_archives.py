@@ -40,3 +40,14 @@ def test_small_payloads_are_stored_and_empty_tables_work(spark, scratch):
     assert plan_records(pages, min_bytes=11).where("refers_to is not null").count() == 0
     folder = f"file://{scratch}/none"
     assert read_archives(write_archives(plan_records(pages.limit(0)), folder), folder).collect() == []
+
+
+def test_many_tasks_read_and_repeated_ids_keep_every_payload(spark, scratch):
+    pages = spark.createDataFrame([(i % 10, None, f"<p>{i // 2}</p>") for i in range(40)], "page_id long, url string, html string")
+    folder = f"file://{scratch}/many"
+    paths = write_archives(plan_records(pages).repartition(8), folder)
+    chunks = read_archives(paths, folder)
+    assert chunks.select(F.spark_partition_id()).distinct().count() > 1
+    rows = chunks.collect()
+    assert len(rows) == 40
+    assert {bytes(r["data"]) for r in rows if r["record_type"] == "response"} == {f"<p>{i}</p>".encode() for i in range(20)}

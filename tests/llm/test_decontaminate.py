@@ -63,7 +63,7 @@ def test_removal_judges_all_items_together(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "_ITEM_BYTES", 40)  # about one item a group
     items = [(i, " ".join(f"{letter}{k}" for k in range(12))) for i, letter in enumerate("pqrstu")]
     table = spark.createDataFrame(items, "item_id long, text string")
-    assert len(list(decontaminate._item_groups(table, "item_id", "text"))) > 2
+    assert spark.read.parquet(decontaminate.write_automata(table)).count() > 2
     clean = " ".join(f"c{k}" for k in range(48))
     texts = [f"{clean} {' '.join(text for _, text in items)}"]  # 60% of its words match, 10% each item
     for _, outer in items:  # cutting one item joins the halves of another

@@ -71,6 +71,20 @@ def test_context_counts_on_both_sides():
     assert find_spans("555-123-4567" + " " * 41 + "phone") == []
 
 
+def test_account_numbers_end_where_their_country_says():
+    kinds = lambda text: [(s[0], text[s[1]:s[2]]) for s in find_spans(text) if s[0] == "iban"]
+    number = "BE68 5390 0754 7034"  # made up for examples of this format
+    for text in (f"{number} BIC GEBABEBB", f"pay {number} EUR 20", number.lower(), number.replace(" ", ""), number.replace(" ", "-")):
+        assert [found.upper().replace("-", " ").replace(" ", "") for _, found in kinds(text)] == [number.replace(" ", "")]
+    assert kinds("BE68539007547034123") == kinds("ZZ68539007547034") == kinds("BE68 5390 0754 7035") == []
+
+
+def test_cards_beside_other_digits_are_found_in_context():
+    assert mask_text("card 4111 1111 1111 1111 12/27") == "card <PAYMENT_CARD> 12/27"
+    assert mask_text("cards 4111 1111 1111 1111 5500 0000 0000 0004") == "cards <PAYMENT_CARD> <PAYMENT_CARD>"
+    assert find_spans("row 4111 1111 1111 1111 12") == []
+
+
 def test_long_texts_take_linear_time():
     for text in ("1" * 300_000, "a" * 300_000, "a@" * 100_000, "1 " * 200_000, "+1" * 100_000, "1." * 200_000):
         find_spans(text)

@@ -38,17 +38,19 @@ def plan_records(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
     """Columns id, url, payload and refers_to, the id whose equal payload is stored instead, or null.
 
     Of equal payloads of at least ``min_bytes`` bytes, the one with the
-    smallest id is stored.  Rows that repeat that id are stored again.
+    smallest id is stored.  Rows that repeat that id are stored again, whatever
+    their payloads.
     """
     rows = pages.select(F.col(page_id).alias("id"), F.col(url).alias("url"),
                         F.coalesce(F.col(html), F.lit("")).cast("binary").alias("payload"))
-    prints = rows.where(F.octet_length("payload") >= min_bytes).select(
-        "id", F.sha2("payload", 256).alias("print"))
+    rows = rows.withColumn("print", F.sha2("payload", 256))
+    prints = rows.where(F.octet_length("payload") >= min_bytes).select("id", "print")
     first = prints.groupBy("print").agg(F.min("id").alias("refers_to"), F.count("*").alias("copies"))
     first = first.where("copies > 1").drop("copies")
-    revisits = prints.join(first, "print").where("id is null or id != refers_to").select("id", "refers_to").distinct()
-    return rows.alias("r").join(revisits.alias("v"), F.col("r.id").eqNullSafe(F.col("v.id")), "left").select(
-        "r.id", "url", "payload", "refers_to")
+    revisits = prints.join(first, "print").where("id is null or id != refers_to").distinct()
+    # ids can repeat with another payload, so the payload decides too
+    same = F.col("r.id").eqNullSafe(F.col("v.id")) & (F.col("r.print") == F.col("v.print"))
+    return rows.alias("r").join(revisits.alias("v"), same, "left").select("r.id", "url", "payload", "refers_to")
 
 
 def _record(out: BinaryIO, row: dict, payload: memoryview, date: str, chunk: int) -> None:
@@ -174,4 +176,5 @@ def read_archives(paths: DataFrame, folder: str, payloads: bool = True, chunk_by
                         rows, held = [], 0
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-    return paths.repartition(F.col("path")).mapInArrow(read, _CHUNKS)
+    # an explicit number of partitions is never reduced, however short the paths are
+    return paths.repartition(max(paths.count(), 1)).mapInArrow(read, _CHUNKS)

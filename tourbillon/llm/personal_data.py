@@ -20,8 +20,20 @@ THRESHOLD = 0.5
 #: Kinds that need no context, in the order used for spans with the same start.
 PLAIN_KINDS = ("email", "ip", "card", "phone")
 #: Kinds that are reported with a valid check number or in context.  Only account numbers, which their
-#: check number confirms, may overlap other spans: many contain digits that look like a card.
-CONTEXT_KINDS = ("iban", "ssn", "local_phone")
+#: check number confirms, may overlap other spans: many contain digits that look like a card.  A payment
+#: card is a card number that shares its row of digits with others, such as an expiry date.
+CONTEXT_KINDS = ("iban", "payment_card", "ssn", "local_phone")
+
+#: Length of an account number (IBAN) by country.
+IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20,
+    "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MR": 27, "MT": 31, "MU": 30, "NL": 18,
+    "NO": 15, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "SA": 24, "SC": 31, "SE": 24,
+    "SI": 19, "SK": 24, "SM": 27, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24,
+    "XK": 20}
 
 _NEAR = 40   # characters on either side of a proposal that count as its context
 _BONUS = 0.4
@@ -52,6 +64,45 @@ def _matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     return lambda text: (m.span() for m in compiled.finditer(text))
 
 
+_ACCOUNT = re.compile(r"(?<![A-Za-z0-9])([A-Za-z]{2})[0-9]{2}(?=[ -]?[A-Za-z0-9])")
+_SIGN = re.compile(r"[ -]?[A-Za-z0-9]")
+
+
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Country code, two digits and as many more characters as the country's numbers have; blanks may part them."""
+    for match in _ACCOUNT.finditer(text):
+        left, at = IBAN_LENGTHS.get(match[1].upper(), 0) - 4, match.end()
+        while left > 0 and (sign := _SIGN.match(text, at)):
+            left, at = left - 1, sign.end()
+        if left == 0 and not ("0" <= text[at:at + 1] <= "9" or text[at:at + 1].isalpha()):
+            yield match.start(), at
+
+
+_DIGIT_ROW = re.compile(r"[0-9](?:[ -]?[0-9])++")
+_DIGIT_GROUP = re.compile("[0-9]++")
+
+
+def _grouped_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Neighbouring groups of digits that form a card number within a longer row; the longest from each start."""
+    for row in _DIGIT_ROW.finditer(text):
+        if len(_digits(row[0])) < 14:  # a card and at least one more digit
+            continue
+        groups, done = [g.span() for g in _DIGIT_GROUP.finditer(text, *row.span())], row.start()
+        for first, (start, _) in enumerate(groups):
+            if start < done:
+                continue
+            size, best = 0, None
+            for low, end in groups[first:first + 19]:
+                size += end - low
+                if size > 19:
+                    break
+                if size >= 13 and passes_luhn(_digits(text[start:end])):
+                    best = end
+            if best is not None:
+                yield start, best
+                done = best
+
+
 def _digits(found: str) -> str:
     return "".join(_DIGIT.findall(found))
 
@@ -75,8 +126,8 @@ def is_card(found: str) -> bool:
 
 def is_iban(found: str) -> bool:
     """With the first four characters last and letters as 10 to 35, the number is 1 modulo 97."""
-    account = found.replace(" ", "")
-    return 15 <= len(account) <= 34 and int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    account = found.replace(" ", "").replace("-", "")
+    return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
 def is_ssn(found: str) -> bool:
@@ -93,8 +144,8 @@ _KINDS = {
     "card": (_matches(r"[0-9](?:[ -]?[0-9])++"), is_card, 0.6, r"card|visa|payment|credit|karte|carte|tarjeta"),
     "phone": (_matches(r"\+[0-9][ ().0-9-]+[0-9]"), lambda found: 9 <= len(_digits(found)) <= 15, 0.6,
               r"phone|\btel|call|mobile|fax"),
-    "iban": (_matches(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b"), is_iban,
-             0.6, r"iban|account|bank|konto|compte|cuenta"),
+    "iban": (_accounts, is_iban, 0.6, r"iban|account|bank|konto|compte|cuenta"),
+    "payment_card": (_grouped_cards, _ALWAYS, 0.2, r"card|visa|payment|credit|karte|carte|tarjeta"),
     "ssn": (_matches(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), is_ssn, 0.2, r"\bssn\b|social security"),
     "local_phone": (_matches(r"(?<![0-9+])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ -])[0-9]{3}[ -]?[0-9]{3,5}(?![0-9])"),
                     _ALWAYS, 0.2, r"phone|\btel\b|telefon|t[eé]l[eé]fono?|call me|mobile|\bfax\b"),

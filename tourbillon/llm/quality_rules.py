@@ -1,9 +1,10 @@
 """Quality rules for whole texts: counted defects and a likelihood ratio.
 
-The ratio compares two word distributions, both over hashed buckets: that of
-trusted texts and that of the whole corpus.  Its mean over the words of a text
-is negative where the text uses what trusted texts avoid.  Everything here runs
-as Spark expressions; a text is never exploded except for counting buckets.
+The ratio compares two distributions of words and word pairs, both over hashed
+buckets: that of trusted texts and that of the whole corpus.  Its mean over the
+words and pairs of a text is negative where the text uses what trusted texts
+avoid.  Everything here runs as Spark expressions; a text is never exploded
+except for counting buckets.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 16
-PRIOR = 20.0       # trusted words that a bucket is assumed to have beyond its counts
+PRIOR = 20.0       # trusted words and pairs that a bucket is assumed to have beyond its counts
 MIN_RATIO = -0.08  # texts with a lower mean log ratio are rejected
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
@@ -32,24 +33,27 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(_blanked(text), " "), "")
 
 
-def _bucket(word: Column, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+def _buckets(words: Column, buckets: int) -> Column:
+    """Buckets of all words, then of all pairs of neighbouring words."""
+    bucket = lambda hashed: F.pmod(hashed, F.lit(buckets)).cast("int")
+    before = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
+    pairs = F.zip_with(before, F.slice(words, 2, 1 << 30), lambda a, b: bucket(F.xxhash64(a, b)))
+    return F.concat(F.transform(words, lambda word: bucket(F.xxhash64(word))), pairs)
 
 
-def bucket_ratios(docs: DataFrame, text: str, trusted: str, buckets: int = BUCKETS,
-                  prior: float = PRIOR) -> np.ndarray:
-    """Log ratio of the trusted share to the share of all words, by bucket.
+def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> np.ndarray:
+    """Log ratio of the trusted share to the share of all words and pairs, by bucket.
 
-    ``trusted`` names a boolean column; null counts as false.  Buckets without
-    enough trusted words to tell stay near 0.  Spark counts; the driver sees
-    one row per bucket.
+    ``docs`` has columns id and text, ``trusted`` ids.  Buckets without enough
+    trusted words to tell stay near 0.  Spark counts; the driver sees one row
+    per bucket and side.
     """
-    hashed = docs.select(F.coalesce(F.col(trusted), F.lit(False)).cast("int").alias("trusted"), F.explode(
-        F.transform(words_of(F.col(text)), lambda word: _bucket(word, buckets))).alias("bucket"))
-    counts = np.zeros((buckets, 2))
-    for row in hashed.groupBy("bucket").agg(F.sum("trusted"), F.count("*")).collect():
-        counts[row[0]] = row[1:]
-    good, every = counts.T
+    counts = np.zeros((2, buckets))
+    for side, rows in enumerate((docs.join(trusted, "id", "left_semi"), docs)):
+        hashed = rows.select(F.explode(_buckets(words_of(F.col("text")), buckets)).alias("bucket"))
+        for bucket, count in hashed.groupBy("bucket").count().collect():
+            counts[side, bucket] = count
+    good, every = counts
     expected = every * good.sum() / max(every.sum(), 1)
     return np.log((good + prior) / (expected + prior)).round(4)
 
@@ -76,16 +80,14 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
 
     ``trusted`` has the ids of trusted rows in a column named like ``doc_id``.
     Returns id, n_words, word_chars, n_symbols (of ``#*$%&|<>``), n_dup_lines,
-    n_repeat_words, log_ratio (mean per word), base_failed (fewer than 50 words,
+    n_repeat_words, log_ratio (mean per word and pair), base_failed (fewer than 50 words,
     or more than half of them in repeated windows) and kept.
 
     Null and empty texts have no words, a ratio of 0, and fail.  Repeated rows
     get equal answers.  Without trusted rows the ratio decides nothing.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    known = trusted.select(F.col(doc_id).alias("id")).distinct().withColumn("trusted", F.lit(True))
-    # the trusted ids can be as many as the rows, so they are not for broadcasting
-    ratios = bucket_ratios(texts.join(known.hint("merge"), "id", "left"), "text", "trusted", buckets)
+    ratios = bucket_ratios(texts, trusted.select(F.col(doc_id).alias("id")), buckets)
     blank = _blanked(F.col("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     rows = texts.select(
@@ -96,9 +98,9 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
     rows = rows.select(
         "id", "words", "word_chars", "n_symbols", F.size("words").cast("long").alias("n_words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.aggregate("words", F.lit(0.0), lambda sum, word: sum + F.get(F.lit(ratios), _bucket(word, buckets))).alias("ratio"))
+        F.aggregate(_buckets(F.col("words"), buckets), F.lit(0.0), lambda sum, at: sum + F.get(F.lit(ratios), at)).alias("ratio"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
-    log_ratio = F.col("ratio") / F.greatest("n_words", F.lit(1))
+    log_ratio = F.col("ratio") / F.greatest(2 * F.col("n_words") - 1, F.lit(1))
     return _repeated_words(rows).select(
         "id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", log_ratio.alias("log_ratio"),
         failed.alias("base_failed"), (~failed & (log_ratio >= min_ratio)).alias("kept"))

@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from tourbillon.llm.blocks import FAN_BITS, PACKET, answers, exchange, into_blocks, packets, range_bits
 from tourbillon.llm.words import hash_words, mix, split_words
-from tourbillon.session import pin
 
 STRENGTH = 10.0
 
@@ -175,7 +174,8 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     """
     rows, count = into_blocks(docs, doc_id, text, block_bytes, training=F.coalesce(training, F.lit(False)))
     bits, blocks = range_bits(count, fan_bits), rows.groupBy("block")
-    short = pin(exchange(blocks.applyInArrow(_ask_short(bits), PACKET), count, summarize=_word_statistics, fan_bits=fan_bits))
+    short = exchange(blocks.applyInArrow(_ask_short(bits), PACKET), count, summarize=_word_statistics, fan_bits=fan_bits)
+    short = short.repartition("block")  # an exchange of its own, which all three uses below share
     long = exchange(blocks.cogroup(short.groupBy("block")).applyInArrow(_ask_long(bits), PACKET), count, fan_bits=fan_bits)
     statistics = short.select(F.array(*[F.sum(F.get("summary", F.lit(i))) for i in range(4)])).scalar()
     replies = short.withColumn("round", F.lit(1)).union(long.withColumn("round", F.lit(2))).drop("summary")

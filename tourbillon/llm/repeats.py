@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from tourbillon.llm.blocks import FAN_BITS, PACKET, answers, exchange, into_blocks, packets, range_bits
 from tourbillon.llm.words import hash_words, mix, split_words, window_hashes
-from tourbillon.session import pin
 
 _LAST = np.iinfo(np.int64).max  # stands for a missing id: such rows come last
 _SIGN = np.uint64(1 << 63)
@@ -198,7 +197,8 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows, count = into_blocks(docs, doc_id, text, block_bytes)
     texts, bits = rows.groupBy("block"), range_bits(count, fan_bits)
-    symbols = pin(exchange(texts.applyInArrow(_name_symbols(length, bits), PACKET), count, fan_bits=fan_bits))
+    symbols = exchange(texts.applyInArrow(_name_symbols(length, bits), PACKET), count, fan_bits=fan_bits)
+    symbols = symbols.repartition("block")  # an exchange of its own, which both uses below share
     windows = texts.cogroup(symbols.groupBy("block")).applyInArrow(_place_windows(length, bits), PACKET)
     places = exchange(windows, count, least=True, fan_bits=fan_bits)
     replies = symbols.withColumn("round", F.lit(1)).union(places.withColumn("round", F.lit(2)))

@@ -60,7 +60,8 @@ class _Grams:
         self.inner[:] = True
         self.inner[self.begins] = False
         pairs = mix(np.roll(tokens, 1), tokens)
-        kind = lambda hashes, number: hashes & ~np.uint64(3) | np.uint64(number)
+        # 56 bits of hash tell items apart; the low byte, their length in words, costs little when sent
+        kind = lambda hashes, number: hashes & ~np.uint64(255) | np.uint64(number)
         self.short, at = np.unique(np.concatenate((kind(mix(tokens, tokens), 0), kind(pairs, 1))), return_inverse=True)
         self.word, self.pair = np.split(at, 2)
         self.triple = kind(mix(np.roll(tokens, 2), pairs), 2)
@@ -101,7 +102,7 @@ def _ask_long(bits: int):
 
 def _word_statistics(hashes: np.ndarray, sums: np.ndarray) -> list[int]:
     """Training tokens, distinct words, and words seen once and twice."""
-    words = sums[(hashes & np.uint64(3) == 0) & (sums[:, 0] > 0), 0]
+    words = sums[(hashes & np.uint64(255) == 0) & (sums[:, 0] > 0), 0]
     return [int(words.sum()), len(words), int((words == 1).sum()), int((words == 2).sum())]
 
 
@@ -175,9 +176,11 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
     rows, count = into_blocks(docs, doc_id, text, block_bytes, training=F.coalesce(training, F.lit(False)))
     bits, blocks = range_bits(count, fan_bits), rows.groupBy("block")
     short = exchange(blocks.applyInArrow(_ask_short(bits), PACKET), count, summarize=_word_statistics, fan_bits=fan_bits)
-    short = short.repartition("block")  # an exchange of its own, which all three uses below share
+    # dealt to blocks by an exchange of their own, which all uses below share
+    dealt = lambda replies: replies.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "block")
+    short = dealt(short)
     long = exchange(blocks.cogroup(short.groupBy("block")).applyInArrow(_ask_long(bits), PACKET), count, fan_bits=fan_bits)
     statistics = short.select(F.array(*[F.sum(F.get("summary", F.lit(i))) for i in range(4)])).scalar()
-    replies = short.withColumn("round", F.lit(1)).union(long.withColumn("round", F.lit(2))).drop("summary")
+    replies = short.withColumn("round", F.lit(1)).union(dealt(long).withColumn("round", F.lit(2))).drop("summary")
     replies = replies.withColumn("statistics", statistics)
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(_score(strength), _SCORES)

@@ -47,17 +47,32 @@ def free_ids(shop: Mapping[str, DataFrame]) -> dict[str, int]:
     return {kind: row[kind] + 1 for kind in uses}
 
 
+def first_free_range(ids: DataFrame, start: int, width: int) -> int:
+    """Where the first run of ``width`` unused ids begins, in steps of ``width`` from ``start``.
+
+    ``ids`` has the used ones in its only column.  Of used steps, only one that
+    is followed by an unused one matters, so no ids are sorted or gathered.
+    """
+    used = ids.toDF("id").where(F.col("id") >= start).select(
+        F.expr(f"(id - {start}L) div {width}L").alias("step")).distinct()
+    after = used.select((F.col("step") + 1).alias("step")).union(ids.sparkSession.range(1))
+    return start + width * after.join(used, "step", "left_anti").agg(F.min("step")).first()[0]
+
+
 def take_in(spark: SparkSession, stored: Mapping[str, DataFrame], event_requests: DataFrame,
             order_requests: DataFrame, intake_root: str) -> dict[str, DataFrame]:
     """Take in what both logs hold and earlier runs did not; return the shop tables as they stand then.
 
-    Orders of an email that several customers share go to the lowest id.
+    Orders of an email that several customers share go to the lowest id.  New
+    customers get ids that no row names, those of event requests included.
     """
-    # ids of orders and customers keep clear of the stored rows, not of ids that event requests merely name
     bases = free_ids(current_shop(spark, stored, intake_root))
     intake_jobs.ingest_events(spark, event_requests, f"{intake_root}/events", bases["event"])
     events = current_shop(spark, stored, intake_root)["web_events"]
     bases["event"] = events.agg(F.coalesce(F.max("id"), F.lit(0)) + 1).first()[0]
+    # a new customer's id is the base plus the request's number
+    width = order_requests.agg(F.coalesce(F.max("request_id"), F.lit(0)) + 1).first()[0]
+    bases["customer"] = first_free_range(events.select("customer_id"), bases["customer"], max(width, 1))
     customers = stored["customers"]
     row = F.min_by(F.struct(*customers.columns), "id").alias("row")
     one_per_email = customers.where(F.col("email").isNotNull()).groupBy("email").agg(row).select("row.*")

@@ -57,6 +57,19 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool,
     return writer.start()
 
 
+def _once(folder: RunFolder, handle):
+    """``handle`` for batches without a committed run, whose files readers may be using.
+
+    A replayed batch is only read through, so that the stream's state moves on.
+    """
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        if folder.is_committed(batch_id):
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            handle(batch, batch_id)
+    return handle_once
+
+
 def stream_events(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
                   event_id_base: Column | int, glob: str = "*.parquet",
                   max_files_per_trigger: int | None = None,
@@ -84,7 +97,7 @@ def stream_events(spark: SparkSession, source_dir: str, out_root: str, checkpoin
 
     # parsed row by row, so the deduplication shuffle carries typed fields
     parsed = intake.parse_event_requests(log, keep_rejected_body=True, dedupe=False)
-    return _start(parsed.dropDuplicates(["request_id"]), handle, checkpoint, available_now)
+    return _start(parsed.dropDuplicates(["request_id"]), _once(folder, handle), checkpoint, available_now)
 
 
 def stream_orders(spark: SparkSession, source_dir: str, out_root: str, checkpoint: str,
@@ -101,6 +114,7 @@ def stream_orders(spark: SparkSession, source_dir: str, out_root: str, checkpoin
     prepare(spark)
     use_disk_state(spark)
     log = read_log(spark, source_dir, schemas.REQUESTS, glob, max_files_per_trigger)
+    folder = RunFolder(spark, out_root)
     bases = intake_jobs.id_bases(base_customers, base_orders, base_items, base_events)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -113,7 +127,7 @@ def stream_orders(spark: SparkSession, source_dir: str, out_root: str, checkpoin
             batch.unpersist()
 
     parsed = intake.parse_order_requests(log, keep_rejected_body=True, dedupe=False)
-    return _start(parsed.dropDuplicates(["request_id"]), handle, checkpoint, available_now)
+    return _start(parsed.dropDuplicates(["request_id"]), _once(folder, handle), checkpoint, available_now)
 
 
 FUNNEL_COUNTS = "funnel_counts"
@@ -146,7 +160,7 @@ def stream_funnel(spark: SparkSession, source_dir: str, out_root: str, checkpoin
         folder.write(batch, FUNNEL_COUNTS, batch_id)
         folder.commit(batch_id)
 
-    return _start(counts, handle, checkpoint, available_now, output_mode="complete")
+    return _start(counts, _once(folder, handle), checkpoint, available_now, output_mode="complete")
 
 
 def current_funnel_counts(spark: SparkSession, out_root: str) -> DataFrame:

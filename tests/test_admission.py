@@ -42,3 +42,20 @@ def test_rounds_equal_sequential_under_contention(spark):
     cdf = spark.createDataFrame(requests, f"request_id long, received_at timestamp, items {ITEM}")
     got = {r["request_id"]: r["admitted"] for r in intake.admit_orders(cdf, pdf).collect()}
     assert got == sequential(products, requests)
+
+
+def test_products_that_serve_all_open_requests_need_no_round(spark):
+    at = dt.datetime(2024, 1, 1)
+    one = lambda product, qty: (product, qty, Decimal("1.00"))
+    products = spark.createDataFrame([(p, f"P{p}", "sport", Decimal("1.00"), s, None, None) for p, s in [(1, 6), (2, 3)]],
+                                     schemas.PRODUCTS)
+
+    def admitted(requests, max_rounds):
+        rows = spark.createDataFrame([(i, at, items) for i, items in enumerate(requests)],
+                                     f"request_id long, received_at timestamp, items {ITEM}")
+        return {r["request_id"]: r["admitted"] for r in intake.admit_orders(rows, products, max_rounds).collect()}
+
+    # six of product 1 and three of product 2 are asked for in all, just what is there
+    assert set(admitted([[one(1, 2)], [one(1, 4), one(2, 1)], [one(2, 2)]], max_rounds=0).values()) == {True}
+    # product 2 falls short, so the second request takes none of product 1 either
+    assert admitted([[one(2, 3)], [one(1, 4), one(2, 1)], [one(1, 2)]], max_rounds=2) == {0: True, 1: False, 2: True}

@@ -289,13 +289,21 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
     admitted is taken from the stock that the open lines see.  That also holds
     for open requests that arrived before an admitted one, since it was
     admitted only because all earlier ones fit beside it.  Each round is
-    checkpointed.  ``candidates`` holds request_id, received_at and items.
+    checkpointed.
+
+    Before the first round and after each one, the lines of products that can
+    serve all that is still open leave as well: they decide nothing, so most
+    of a well-stocked catalog is never sorted.  A request left without lines
+    is admitted.  ``candidates`` holds request_id, received_at and items, with
+    quantities above zero.
     """
     lines = (request_lines(candidates).groupBy("request_id", "received_at", "product_id")
              .agg(F.sum("quantity").cast("bigint").alias("qty"))
              .join(catalog_stock(products), "product_id", "inner")
              .withColumn("stock", F.col("stock").cast("bigint")))
     arrival = ["received_at", "request_id"]
+    demand = lines.groupBy("product_id").agg(F.sum("qty").alias("demand"))
+    lines = lines.join(demand, "product_id").where(F.col("demand") > F.col("stock")).select(*lines.columns)
     # the arrival order never changes, so lines are range-partitioned once
     lines = stage_ranges(lines, arrival, partition_by=["product_id"])
     request = Window.partitionBy("request_id")
@@ -308,15 +316,18 @@ def admit_orders(candidates: DataFrame, products: DataFrame, max_rounds: int | N
         sums = prefix_sums(lines, arrival, ["qty"], partition_by=["product_id"])
         judged = pin(sums.select(*lines.columns, F.when(cannot, False).when(sure, True).alias("admitted")))
         settled.append(judged.where(F.col("admitted").isNotNull()).select("request_id", "admitted"))
-        taken = judged.where("admitted").groupBy("product_id").agg(F.sum("qty").alias("taken"))
-        lines = (judged.where(F.col("admitted").isNull()).join(taken, "product_id", "left")
-                 .withColumn("stock", F.col("stock") - F.coalesce("taken", F.lit(0)))
-                 .select(*lines.columns))
+        is_open = F.col("admitted").isNull()
+        totals = judged.groupBy("product_id").agg(
+            F.coalesce(F.sum(F.when(F.col("admitted"), F.col("qty"))), F.lit(0)).alias("taken"),
+            F.sum(F.when(is_open, F.col("qty"))).alias("demand"))
+        lines = (judged.where(is_open).join(totals, "product_id")
+                 .withColumn("stock", F.col("stock") - F.col("taken"))
+                 .where(F.col("demand") > F.col("stock")).select(*lines.columns))
     requests = candidates.select("request_id")
     if not settled:
         return requests.withColumn("admitted", F.lit(True))
     decided = reduce(DataFrame.unionByName, settled).distinct()
-    # a request without lines takes nothing, so it always fits
+    # a request without contested lines always fits
     return requests.join(decided, "request_id", "left").select(
         "request_id", F.coalesce("admitted", F.lit(True)).alias("admitted"))
 

@@ -62,6 +62,15 @@ def keep_years(df: DataFrame, years: Sequence[int] | None, column: str = "year")
     return df.where(F.col(column).isin(years))
 
 
+def in_years(time: str, years: Sequence[int | None]) -> Column:
+    """Whether a timestamp column lies in one of ``years`` (null: it has no time), as ranges that prune files."""
+    start = lambda year: F.make_timestamp(*map(F.lit, (year, 1, 1, 0, 0, 0)))
+    kept = F.lit(False)
+    for year in years:
+        kept |= F.col(time).isNull() if year is None else (F.col(time) >= start(year)) & (F.col(time) < start(year + 1))
+    return kept
+
+
 def whole_number_text(value: Column) -> Column:
     """Round half to even to a whole number and add comma thousands separators."""
     return F.format_number(F.bround(value, 0), 0)

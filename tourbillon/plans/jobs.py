@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tourbillon.operators import (
     approx, behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
 from tourbillon.plans import (
-    forecast_job, intake_jobs, merge_job, refresh, shop_job, training_job, warehouse_job)
+    forecast_job, intake_jobs, merge_job, refresh, refresh_job, shop_job, training_job, warehouse_job)
 from tourbillon.session import pin, prepare, scratch_path
 from tourbillon.sources import tables
 from tourbillon.sources.runs import RunFolder
@@ -494,6 +494,15 @@ def intake_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
         _read(spark, root, "order_requests"), scratch_path(spark, "shop"))
 
 
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Build the warehouse, take in both request logs, and write the years they add to again; returns rows by year."""
+    stored, out = tables.read_raw(spark, root), scratch_path(spark, "refreshed")
+    refresh_job.refresh_warehouse(spark, stored, f"{out}/intake", f"{out}/warehouse")
+    shop_job.take_in(spark, stored, _read(spark, root, "event_requests"), _read(spark, root, "order_requests"),
+                     f"{out}/intake")
+    return refresh_job.refresh_warehouse(spark, stored, f"{out}/intake", f"{out}/warehouse")
+
+
 def _event_id_base(spark: SparkSession, root: str) -> Column:
     return intake_jobs.next_id(_read(spark, root, "web_events"))
 

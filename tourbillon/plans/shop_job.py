@@ -18,17 +18,19 @@ from tourbillon.sources import schemas
 from tourbillon.sources.runs import RunFolder
 
 
-def current_shop(spark: SparkSession, stored: Mapping[str, DataFrame], intake_root: str) -> dict[str, DataFrame]:
-    """The five shop tables with everything that committed intake runs added or changed."""
+def current_shop(spark: SparkSession, stored: Mapping[str, DataFrame], intake_root: str,
+                 orders_before: int | None = None, events_before: int | None = None) -> dict[str, DataFrame]:
+    """The five shop tables with everything that committed intake runs (below the given ones) added or changed."""
     orders, events = RunFolder(spark, f"{intake_root}/orders"), RunFolder(spark, f"{intake_root}/events")
-    stock = orders.latest("products", schemas.PRODUCTS)
+    stock = orders.latest("products", schemas.PRODUCTS, orders_before)
+    added = lambda table, schema: orders.read(table, schema, orders_before)
     return {
         "products": stored["products"] if stock is None else stock,
-        "customers": stored["customers"].unionByName(orders.read("customers", schemas.CUSTOMERS)),
-        "shop_orders": stored["shop_orders"].unionByName(orders.read("orders", schemas.SHOP_ORDERS)),
-        "order_items": stored["order_items"].unionByName(orders.read("order_items", schemas.ORDER_ITEMS)),
-        "web_events": stored["web_events"].unionByName(events.read("events", schemas.WEB_EVENTS))
-                                          .unionByName(orders.read("purchase_events", schemas.WEB_EVENTS)),
+        "customers": stored["customers"].unionByName(added("customers", schemas.CUSTOMERS)),
+        "shop_orders": stored["shop_orders"].unionByName(added("orders", schemas.SHOP_ORDERS)),
+        "order_items": stored["order_items"].unionByName(added("order_items", schemas.ORDER_ITEMS)),
+        "web_events": stored["web_events"].unionByName(events.read("events", schemas.WEB_EVENTS, events_before))
+                                          .unionByName(added("purchase_events", schemas.WEB_EVENTS)),
     }
 
 

@@ -7,10 +7,11 @@ re-deriving the facts, and every table reflects the same completed facts.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tourbillon.functions.columns import in_years
 from tourbillon.operators import scoring, warehouse
 from tourbillon.session import prepare
 from tourbillon.sources import tables
@@ -44,6 +45,18 @@ def marts(facts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+def _stored(spark: SparkSession, built: Mapping[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """The tables as written; one without rows has no files to take a schema from."""
+    return {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name)) for name, df in built.items()}
+
+
+def _write_marts(spark: SparkSession, written: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """Replace the marts by those of the facts as written; returns all tables."""
+    summaries = marts(written)
+    tables.write_tables(summaries, out_root)
+    return written | _stored(spark, summaries, out_root)
+
+
 def write_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
     """Replace the ten derived tables under ``out_root``; returns them as written.
 
@@ -52,14 +65,28 @@ def write_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], out_root:
     """
     built = dimensions_and_facts(raw)
     tables.write_tables(built, out_root)
-    # a fact table without rows has no files to take a schema from
-    written = {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name))
-               for name, df in built.items()}
-    summaries = marts(written)
-    tables.write_tables(summaries, out_root)
-    written |= {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name))
-                for name, df in summaries.items()}
-    return written
+    return _write_marts(spark, _stored(spark, built, out_root), out_root)
+
+
+def rewrite_years(spark: SparkSession, raw: Mapping[str, DataFrame], years: Mapping[str, Sequence[int | None]],
+                  out_root: str) -> dict[str, DataFrame]:
+    """Bring a warehouse up to date with ``raw``, of which only ``years`` of each fact table have changed.
+
+    Only the files of those years are replaced, from the raw rows of the same
+    years, so a repeated call leaves the same tables.  Null stands for rows
+    without a time.  Dimensions and marts are small beside the facts and are
+    replaced as a whole.
+    """
+    changed = {"shop_orders": years["fact_orders"], "web_events": years["fact_events"]}
+    recent = {name: raw[name].where(in_years("created_at", which)) for name, which in changed.items()}
+    facts = dimensions_and_facts({**raw, **recent})
+    built = facts | {"dim_date": warehouse.dim_date(raw["shop_orders"])}
+    tables.write_tables({name: df for name, df in built.items() if name not in tables.PARTITION_COLUMNS}, out_root)
+    for name, column in tables.PARTITION_COLUMNS.items():
+        if years[name]:
+            (built[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(column).parquet(tables.table_path(out_root, name)))
+    return _write_marts(spark, _stored(spark, built, out_root), out_root)
 
 
 def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:

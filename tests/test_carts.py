@@ -71,3 +71,42 @@ def test_multi_level_fold_matches_step_by_step(spark, monkeypatch):
     got = {(r["session_id"], r["product_id"]): (r["qty"], r["unit_price"])
            for r in carts.cart_lines(df).collect()}
     assert got == replay(rows)
+
+
+def outcomes(rows):
+    """Units added, bought, removed and abandoned, and abandoned value, by walking the log."""
+    carts_now, found = {}, {}
+    for session, seq, action, product, price in sorted(set(rows), key=lambda r: (r[0], r[1])):
+        cart = carts_now.setdefault(session, {})
+        if action == "checkout":
+            for held, (qty, _) in cart.items():
+                found[held][1] += qty
+            cart.clear()
+            continue
+        qty, paid = cart.get(product, (0, price))
+        if product is None or action not in ("add", "inc", "dec", "remove") or not (qty or action == "add"):
+            continue
+        counts = found.setdefault(product, [0, 0, 0, 0, Decimal(0)])
+        after = {"add": qty + 1, "inc": qty + 1, "dec": qty - 1, "remove": 0}[action]
+        counts[0 if after > qty else 2] += abs(after - qty)
+        cart[product] = (after, paid)
+        if not after:
+            del cart[product]
+    for cart in carts_now.values():
+        for held, (qty, paid) in cart.items():
+            found[held][3] += qty
+            found[held][4] += qty * (paid or 0)
+    return {product: tuple(counts) for product, counts in found.items()}
+
+
+def test_outcomes_match_a_walk_of_the_log_in_chunks_of_any_size(spark, monkeypatch):
+    rng = random.Random(8)
+    actions = ["add", "add", "add", "inc", "inc", "dec", "dec", "remove", "checkout", "ADD", None]
+    rows = [(f"s{s}", seq, rng.choice(actions), rng.choice([None, 1, 2]), rng.choice([None, Decimal("9.50"), Decimal("4.00")]))
+            for s in range(12) for seq in range(5, rng.randrange(7, 60))]
+    log = spark.createDataFrame(rows + rows[:20], schemas.CART_ACTIONS).repartition(3)
+    for fanout in (1024, 4):
+        monkeypatch.setattr(carts, "FANOUT", fanout)
+        found = carts.cart_outcomes(log).collect()
+        assert {r.product_id: tuple(r[2:]) for r in found} == outcomes(rows)
+    assert carts.cart_outcomes(log.limit(0)).collect() == []

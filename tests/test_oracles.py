@@ -6,8 +6,8 @@ import pytest
 
 from tests.oracle import assert_same, duck
 from tourbillon.operators import (
-    behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
-from tourbillon.plans import jobs, merge_job, warehouse_job
+    backtest, behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
+from tourbillon.plans import jobs, merge_job, revenue_job, warehouse_job
 from tourbillon.sources import tables
 
 CASES = {
@@ -76,6 +76,9 @@ CASES = {
     "purchase_events_line": (jobs.purchase_events_line, intake.PURCHASE_EVENTS_LINE_SQL),
     "cohort_retention": (jobs.cohort_retention, behaviour.COHORT_RETENTION_SQL),
     "merge_customers": (jobs.merge_customers, merge_job.MERGE_CUSTOMERS_SQL),
+    "cart_outcomes": (jobs.cart_outcomes, carts.CART_OUTCOMES_SQL),
+    "revenue_gap": (jobs.revenue_gap, revenue_job.REVENUE_GAP_SQL),
+    "recommendation_backtest": (jobs.recommendation_backtest, backtest.RECOMMENDATION_BACKTEST_SQL),
     "ingest_orders": (jobs.ingest_orders, intake.INGEST_ORDERS_SQL),
 }
 

@@ -46,3 +46,22 @@ def test_refresh_writes_changed_years_and_equals_a_full_build(spark, small_root,
     again = refresh_job.refresh_warehouse(spark, stored, intake_root, out).collect()
     assert not any(r.rewritten for r in again) and fact_files(out) == now
     assert sorted(r[:3] for r in again if r.year) == sorted(r[:3] for r in found if r.year)
+
+
+def test_new_rows_are_appended_once_and_equal_a_full_build(spark, small_root, scratch):
+    raw, out = tables.read_raw(prepare(spark), small_root), f"{scratch}/warehouse"
+    late = {"shop_orders": "id % 90 = 7", "order_items": "order_id % 90 = 7", "web_events": "id % 500 = 3"}
+    warehouse_job.write_warehouse(spark, raw | {name: raw[name].where(f"NOT ({rule})") for name, rule in late.items()}, out)
+    before, new = fact_files(out), {name: raw[name].where(rule) for name, rule in late.items()}
+    found = refresh_job.bring_in(spark, new, raw["products"], raw["customers"], out).collect()
+    now = fact_files(out)
+    assert all(files <= now[key] for key, files in before.items())
+    grown = {key for key in now if now[key] != before.get(key)}
+    year = lambda r: "__HIVE_DEFAULT_PARTITION__" if r.year is None else r.year
+    assert {f"{r.table_name}/year={year(r)}" for r in found if r.rewritten} == grown
+    assert sum(r.added_rows for r in found if r.table_name == "fact_orders") == new["shop_orders"].count() > 0
+    for name, wanted in warehouse_job.write_warehouse(spark, raw, f"{scratch}/full").items():
+        got = spark.read.schema(wanted.schema).parquet(tables.table_path(out, name))
+        assert got.exceptAll(wanted).isEmpty() and wanted.exceptAll(got).isEmpty(), name
+    again = refresh_job.bring_in(spark, new, raw["products"], raw["customers"], out).collect()
+    assert not any(r.added_rows or r.rewritten for r in again) and fact_files(out) == now

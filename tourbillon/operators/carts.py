@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tourbillon.operators.ordering import running_totals
 from tourbillon.session import pin
 
 LINE_ACTIONS = ("add", "inc", "dec")
@@ -41,8 +42,9 @@ def _summary(start, net, low, price) -> Column:
 
 
 def action_summary(action: Column, price: Column) -> Column:
-    """The four numbers of a single add, inc or dec."""
+    """The four numbers of a single add, inc, dec or remove; a remove empties the line from any quantity."""
     return (F.when(action == "add", _summary(1, 1, 1, price))
+            .when(action == "remove", _summary(0, 0, -_NEVER, None))
             .when(action == "inc", _summary(0, 1, 1, None))
             .otherwise(_summary(0, -1, -1, None)))
 
@@ -106,6 +108,85 @@ def cart_totals(lines: DataFrame) -> DataFrame:
                    F.lit(0)).cast("decimal(38,2)").alias("cart_total"))
 
 
+_LINE = ("session_id", "product_id", "round")
+_STATES = "array<struct<seq: bigint, state: struct<start: bigint, net: bigint, low: bigint, price: decimal(18,2)>>>"
+
+
+def _entry_states(steps: DataFrame, levels: int) -> DataFrame:
+    """Bounded chunks of each line's steps, in order, with the state in which the chunk finds the line.
+
+    Chunks are summed up level by level; the states then pass down from the
+    whole history to its parts.
+    """
+    chunk = F.floor(F.col("seq") / FANOUT).cast("bigint")
+
+    def gather(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_LINE, chunk.alias("seq")).agg(
+            F.array_sort(F.collect_list(F.struct(F.col("seq").alias("k"), F.col("summary").alias("v")))).alias("entries"))
+
+    empty = _summary(0, 0, _NEVER, None)
+    chunks = [gather(steps)]
+    for _ in range(levels - 1):
+        folded = F.aggregate("entries", empty, lambda acc, e: compose(acc, e["v"]))
+        chunks.append(gather(chunks[-1].select(*_LINE, "seq", folded.alias("summary"))))
+    found = chunks.pop().withColumn("state", empty)
+    while chunks:
+        before = F.aggregate(
+            "entries", F.struct(F.col("state").alias("state"), F.array().cast(_STATES).alias("seen")),
+            lambda acc, e: F.struct(compose(acc["state"], e["v"]).alias("state"), F.concat(acc["seen"], F.array(
+                F.struct(e["k"].alias("seq"), acc["state"].alias("state"))).cast(_STATES)).alias("seen")))
+        states = found.select(*_LINE, F.explode(before["seen"]).alias("e")).select(*_LINE, "e.seq", "e.state")
+        found = chunks.pop().join(states, [*_LINE, "seq"])
+    return found
+
+
+def cart_outcomes(actions: DataFrame) -> DataFrame:
+    """What became of the units put in carts, per product.
+
+    A unit enters with each add, and each inc of a line in the cart.  It is
+    bought if a checkout finds it there, removed by a dec or remove, and
+    otherwise abandoned.  Abandoned units are priced like cart lines.
+    """
+    known = actions.where((F.col("action") == "checkout") | (
+        F.col("product_id").isNotNull() & F.col("action").isin(*LINE_ACTIONS, "remove")))
+    known = known.dropDuplicates(["session_id", "seq"]).withColumn("checkout", (F.col("action") == "checkout").cast("int"))
+    # checkouts before an action tell apart the carts that a session fills one after another
+    carts = pin(running_totals(known, ["seq"], ["checkout"], ["session_id"], suffix="s_before"))
+    checkouts = carts.groupBy("session_id").agg(F.sum("checkout").alias("checkouts"))
+    bounds = carts.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    span = bounds["hi"] - bounds["lo"] if bounds["hi"] is not None else 0
+    levels = 1
+    while FANOUT ** levels <= span:
+        levels += 1
+    steps = carts.where("checkout = 0").select(
+        "session_id", "product_id", F.col("checkouts_before").alias("round"),
+        (F.col("seq") - F.lit(bounds["lo"] or 0)).alias("seq"),
+        action_summary(F.col("action"), F.col("unit_price")).alias("summary"))
+
+    def walk(acc: Column, entry: Column) -> Column:
+        step = entry["v"]
+        enters = (step["start"] == 1) | ((step["net"] == 1) & (acc["state"]["start"] > 0))
+        return F.struct(compose(acc["state"], step).alias("state"), (acc["added"] + enters.cast("bigint")).alias("added"))
+
+    value = lambda state: F.coalesce(state["start"] * state["price"], F.lit(0)).cast("decimal(38,2)")
+    walked = _entry_states(steps, levels).select(*_LINE, "state", F.aggregate(
+        "entries", F.struct(F.col("state").alias("state"), F.lit(0).cast("bigint").alias("added")), walk).alias("end"))
+    # what a line holds at its end is the sum of the changes over its chunks
+    lines = walked.groupBy(*_LINE).agg(
+        F.sum("end.added").alias("added"), F.sum(F.col("end.state.start") - F.col("state.start")).alias("held"),
+        F.sum(value(F.col("end.state")) - value(F.col("state"))).alias("value"))
+    is_open = F.col("round") == F.col("checkouts")
+    sessions = lines.join(checkouts, "session_id").groupBy("product_id", "session_id").agg(
+        F.sum("added").alias("added"), F.sum(F.when(is_open, 0).otherwise(F.col("held"))).alias("bought"),
+        F.sum(F.when(is_open, F.col("held")).otherwise(0)).alias("abandoned"),
+        F.sum(F.when(is_open, F.col("value")).otherwise(0)).alias("value"))
+    total = lambda column: F.sum(column).cast("bigint")
+    return sessions.where("added > 0").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("sessions"), total("added").alias("units_added"), total("bought").alias("units_bought"),
+        (total("added") - total("bought") - total("abandoned")).alias("units_removed"),
+        total("abandoned").alias("units_abandoned"), F.sum("value").cast("decimal(38,2)").alias("abandoned_value"))
+
+
 # Reference SQL (DuckDB): a recursive walk per line after its last reset.
 
 CART_LINES_SQL = """
@@ -142,3 +223,30 @@ SELECT session_id, sum(qty)::BIGINT AS item_count,
        coalesce(sum(qty * unit_price) FILTER (WHERE unit_price IS NOT NULL), 0)::DECIMAL(38,2) AS cart_total
 FROM ({CART_LINES_SQL}) GROUP BY session_id
 """
+
+CART_OUTCOMES_SQL = """
+WITH RECURSIVE d AS (SELECT DISTINCT ON (session_id, seq) * FROM cart_actions),
+r AS (SELECT *, count(*) FILTER (WHERE action = 'checkout') OVER (PARTITION BY session_id ORDER BY seq) AS round,
+             count(*) FILTER (WHERE action = 'checkout') OVER (PARTITION BY session_id) AS rounds FROM d),
+steps AS (SELECT *, row_number() OVER (PARTITION BY session_id, product_id, round ORDER BY seq) AS k
+          FROM r WHERE product_id IS NOT NULL AND action IN ('add', 'inc', 'dec', 'remove')),
+walk AS (
+  SELECT session_id, product_id, round, rounds, k, (action = 'add')::BIGINT AS qty, (action = 'add')::BIGINT AS added,
+         0::BIGINT AS removed, CASE WHEN action = 'add' THEN unit_price END AS price
+  FROM steps WHERE k = 1
+  UNION ALL
+  SELECT w.session_id, w.product_id, w.round, w.rounds, s.k,
+         CASE WHEN s.action = 'remove' THEN 0 WHEN s.action = 'add' THEN w.qty + 1 WHEN w.qty = 0 THEN 0
+              WHEN s.action = 'inc' THEN w.qty + 1 ELSE w.qty - 1 END,
+         w.added + (s.action = 'add' OR s.action = 'inc' AND w.qty > 0)::BIGINT,
+         w.removed + CASE WHEN s.action = 'remove' THEN w.qty WHEN s.action = 'dec' AND w.qty > 0 THEN 1 ELSE 0 END,
+         CASE WHEN s.action = 'add' AND w.qty = 0 THEN s.unit_price ELSE w.price END
+  FROM walk w JOIN steps s ON s.session_id = w.session_id AND s.product_id = w.product_id
+                          AND s.round = w.round AND s.k = w.k + 1),
+ends AS (SELECT * FROM walk QUALIFY k = max(k) OVER (PARTITION BY session_id, product_id, round))
+SELECT product_id, count(DISTINCT session_id) FILTER (WHERE added > 0) AS sessions, sum(added)::BIGINT AS units_added,
+       coalesce(sum(qty) FILTER (WHERE round < rounds), 0)::BIGINT AS units_bought, sum(removed)::BIGINT AS units_removed,
+       coalesce(sum(qty) FILTER (WHERE round = rounds), 0)::BIGINT AS units_abandoned,
+       coalesce(sum(qty * price) FILTER (WHERE round = rounds), 0)::DECIMAL(38,2) AS abandoned_value
+FROM ends GROUP BY product_id HAVING sum(added) > 0
+"""

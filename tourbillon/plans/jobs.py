@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tourbillon.operators import (
-    approx, behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring, warehouse)
+    approx, backtest, behaviour, carts, catalog, intake, models, recommend, reports, rules, scoring,
+    warehouse)
 from tourbillon.plans import (
-    forecast_job, intake_jobs, merge_job, refresh, refresh_job, shop_job, training_job, warehouse_job)
+    demand_job, forecast_job, intake_jobs, merge_job, refresh, refresh_job, revenue_job, shop_job, training_job,
+    warehouse_job)
 from tourbillon.session import pin, prepare, scratch_path
 from tourbillon.sources import tables
 from tourbillon.sources.runs import RunFolder
@@ -71,6 +73,11 @@ def cart_totals(spark: SparkSession, root: str) -> DataFrame:
     return carts.cart_totals(carts.cart_lines(_read(spark, root, "cart_actions")))
 
 
+def cart_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Units put in carts per product, and whether they were bought, removed or abandoned."""
+    return carts.cart_outcomes(_read(spark, root, "cart_actions"))
+
+
 # Warehouse -----------------------------------------------------------------
 
 def coerce_timestamps(spark: SparkSession, root: str) -> DataFrame:
@@ -290,6 +297,25 @@ def cross_sell_summary(spark: SparkSession, root: str) -> DataFrame:
         rfm_base(spark, root), recommend.customer_recommendations(matrix, recs), recs)
 
 
+def _sales(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return tuple(_read(spark, root, name) for name in ("shop_orders", "order_items", "products"))
+
+
+def recommendation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations of a year ago against later purchases, beside those of the best sellers."""
+    return backtest.recommendation_backtest(*_sales(spark, root))
+
+
+def revenue_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Difference between order and product revenue per month and cause."""
+    return revenue_job.revenue_gap(spark, *_sales(spark, root), scratch_path(spark, "revenue-gap"))
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units expected per product and month, for the past year and the next."""
+    return demand_job.demand_forecast(spark, *_sales(spark, root), scratch_path(spark, "demand"))
+
+
 # Intake ------------------------------------------------------------------------
 
 def _next_id(df: DataFrame) -> Column:
@@ -494,7 +520,7 @@ def intake_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
         _read(spark, root, "order_requests"), scratch_path(spark, "shop"))
 
 
-def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def refresh_after_intake(spark: SparkSession, root: str) -> DataFrame:
     """Build the warehouse, take in both request logs, and write the years they add to again; returns rows by year."""
     stored, out = tables.read_raw(spark, root), scratch_path(spark, "refreshed")
     refresh_job.refresh_warehouse(spark, stored, f"{out}/intake", f"{out}/warehouse")

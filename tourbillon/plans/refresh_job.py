@@ -1,6 +1,7 @@
-"""Warehouse refresh after intake: only the years that new orders and events fall in are written again.
+"""Warehouse refresh: only the years that new orders and events fall in are written.
 
-The warehouse remembers which intake runs it holds.  A refresh looks at the
+``bring_in`` appends rows that arrived by any way.  ``refresh_warehouse`` follows
+the runs of the intake jobs: the warehouse remembers which intake runs it holds.  A refresh looks at the
 rows of later runs, finds their years, and replaces the fact files of those
 years.  What it holds is recorded last, so a refresh that dies half-way is
 simply done again.
@@ -13,8 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tourbillon.operators import warehouse
 from tourbillon.plans import shop_job, warehouse_job
-from tourbillon.session import prepare
+from tourbillon.session import pin, prepare
 from tourbillon.sources import schemas, tables
 from tourbillon.sources.runs import RunFolder
 
@@ -69,6 +71,47 @@ def refresh_warehouse(spark: SparkSession, stored: Mapping[str, DataFrame], inta
     return _year_counts(written, years)
 
 
+def bring_in(spark: SparkSession, new: Mapping[str, DataFrame], products: DataFrame, customers: DataFrame,
+             out_root: str) -> DataFrame:
+    """Append new rows of shop_orders, order_items and web_events to the warehouse under ``out_root``.
+
+    ``products`` and ``customers`` are complete.  Rows whose id the warehouse
+    holds are left out, so a call that failed half-way, or rows that arrive
+    again, add nothing twice.  Files already written stay as they are;
+    dimensions and marts are replaced.  Returns one row per fact table and
+    year (null: rows without a time): table_name, year, row_count, added_rows
+    and rewritten, whether anything was written for that year.
+    """
+    prepare(spark)
+    ids = {"fact_orders": "order_id", "fact_order_items": "id", "fact_events": "id"}
+    stored = {name: spark.read.parquet(tables.table_path(out_root, name)) for name in warehouse_job.DIMENSIONS_AND_FACTS}
+    added = {}
+
+    def append(name: str, rows: DataFrame) -> None:
+        held = stored[name].select(ids[name])
+        added[name] = pin(rows.join(held, ids[name], "left_anti").select(*stored[name].columns))
+        added[name].write.mode("append").partitionBy("year").parquet(tables.table_path(out_root, name))
+        stored[name] = spark.read.schema(stored[name].schema).parquet(tables.table_path(out_root, name))
+
+    append("fact_orders", warehouse.fact_orders(new["shop_orders"]))
+    append("fact_order_items", warehouse.fact_order_items(new["order_items"], stored["fact_orders"], products))
+    append("fact_events", warehouse.fact_events(new["web_events"]))
+    tables.write_tables({
+        "dim_customers": warehouse.dim_customers(customers), "dim_products": warehouse.dim_products(products),
+        "dim_date": warehouse.dim_date(stored["fact_orders"])}, out_root)
+    warehouse_job.write_marts(spark, stored, out_root)
+
+    counts = None
+    for name in ids:
+        rows = stored[name].groupBy("year").agg(F.count(F.lit(1)).alias("row_count")).alias("all")
+        fresh = added[name].groupBy("year").agg(F.count(F.lit(1)).alias("added_rows")).alias("new")
+        rows = rows.join(fresh, F.col("all.year").eqNullSafe(F.col("new.year")), "left").select(
+            F.lit(name).alias("table_name"), "all.year", "row_count", F.coalesce("added_rows", F.lit(0)).alias("added_rows"),
+            F.col("added_rows").isNotNull().alias("rewritten"))
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts
+
+
 def _year_counts(written: Mapping[str, DataFrame], years: Mapping[str, list[int | None]] | None) -> DataFrame:
     counts = []
     for name in tables.PARTITION_COLUMNS:

@@ -50,7 +50,7 @@ def _stored(spark: SparkSession, built: Mapping[str, DataFrame], out_root: str)
     return {name: spark.read.schema(df.schema).parquet(tables.table_path(out_root, name)) for name, df in built.items()}
 
 
-def _write_marts(spark: SparkSession, written: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+def write_marts(spark: SparkSession, written: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
     """Replace the marts by those of the facts as written; returns all tables."""
     summaries = marts(written)
     tables.write_tables(summaries, out_root)
@@ -65,7 +65,7 @@ def write_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], out_root:
     """
     built = dimensions_and_facts(raw)
     tables.write_tables(built, out_root)
-    return _write_marts(spark, _stored(spark, built, out_root), out_root)
+    return write_marts(spark, _stored(spark, built, out_root), out_root)
 
 
 def rewrite_years(spark: SparkSession, raw: Mapping[str, DataFrame], years: Mapping[str, Sequence[int | None]],
@@ -86,7 +86,7 @@ def rewrite_years(spark: SparkSession, raw: Mapping[str, DataFrame], years: Mapp
         if years[name]:
             (built[name].write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(column).parquet(tables.table_path(out_root, name)))
-    return _write_marts(spark, _stored(spark, built, out_root), out_root)
+    return write_marts(spark, _stored(spark, built, out_root), out_root)
 
 
 def build_warehouse(spark: SparkSession, raw_root: str, out_root: str) -> DataFrame:

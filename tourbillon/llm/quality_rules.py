@@ -33,12 +33,15 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(_blanked(text), " "), "")
 
 
+def _bucket(buckets: int, *words: Column) -> Column:
+    return F.pmod(F.xxhash64(*words), F.lit(buckets)).cast("int")
+
+
 def _buckets(words: Column, buckets: int) -> Column:
     """Buckets of all words, then of all pairs of neighbouring words."""
-    bucket = lambda hashed: F.pmod(hashed, F.lit(buckets)).cast("int")
     before = F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(before, F.slice(words, 2, 1 << 30), lambda a, b: bucket(F.xxhash64(a, b)))
-    return F.concat(F.transform(words, lambda word: bucket(F.xxhash64(word))), pairs)
+    pairs = F.zip_with(before, F.slice(words, 2, 1 << 30), lambda a, b: _bucket(buckets, a, b))
+    return F.concat(F.transform(words, lambda word: _bucket(buckets, word)), pairs)
 
 
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> np.ndarray:
@@ -50,8 +53,12 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, p
     """
     counts = np.zeros((2, buckets))
     for side, rows in enumerate((docs.join(trusted, "id", "left_semi"), docs)):
-        hashed = rows.select(F.explode(_buckets(words_of(F.col("text")), buckets)).alias("bucket"))
-        for bucket, count in hashed.groupBy("bucket").count().collect():
+        # one row per word, so that words are hashed in generated code; the last word has no next one
+        words = rows.select(words_of(F.col("text")).alias("word"))
+        pairs = words.select(F.inline(F.arrays_zip("word", F.slice("word", 2, 1 << 30).alias("next"))).alias("word", "next"))
+        hashed = pairs.select(F.stack(F.lit(2), _bucket(buckets, F.col("word")), F.when(
+            F.col("next").isNotNull(), _bucket(buckets, F.col("word"), F.col("next")))).alias("bucket"))
+        for bucket, count in hashed.where(F.col("bucket").isNotNull()).groupBy("bucket").count().collect():
             counts[side, bucket] = count
     good, every = counts
     expected = every * good.sum() / max(every.sum(), 1)
@@ -88,6 +95,7 @@ def apply_rules(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", tex
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
     ratios = bucket_ratios(texts, trusted.select(F.col(doc_id).alias("id")), buckets)
+
     blank = _blanked(F.col("text"))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^ \t-\r]"))
     rows = texts.select(

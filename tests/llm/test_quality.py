@@ -9,8 +9,10 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from tests.llm.frames import documents, random_texts
+from tourbillon.llm import licences
 from tourbillon.llm.licences import TEMPLATES, scan_licences
 from tourbillon.llm.line_quality import LineModel, fit_line_model, quality, read_lines, score_quality
 from tourbillon.llm.quality_rules import apply_rules
@@ -101,5 +103,20 @@ def test_licences_inside_longer_lines_and_comments(spark):
         **{f"Copyright 2023 Jane Doe\n\n{wrapped(notice)}\nimport os": [licence] for licence, notice in by_licence.items()}}
     assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause"} <= set(by_licence)
     rows = {r["id"]: r for r in scan_licences(documents(spark, list(texts))).collect()}
-    for i, licences in enumerate(texts.values()):
-        assert rows[i]["licences"] == licences and rows[i]["n_notices"] == len(licences)
+    for i, names in enumerate(texts.values()):
+        assert rows[i]["licences"] == names and rows[i]["n_notices"] == len(names)
+
+
+def test_overlapping_matches_keep_the_best_in_texts_of_any_length(spark):
+    rng = random.Random(4)
+    texts = [[(-rng.choice([0.8, 0.9, 1.0]), -rng.randrange(1, 9), rng.choice("ab"), rng.randrange(limit)) for _ in range(count)]
+             for limit, count in ((1, 0), (5, 1), (60, 25), (400, 60), (9000, 1500))]
+    match = "struct<rank: double, shorter: int, licence: string, first: int>"
+    rows = spark.createDataFrame(list(enumerate(texts)), f"id int, matches array<{match}>")
+    found = {r.id: sorted(map(tuple, r.kept)) for r in rows.select("id", licences._apart(F.col("matches")).alias("kept")).collect()}
+    for i, matches in enumerate(texts):
+        kept = []
+        for m in sorted(matches):
+            if all(m[3] > k[3] - k[1] or k[3] > m[3] - m[1] for k in kept):
+                kept.append(m)
+        assert found[i] == sorted(kept)

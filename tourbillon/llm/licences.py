@@ -199,13 +199,29 @@ def _matches(template: Column, min_dice: float) -> Column:
 _MATCH = "struct<rank: double, shorter: int, licence: string, first: int>"
 
 
-def _apart(matches: Column) -> Column:
+def _best(matches: Column) -> Column:
     """Matches without those that overlap a better one."""
     overlap = lambda a, b: (a["first"] <= b["first"] - b["shorter"]) & (b["first"] <= a["first"] - a["shorter"])
     return F.aggregate(F.array_sort(matches), F.array().cast(f"array<{_MATCH}>"), lambda kept, match: F.when(
         F.exists(kept, lambda k: overlap(k, match)), kept).otherwise(F.concat(kept, F.array(match.cast(_MATCH)))))
 
 
+def _apart(matches: Column) -> Column:
+    """The same for a whole text: a sweep in text order compares only matches that touch, directly or through others."""
+    none = F.array().cast(f"array<{_MATCH}>")
+    placed = F.array_sort(F.transform(matches, lambda m: F.struct(m["first"].alias("at"), m.cast(_MATCH).alias("match"))))
+
+    def sweep(acc: Column, entry: Column) -> Column:
+        match, apart = F.array(entry["match"]), entry["at"] > acc["end"]
+        return F.struct(
+            F.greatest(acc["end"], entry["at"] - entry["match"]["shorter"]).alias("end"),
+            F.when(apart, match).otherwise(F.concat(acc["open"], match)).alias("open"),
+            F.when(apart, F.concat(acc["kept"], _best(acc["open"]))).otherwise(acc["kept"]).alias("kept"))
+
+    start = F.struct(F.lit(-1).alias("end"), none.alias("open"), none.alias("kept"))
+    return F.aggregate(placed, start, sweep, lambda acc: F.concat(acc["kept"], _best(acc["open"])))
+
+
 def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: tuple = TEMPLATES, min_dice: float = MIN_DICE) -> DataFrame:
     """Licences whose notices appear in each row.

@@ -106,6 +106,22 @@ def test_funnel_stream_equals_monthly_counts(spark, small_root, staged, tmp_path
     assert got == expected
 
 
+@pytest.mark.parametrize("stream, log, batch", [
+    (jobs.stream_events, "event_requests", jobs.ingest_events),
+    (jobs.stream_orders, "order_requests", jobs.ingest_orders),
+    (jobs.stream_funnel, "web_events", jobs.events_per_month)])
+def test_stream_reads_a_log_stored_as_a_folder_of_files(spark, small_root, tmp_path, stream, log, batch):
+    for name in os.listdir(small_root):
+        if name != f"{log}.parquet":
+            os.symlink(os.path.join(small_root, name), tmp_path / name)
+    folder = tmp_path / f"{log}.parquet"
+    folder.mkdir()
+    split_table(os.path.join(small_root, f"{log}.parquet"), str(folder), 3, repeat_last_in_next=False)
+    expected = batch(spark, small_root)
+    streamed = stream(spark, str(tmp_path)).select(*expected.columns).collect()
+    assert streamed and sorted(map(str, streamed)) == sorted(map(str, expected.collect()))
+
+
 def test_replayed_run_changes_nothing(spark, small_root, tmp_path):
     out = str(tmp_path / "out")
     requests = jobs._read(spark, small_root, "order_requests")

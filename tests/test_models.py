@@ -121,3 +121,12 @@ def test_dashboard_over_trained_models(spark, trained, tmp_path):
     assert shares == pytest.approx(1.0)
     assert written["customer_risk_value"] == counts["ml_segments"]
     assert written["recommendation_map"] == counts["ml_recommendations"]
+
+
+def test_training_rows_are_spread_over_tasks_by_their_number(spark):
+    rows = spark.range(1000).coalesce(1).toDF("customer_id")
+    spread = models.spread_rows(rows, rows_per_task=100)
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert spread.rdd.getNumPartitions() == 10 and max(r["count"] for r in sizes) < 200
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    assert models.spread_rows(rows).rdd.getNumPartitions() == 1

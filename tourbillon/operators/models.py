@@ -32,6 +32,22 @@ CHURN_DAYS = 365
 SEED = 42
 
 
+#: A learner keeps about half a kilobyte of each row in memory, so a task holds some 25 MB.
+ROWS_PER_TASK = 50_000
+
+
+def spread_rows(df: DataFrame, key: str = "customer_id", rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` dealt over as many tasks as its rows need; few rows are left where they are.
+
+    Stored feature tables are small for their number of rows, so Spark reads
+    them in a few large partitions, and every pass of a fit would run in those
+    few tasks.  Rows are ordered within a task because learners draw samples
+    by position.
+    """
+    tasks = -(-df.count() // rows_per_task)
+    return df if tasks <= 1 else df.repartition(tasks, key).sortWithinPartitions(key)
+
+
 # Segmentation ----------------------------------------------------------------------
 
 def scaler_stats(rfm: DataFrame, columns: Sequence[str] = RFM_COLUMNS) -> DataFrame:
@@ -75,7 +91,7 @@ def fit_clusters(z: DataFrame, k: int = 4, restarts: int = 10, seed: int = SEED,
     lower seed).
     """
     features = VectorAssembler(inputCols=[f"z_{c}" for c in RFM_COLUMNS],
-                               outputCol="features").transform(z).select("customer_id", "features")
+                               outputCol="features").transform(spread_rows(z)).select("customer_id", "features")
     features = features.persist()
     try:
         distinct = features.select("features").distinct().limit(k).count()
@@ -156,7 +172,7 @@ def fit_churn(train: DataFrame, features: Sequence[str] = CHURN_FEATURES, seed:
     forest = RandomForestClassifier(
         featuresCol="features", labelCol="churned", numTrees=num_trees, maxDepth=max_depth,
         featureSubsetStrategy="2", seed=seed, maxBins=64, minInstancesPerNode=1)
-    data = _as_double(train, features).withColumn("churned", F.col("churned").cast("double"))
+    data = _as_double(spread_rows(train), features).withColumn("churned", F.col("churned").cast("double"))
     return Pipeline(stages=[_assembler(features), forest]).fit(data)
 
 
@@ -256,7 +272,7 @@ def fit_ltv(train: DataFrame, features: Sequence[str] = LTV_FEATURES, seed: int
     """Gradient-boosted trees: 100 rounds, step 0.1, depth 3, squared loss."""
     gbt = GBTRegressor(featuresCol="features", labelCol="label", maxIter=rounds, stepSize=0.1,
                        maxDepth=3, lossType="squared", seed=seed, maxBins=64)
-    data = _as_double(train, features).withColumn("label", F.col("ltv").cast("double"))
+    data = _as_double(spread_rows(train), features).withColumn("label", F.col("ltv").cast("double"))
     return Pipeline(stages=[_assembler(features), gbt]).fit(data)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import fixtures
 from tourbillon.operators import rules
 from tourbillon.plans import refresh, warehouse_job
+from tourbillon.session import prepare
 from tourbillon.sources import tables
 from tourbillon.sources.runs import RunFolder
 
@@ -56,3 +57,14 @@ def test_uncommitted_run_stays_invisible(spark, tmp_path):
     assert folder.read("t").count() == 3
     folder.commit(1)
     assert folder.read("t").count() == 8
+
+
+def test_fact_tables_are_written_without_sorting_their_rows(spark, tmp_path):
+    prepare(spark)
+    spark.sql(f"CREATE TABLE rows_by_year (id BIGINT, year INT) USING parquet PARTITIONED BY (year) "
+              f"LOCATION '{tmp_path}'")
+    try:
+        plan = spark.sql("EXPLAIN INSERT INTO rows_by_year SELECT id, CAST(id % 4 AS INT) FROM range(100)").first()[0]
+        assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan
+    finally:
+        spark.sql("DROP TABLE rows_by_year")

@@ -15,7 +15,7 @@ from tests.llm.frames import documents, random_texts
 from tourbillon.llm import licences
 from tourbillon.llm.licences import TEMPLATES, scan_licences
 from tourbillon.llm.line_quality import LineModel, fit_line_model, quality, read_lines, score_quality
-from tourbillon.llm.quality_rules import apply_rules
+from tourbillon.llm.quality_rules import apply_rules, likely_trusted
 
 
 def test_marginals_equal_a_sum_over_all_labellings():
@@ -70,6 +70,13 @@ def test_rules_equal_plain_counts(spark):
     assert apply_rules(docs, docs.limit(0)).count() == len(texts)
 
 
+def test_few_other_texts_are_moved_to_find_the_trusted_ones(spark):
+    docs = spark.range(5000).selectExpr("if(id = 7, null, cast(id as int)) as id", "cast(id as string) as text")
+    trusted = spark.range(0, 9000, 9).union(spark.range(0, 90, 9)).union(spark.sql("select cast(null as long)"))
+    found = {r["id"] for r in likely_trusted(docs, trusted).collect()}
+    assert found >= set(range(0, 5000, 9)) and len(found) < 600 and None not in found
+
+
 def test_ratio_rejects_what_trusted_texts_avoid(spark):
     rng = random.Random(4)  # made-up prose and deliberately damaged words
     word = lambda: rng.choice(["the", "old", "clock", "keeps", "good", "time", "and", "strikes"]) + rng.choice("abcdefgh")

@@ -18,6 +18,7 @@ PRIOR = 20.0       # trusted words and pairs that a bucket is assumed to have be
 MIN_RATIO = -0.08  # texts with a lower mean log ratio are rejected
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
+MARKS = 1 << 26    # marks for ids of trusted texts; every task holds them, as 8 MB of bits
 
 
 def _blanked(text: Column) -> Column:
@@ -44,6 +45,22 @@ def _buckets(words: Column, buckets: int) -> Column:
     return F.concat(F.transform(words, lambda word: _bucket(buckets, word)), pairs)
 
 
+def likely_trusted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """Every row of ``docs`` with an id in ``trusted``, and a few others whose hashed id is marked as well.
+
+    Each task tells them apart on the spot, so other texts need not be moved to
+    be left out.  The marks do not grow; beyond tens of millions of trusted ids
+    they let more of the other texts through.
+    """
+    kind = docs.select("id").union(trusted.select("id")).schema["id"].dataType  # equal ids must have equal hashes
+    mark = F.pmod(F.xxhash64(F.col("id").cast(kind)), F.lit(MARKS))
+    part, place = F.bitmap_bucket_number(mark), F.bitmap_bit_position(mark)
+    marks = trusted.where(F.col("id").isNotNull()).groupBy(part.alias("part")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = docs.join(F.broadcast(marks), part == F.col("part")).where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return found.select(*docs.columns)
+
+
 def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, prior: float = PRIOR) -> np.ndarray:
     """Log ratio of the trusted share to the share of all words and pairs, by bucket.
 
@@ -52,7 +69,9 @@ def bucket_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, p
     per bucket and side.
     """
     counts = np.zeros((2, buckets))
-    for side, rows in enumerate((docs.join(trusted, "id", "left_semi"), docs)):
+    # Spark would do a semi join first, and so move every text
+    good_docs = likely_trusted(docs, trusted).join(trusted.distinct().hint("merge"), "id")
+    for side, rows in enumerate((good_docs, docs)):
         # one row per word, so that words are hashed in generated code; the last word has no next one
         words = rows.select(words_of(F.col("text")).alias("word"))
         pairs = words.select(F.inline(F.arrays_zip("word", F.slice("word", 2, 1 << 30).alias("next"))).alias("word", "next"))

@@ -1,10 +1,10 @@
 """Product recommendations from co-purchase quantities.
 
-The customer x product matrix stays in long form.  Cosine similarity is a
-sparse self-join on customer restricted to a < b: the join feeds a partial
-aggregate in the same stage, so only per-task sums of co-purchase products
-are shuffled, never raw pairs.  Per customer the pairs are bounded by the
-square of the catalog, which does not grow with orders.
+The customer x product matrix stays in long form.  Cosine similarity pairs
+the products of each customer.  One customer can hold a large part of a
+catalog, so baskets are cut into short pieces, and the pairs of pieces are
+dealt over as many tasks as the number of product pairs needs.  Each task adds
+up its pairs before they are shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tourbillon.session import pin
+
 SCORE_DIGITS = 9
+#: Products in one piece of a basket.
+PIECE = 256
+#: A sum takes about 100 bytes, so a task holds some 100 MB of them.
+PAIRS_PER_TASK = 1_000_000
 
 
 def purchase_matrix(item_facts: DataFrame) -> DataFrame:
@@ -31,6 +37,32 @@ def purchase_matrix_wide(matrix: DataFrame, product_ids: list[int]) -> DataFrame
     return wide.fillna(0, subset=[str(p) for p in product_ids])
 
 
+def basket_pieces(cells: DataFrame, pairs_per_task: int = PAIRS_PER_TASK, piece: int = PIECE) -> DataFrame:
+    """Each two pieces (``left``, ``right``) of a customer's basket, dealt over as many tasks as their pairs need."""
+    baskets = pin(cells.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.sort_array(F.collect_list(F.struct("product_id", "quantity"))).alias("items"))
+        .where(F.size("items") > 1))
+    size = F.size("items").cast("long")
+    pairs = baskets.agg(F.coalesce(F.sum(size * (size - 1)), F.lit(0))).first()[0] // 2
+    pieces = F.transform(F.sequence(F.lit(1), F.size("items"), F.lit(piece)),
+                         lambda start: F.slice("items", start, piece))
+    # a piece meets itself and the later ones
+    met = (baskets.select("customer_id", pieces.alias("pieces"))
+           .select("customer_id", "pieces", F.posexplode("pieces").alias("i", "left"))
+           .select("customer_id", "i", "left", F.posexplode(F.slice("pieces", F.col("i") + 1, F.size("pieces")))
+                   .alias("j", "right")))
+    tasks = -(-pairs // pairs_per_task)
+    return met.repartition(tasks, "customer_id", "i", "j") if tasks > 1 else met
+
+
+def co_purchases(pieces: DataFrame) -> DataFrame:
+    """Summed quantity products of each pair of products a < b that some customer holds both of."""
+    return (pieces.select("right", F.explode("left").alias("x")).select("x", F.explode("right").alias("y"))
+            .where(F.col("x.product_id") < F.col("y.product_id"))
+            .groupBy(F.col("x.product_id").alias("a"), F.col("y.product_id").alias("b"))
+            .agg(F.sum(F.col("x.quantity") * F.col("y.quantity")).alias("dot")))
+
+
 def product_similarity(matrix: DataFrame) -> DataFrame:
     """Cosine similarity between products over customer quantities.
 
@@ -39,16 +71,12 @@ def product_similarity(matrix: DataFrame) -> DataFrame:
     until the final division.
     """
     cells = matrix.where(F.col("quantity") != 0).select("customer_id", "product_id", "quantity")
-    left = cells.select("customer_id", F.col("product_id").alias("a"), F.col("quantity").alias("qa"))
-    right = cells.select("customer_id", F.col("product_id").alias("b"), F.col("quantity").alias("qb"))
-    dots = (left.join(right, "customer_id").where(F.col("a") < F.col("b"))
-            .groupBy("a", "b").agg(F.sum(F.col("qa") * F.col("qb")).alias("dot"))
-            .where(F.col("dot") != 0))
+    dots = co_purchases(basket_pieces(cells)).where(F.col("dot") != 0)
     norms = cells.groupBy("product_id").agg(
         F.sqrt(F.sum(F.col("quantity") * F.col("quantity")).cast("double")).alias("norm"))
     na = norms.select(F.col("product_id").alias("a"), F.col("norm").alias("na"))
     nb = norms.select(F.col("product_id").alias("b"), F.col("norm").alias("nb"))
-    scored = dots.join(na, "a").join(nb, "b").select(
+    scored = dots.join(F.broadcast(na), "a").join(F.broadcast(nb), "b").select(
         "a", "b", (F.col("dot") / (F.col("na") * F.col("nb"))).alias("similarity"))
     both = F.explode(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("other_product_id")),
@@ -66,6 +94,10 @@ def top_similar_products(similarity: DataFrame, matrix: DataFrame, k: int = 3) -
     than ``k`` positive partners: the lowest ids that are not partners, found
     by an equi-join against the catalog numbered in id order, so no product
     x product cross join is ever built.
+
+    Only pairs that can be among the best are ranked: with the partners of a
+    product dealt into ``k`` groups, the lowest of the groups' best scores is
+    reached by at least ``k`` partners.
     """
     sold = matrix.select("product_id").distinct()
     # one row per sold product: bounded by the catalog
@@ -73,9 +105,17 @@ def top_similar_products(similarity: DataFrame, matrix: DataFrame, k: int = 3) -
     present = similarity.select(
         "product_id", F.col("other_product_id").alias("recommended_product_id"),
         F.col("similarity").alias("similarity_score"))
-    stats = present.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("partners"),
-        F.count_if(F.bround("similarity_score", SCORE_DIGITS) > 0).alias("positive"))
+    # tables with one row per product are sent to the pairs, so that no pair is moved to meet them
+    present = (present.join(F.broadcast(sold), "product_id", "left_semi")
+               .join(F.broadcast(sold.select(F.col("product_id").alias("recommended_product_id"))),
+                     "recommended_product_id", "left_semi")
+               .select("product_id", "recommended_product_id", "similarity_score"))
+    score, group = F.col("similarity_score"), F.pmod(F.hash("recommended_product_id"), F.lit(k))
+    digit = 10.0 ** -SCORE_DIGITS
+    stats = pin(present.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("partners"), F.count_if(score > digit / 2).alias("positive"),
+        F.array_min(F.array(*[F.coalesce(F.max(F.when(group == i, score)), F.lit(float("-inf"))) for i in range(k)]))
+        .alias("enough")))
     needy = (sold.join(stats, "product_id", "left")
              .select("product_id",
                      F.coalesce("partners", F.lit(0)).alias("partners"),
@@ -87,12 +127,13 @@ def top_similar_products(similarity: DataFrame, matrix: DataFrame, k: int = 3) -
         F.explode(F.sequence(F.lit(1), (F.lit(k) + F.col("partners") + 1).cast("int"))).alias("idx"))
     pads = (reach.join(numbered.select(F.col("product_id").alias("recommended_product_id"), "idx"), "idx")
             .where(F.col("recommended_product_id") != F.col("product_id"))
-            .join(present.select("product_id", "recommended_product_id"),
+            .join(present.join(F.broadcast(needy), "product_id", "left_semi")
+                  .select("product_id", "recommended_product_id"),
                   ["product_id", "recommended_product_id"], "left_anti")
             .select("product_id", "recommended_product_id", F.lit(0.0).alias("similarity_score")))
-    candidates = present.join(sold, "product_id", "left_semi").join(
-        sold.select(F.col("product_id").alias("recommended_product_id")), "recommended_product_id",
-        "left_semi").select("product_id", "recommended_product_id", "similarity_score")
+    candidates = (present.join(F.broadcast(stats.select("product_id", "enough")), "product_id")
+                  .where(score >= F.col("enough") - 2 * digit)  # ranks are by rounded scores
+                  .select("product_id", "recommended_product_id", "similarity_score"))
     ordered = Window.partitionBy("product_id").orderBy(
         F.bround("similarity_score", SCORE_DIGITS).desc(), F.col("recommended_product_id").asc())
     ranked = candidates.unionByName(pads).withColumn("rank", F.row_number().over(ordered))

@@ -97,9 +97,9 @@ def load_models(spark: SparkSession, out_root: str) -> dict:
 def train_recommendations(item_facts: DataFrame, out_root: str) -> DataFrame:
     """Similarities (saved) and the top-3 table ``ml_recommendations``."""
     matrix = pin(recommend.purchase_matrix(item_facts))
-    similarity = pin(recommend.product_similarity(matrix))
-    similarity.write.mode("overwrite").parquet(model_dir(out_root, "product_similarity.parquet"))
-    return recommend.top_similar_products(similarity, matrix)
+    similarity, path = recommend.product_similarity(matrix), model_dir(out_root, "product_similarity.parquet")
+    similarity.write.mode("overwrite").parquet(path)
+    return recommend.top_similar_products(item_facts.sparkSession.read.schema(similarity.schema).parquet(path), matrix)
 
 
 def train_models(spark: SparkSession, warehouse_root: str, out_root: str) -> DataFrame:

@@ -62,3 +62,10 @@ def test_order_fields_and_items(spark):
     assert got[1]["reject_reason"] is None and got[1]["items"] == []
     assert [got[i]["reject_reason"] for i in range(2, 7)] == ["bad_field"] * 5
     assert got[2]["items"] is None
+
+
+def test_ids_are_checked_without_repeated_conversions(spark, capsys):
+    """A repeated conversion makes the generated code too long for the JVM to compile."""
+    requests = spark.createDataFrame([(1, AT, '{"event_type": "page_view", "product_id": 7}')], schemas.REQUESTS)
+    intake.parse_event_requests(requests, dedupe=False).explain()
+    assert capsys.readouterr().out.count("as decimal(38,18)") == 2  # one for each of the two ids
